@@ -1,20 +1,293 @@
 """Named jobs: each takes a session and a store root and returns the query's DataFrame.
 
-These are the entry points a scheduler or notebook calls. Parameters take the
-library defaults; call the operator functions directly for other values.
+These are the entry points a scheduler or notebook calls. Parameters take the library
+defaults; call the operator functions directly for other values.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.operators import bars
-from tidemark.sources.store import TickStore
+from tidemark.operators import bars, features, integrity, joins
+from tidemark.sources import archive, feed, history
+from tidemark.sources.store import TickStore, store_scan
 
 # Venue of the exchange whose archives and history pages are loaded.
 DEFAULT_VENUE = "meridian"
+DEFAULT_WIDTH = 60
 
 
+def _store(spark: SparkSession, root: str) -> TickStore:
+    return TickStore(spark, root)
+
+
+# --- bars -------------------------------------------------------------------------
+
 def trade_bars_job(spark: SparkSession, root: str) -> DataFrame:
     """One-minute OHLCV, VWAP and order-flow bars from stored trades."""
-    return bars.trade_bars(TickStore(spark, root).trades(), 60)
+    return bars.trade_bars(_store(spark, root).trades(), DEFAULT_WIDTH)
+
+
+def quote_bars_job(spark: SparkSession, root: str) -> DataFrame:
+    """One-minute last-quote bars with mid, spread, micro-price and queue imbalance."""
+    return bars.quote_bars(_store(spark, root).quotes(), DEFAULT_WIDTH)
+
+
+def quote_features_job(spark: SparkSession, root: str) -> DataFrame:
+    """Derived quote measures for every stored one-minute quote bar."""
+    return bars.stored_quote_features(_store(spark, root).quote_bars_1m())
+
+
+def rebucket_bars_job(spark: SparkSession, root: str) -> DataFrame:
+    """Stored one-minute trade bars coarsened to five minutes."""
+    return bars.rebucket_bars(_store(spark, root).bars_1m(), 300)
+
+
+def rebucket_quote_bars_job(spark: SparkSession, root: str) -> DataFrame:
+    """Stored one-minute quote bars coarsened to five minutes (last one per bucket)."""
+    return bars.rebucket_quote_bars(_store(spark, root).quote_bars_1m(), 300)
+
+
+def daily_vwap_job(spark: SparkSession, root: str) -> DataFrame:
+    """Daily VWAP, volume and trade count per symbol."""
+    return bars.daily_vwap(_store(spark, root).trades())
+
+
+def daily_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Stored trade rows and id range per symbol and stored date."""
+    return bars.daily_counts(_store(spark, root).trades())
+
+
+def bars_with_fallback_job(spark: SparkSession, root: str) -> DataFrame:
+    """One-minute trade bars from stored bars where present, else from raw trades."""
+    s = _store(spark, root)
+    return bars.bars_with_fallback(s.bars_1m(), s.trades(), DEFAULT_WIDTH)
+
+
+def quote_bars_with_fallback_job(spark: SparkSession, root: str) -> DataFrame:
+    """One-minute quote bars from stored quote bars where present, else from raw quotes."""
+    s = _store(spark, root)
+    return bars.quote_bars_with_fallback(s.quote_bars_1m(), s.quotes(), DEFAULT_WIDTH)
+
+
+def session_summary_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per-symbol summary of one-minute trade bars over the whole table."""
+    return bars.session_summary(bars.trade_bars(_store(spark, root).trades(), 60))
+
+
+# --- joins and features -------------------------------------------------------------
+
+def asof_enrich_trades_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every trade with the latest quote at or before it."""
+    s = _store(spark, root)
+    return joins.asof_enrich_trades(s.trades(), s.quotes())
+
+
+def _bar_pair(spark: SparkSession, root: str, width=DEFAULT_WIDTH):
+    s = _store(spark, root)
+    return bars.trade_bars(s.trades(), width), bars.quote_bars(s.quotes(), width)
+
+
+def join_bars_quotes_job(spark: SparkSession, root: str) -> DataFrame:
+    """Trade bars left-joined with same-bucket quote bars."""
+    tb, qb = _bar_pair(spark, root)
+    return features.join_bars_quotes(tb, qb)
+
+
+def log_return_job(spark: SparkSession, root: str) -> DataFrame:
+    """Log return of each bar's close within its symbol-day."""
+    tb = bars.trade_bars(_store(spark, root).trades(), DEFAULT_WIDTH)
+    return features.with_log_return(tb).select("sym", "day", "bar", "close", "ret")
+
+
+def rolling_volatility_job(spark: SparkSession, root: str) -> DataFrame:
+    """Trailing 20-bar population deviation of bar log returns."""
+    tb = bars.trade_bars(_store(spark, root).trades(), DEFAULT_WIDTH)
+    df = features.with_rolling_volatility(features.with_log_return(tb), 20)
+    return df.select("sym", "day", "bar", "ret", "rvol")
+
+
+def rolling_imbalance_job(spark: SparkSession, root: str) -> DataFrame:
+    """Trailing 20-bar mean order-flow imbalance."""
+    tb = bars.trade_bars(_store(spark, root).trades(), DEFAULT_WIDTH)
+    return features.with_rolling_imbalance(tb, 20).select("sym", "day", "bar", "imbalance", "imbAvg")
+
+
+def forward_return_job(spark: SparkSession, root: str) -> DataFrame:
+    """Log return of the quote mid one bar ahead."""
+    tb, qb = _bar_pair(spark, root)
+    df = features.with_forward_return(features.join_bars_quotes(tb, qb), 1)
+    return df.select("sym", "day", "bar", "mid", "fwdRet")
+
+
+def cost_aware_label_job(spark: SparkSession, root: str) -> DataFrame:
+    """Three-way label of the one-bar forward return against a 0.002 cost."""
+    tb, qb = _bar_pair(spark, root)
+    df = features.with_label(features.with_forward_return(features.join_bars_quotes(tb, qb), 1), 0.002)
+    return df.select("sym", "day", "bar", "fwdRet", "label")
+
+
+def trim_warmup_tail_job(spark: SparkSession, root: str) -> DataFrame:
+    """Bars left after dropping each symbol-day's first 20 and last bar."""
+    tb = bars.trade_bars(_store(spark, root).trades(), DEFAULT_WIDTH)
+    return features.trim_warmup_tail(tb, 20, 1).select("sym", "day", "bar", "position", "n")
+
+
+def feature_bars(spark: SparkSession, root: str, width=DEFAULT_WIDTH):
+    """Trade and quote bars with the stored-or-raw choice, as research reads them."""
+    s = _store(spark, root)
+    tb = bars.bars_with_fallback(s.bars_1m(), s.trades(), width)
+    qb = bars.quote_bars_with_fallback(s.quote_bars_1m(), s.quotes(), width)
+    return tb, qb
+
+
+def feature_table_job(spark: SparkSession, root: str) -> DataFrame:
+    """The research feature table at the default parameters."""
+    tb, qb = feature_bars(spark, root)
+    return features.feature_table(tb, qb, h=1, w=20, cost=0.002)
+
+
+# --- sources ------------------------------------------------------------------------
+
+def archive_trades_scan_job(spark: SparkSession, root: str) -> DataFrame:
+    """Trades decoded from the landed daily archives."""
+    return archive.archive_trades_scan(_store(spark, root).table("archive_files"), DEFAULT_VENUE)
+
+
+def archive_checksum_audit_job(spark: SparkSession, root: str) -> DataFrame:
+    """Checksum status of every landed archive."""
+    s = _store(spark, root)
+    return archive.checksum_audit(s.table("archive_files"), s.table("archive_checksums"))
+
+
+def history_pages_load_job(spark: SparkSession, root: str) -> DataFrame:
+    """Trades decoded from fetched history pages."""
+    return history.history_pages_load(_store(spark, root).table("history_pages"), DEFAULT_VENUE)
+
+
+def feed_demux_job(spark: SparkSession, root: str) -> DataFrame:
+    """Raw envelopes split into trade and quote messages."""
+    return feed.feed_demux(_store(spark, root).table("feed_envelopes"))
+
+
+def normalize_trades_job(spark: SparkSession, root: str) -> DataFrame:
+    """Raw trade messages as normalised trade records."""
+    return feed.normalize_trades(_store(spark, root).table("feed_envelopes"))
+
+
+def normalize_quotes_job(spark: SparkSession, root: str) -> DataFrame:
+    """Raw best bid/ask messages as normalised quote records."""
+    return feed.normalize_quotes(_store(spark, root).table("feed_envelopes"))
+
+
+def validate_messages_job(spark: SparkSession, root: str) -> DataFrame:
+    """Accept/reject verdict with reason for every bus message."""
+    return feed.validate_messages(_store(spark, root).table("bus_messages"))
+
+
+def ticks_to_trades_job(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted bus trades as stored-trade rows."""
+    return feed.ticks_to_trades(_store(spark, root).table("bus_messages"))
+
+
+def ticks_to_quotes_job(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted bus quotes as stored-quote rows."""
+    return feed.ticks_to_quotes(_store(spark, root).table("bus_messages"))
+
+
+def topic_fanout_job(spark: SparkSession, root: str) -> DataFrame:
+    """Normalised trades and quotes routed to outbound topics."""
+    env = _store(spark, root).table("feed_envelopes")
+    return feed.topic_fanout(feed.normalize_trades(env), feed.normalize_quotes(env))
+
+
+# --- integrity ------------------------------------------------------------------------
+
+def high_water_ids_job(spark: SparkSession, root: str) -> DataFrame:
+    """Highest stored trade and quote id per symbol."""
+    s = _store(spark, root)
+    return integrity.high_water_ids(s.trades(), s.quotes())
+
+
+def trade_id_gaps_job(spark: SparkSession, root: str) -> DataFrame:
+    """Holes in each symbol's stored trade id sequence."""
+    return integrity.trade_id_gaps(_store(spark, root).trades())
+
+
+def _live_ticks(spark: SparkSession, root: str) -> DataFrame:
+    bus = _store(spark, root).table("bus_messages")
+    return integrity.live_ticks(feed.ticks_to_trades(bus), feed.ticks_to_quotes(bus))
+
+
+def dedup_above_floor_job(spark: SparkSession, root: str) -> DataFrame:
+    """New bus ticks above the stored high-water ids, one per id."""
+    s = _store(spark, root)
+    return integrity.dedup_above_floor(_live_ticks(spark, root),
+                                       integrity.high_water_ids(s.trades(), s.quotes()))
+
+
+def dedup_arrival_order_job(spark: SparkSession, root: str) -> DataFrame:
+    """Recorder keep/duplicate verdict per bus trade message."""
+    recs = feed.bus_trade_records(_store(spark, root).table("bus_messages"))
+    return integrity.dedup_arrival_order(recs).select("seq", "venue", "symbol", "trade_id", "kept")
+
+
+def gap_bridge_job(spark: SparkSession, root: str) -> DataFrame:
+    """History trades that bridge the stored tip to the first live trade."""
+    s = _store(spark, root)
+    hist = history.history_trades(s.table("history_pages"), DEFAULT_VENUE)
+    return joins.gap_bridge(s.trades(), hist, feed.ticks_to_trades(s.table("bus_messages")))
+
+
+def hole_fill_job(spark: SparkSession, root: str) -> DataFrame:
+    """History trades that fill holes inside the stored id sequences."""
+    s = _store(spark, root)
+    hist = history.history_trades(s.table("history_pages"), DEFAULT_VENUE)
+    return joins.hole_fill(integrity.trade_id_gaps(s.trades()), hist)
+
+
+def reconcile_trades_job(spark: SparkSession, root: str) -> DataFrame:
+    """Stored, archive, history and live trades merged to one row per id."""
+    s = _store(spark, root)
+    files = s.table("archive_files")
+    passed = archive.checksum_audit(files, s.table("archive_checksums")).where("passed")
+    arch = archive.archive_trades(files, DEFAULT_VENUE).join(
+        passed.select("file_name"), "file_name", "left_semi")
+    hist = history.history_pages_load(s.table("history_pages"), DEFAULT_VENUE)
+    live = feed.ticks_to_trades(s.table("bus_messages"))
+    return integrity.reconcile_trades(s.trades(), arch, hist, live)
+
+
+def backfill_plan_job(spark: SparkSession, root: str) -> DataFrame:
+    """Missing symbol-days of the 30 days before 2026-03-12."""
+    s = _store(spark, root)
+    return joins.backfill_plan(s.table("instruments"), s.trades(), s.table("archive_files"),
+                               "2026-03-12", 30)
+
+
+def coverage_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per symbol-day quality report of the trade store."""
+    return integrity.coverage_report(_store(spark, root).trades())
+
+
+def store_scan_job(spark: SparkSession, root: str) -> DataFrame:
+    """All stored trades with every column (the scan's defaults)."""
+    return store_scan(_store(spark, root).trades())
+
+
+# --- chart views ---------------------------------------------------------------------
+
+def _chart_bars(spark: SparkSession, root: str, width=DEFAULT_WIDTH) -> DataFrame:
+    s = _store(spark, root)
+    return bars.bars_with_fallback(s.bars_1m(), s.trades(), width)
+
+
+def markers_nearest_bar_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each chart marker attached to the nearest one-minute bar of its symbol."""
+    return joins.markers_nearest_bar(_store(spark, root).table("markers"), _chart_bars(spark, root, 60))
+
+
+def event_window_snapshot_job(spark: SparkSession, root: str) -> DataFrame:
+    """One-minute bars within 30 minutes of each marker."""
+    return joins.event_window_snapshot(_store(spark, root).table("markers"),
+                                       _chart_bars(spark, root, 60), 30)
