@@ -291,3 +291,205 @@ def event_window_snapshot_job(spark: SparkSession, root: str) -> DataFrame:
     """One-minute bars within 30 minutes of each marker."""
     return joins.event_window_snapshot(_store(spark, root).table("markers"),
                                        _chart_bars(spark, root, 60), 30)
+
+
+# --- research and evaluation ----------------------------------------------------------
+
+from tidemark.plans import evaluation, maintenance, research, views  # noqa: E402
+from pyspark.sql import functions as F  # noqa: E402
+
+
+def _feature_rows(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
+    return research.feature_rows(_store(spark, root), start, end, 60, 1, 20, 0.002)
+
+
+def _matrix(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
+    return research.feature_matrix(_feature_rows(spark, root, start, end))
+
+
+def feature_matrix_job(spark: SparkSession, root: str) -> DataFrame:
+    """Model-ready feature rows, numbered per symbol in time order."""
+    return _matrix(spark, root)
+
+
+def label_mix_job(spark: SparkSession, root: str) -> DataFrame:
+    """Feature rows per symbol and label, before incomplete rows are dropped."""
+    return research.label_mix(_feature_rows(spark, root))
+
+
+def multi_day_load_job(spark: SparkSession, root: str) -> DataFrame:
+    """Feature rows over the whole stored day range in one pass."""
+    s = _store(spark, root)
+    lo, hi = s.trades().agg(F.min("date"), F.max("date")).first()
+    return research.multi_day_load(s, lo, hi)
+
+
+def walk_forward_splits_job(spark: SparkSession, root: str) -> DataFrame:
+    """Purged walk-forward folds (K=5, horizon 1) over each symbol's feature rows."""
+    return evaluation.walk_forward_splits(_matrix(spark, root), 5, 1, 0, 1)
+
+
+def imbalance_signal_job(spark: SparkSession, root: str) -> DataFrame:
+    """The imbalance rule signal on every feature row."""
+    rows = _feature_rows(spark, root)
+    return evaluation.with_imbalance_signal(rows, 0.1).select("sym", "day", "bar", "imbAvg", "qimb", "signal")
+
+
+def classification_metrics_job(spark: SparkSession, root: str) -> DataFrame:
+    """Accuracy and balanced accuracy of the imbalance rule per symbol."""
+    m = evaluation.with_imbalance_signal(_matrix(spark, root), 0.1)
+    return evaluation.classification_metrics(m, ["sym"], "label", "signal")
+
+
+def strategy_metrics_job(spark: SparkSession, root: str) -> DataFrame:
+    """Cost-aware trading results of the imbalance rule per symbol."""
+    m = evaluation.with_imbalance_signal(_matrix(spark, root), 0.1)
+    return evaluation.strategy_metrics(m, ["sym"], "signal", "fwdRet", 0.002)
+
+
+def walk_forward_evaluate_job(spark: SparkSession, root: str) -> DataFrame:
+    """Walk-forward evaluation of the imbalance rule per symbol and fold."""
+    return evaluation.walk_forward_evaluate(_matrix(spark, root), None, 5, 1, 0, 1, 0.002, 0.1)
+
+
+def logistic_baseline_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per-fold logistic regression predictions for each symbol's test rows."""
+    folds = evaluation.fold_frame(_matrix(spark, root), 5, 1, 0, 1)
+    preds = evaluation.fold_predictions(folds, evaluation.LogisticBaseline)
+    return preds.select("sym", "fold", "day", "bar", "label", "pred")
+
+
+def logistic_walk_forward_job(spark: SparkSession, root: str) -> DataFrame:
+    """Walk-forward evaluation of the logistic baseline per symbol and fold."""
+    return evaluation.walk_forward_model(_matrix(spark, root), evaluation.LogisticBaseline)
+
+
+def custom_signal_job(spark: SparkSession, root: str) -> DataFrame:
+    """A user model in fit/predict form, fitted per fold: here the imbalance rule
+    packaged as such a model, which must agree with the column-expression rule."""
+    folds = evaluation.fold_frame(_matrix(spark, root), 5, 1, 0, 1)
+    factory = lambda: evaluation.RuleModel(research.DEFAULT_FEATURES)
+    return evaluation.fold_predictions(folds, factory).withColumnRenamed("pred", "signal")
+
+
+def experiment_run_job(spark: SparkSession, root: str) -> DataFrame:
+    """One research run over all stored days, written as a report table."""
+    report = research_experiment(spark, root)
+    from tidemark.session import fresh_path
+    path = fresh_path(spark, "experiment-report")
+    report.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
+def research_experiment(spark: SparkSession, root: str, start=None, end=None, width_s: int = 60,
+                        h: int = 1, w: int = 20, cost: float = 0.002, n_splits: int = 5,
+                        threshold: float = 0.1) -> DataFrame:
+    """Features over [start, end], their label mix and the pooled walk-forward result of
+    the imbalance rule per symbol, with the run's parameters as columns."""
+    return evaluation_report(_store(spark, root), start, end, width_s, h, w, cost, n_splits, threshold)
+
+
+def evaluation_report(store: TickStore, start, end, width_s, h, w, cost, n_splits, threshold) -> DataFrame:
+    start, end = research.check_range(start, end)
+    rows = research.feature_rows(store, start, end, width_s, h, w, cost)
+    if rows.isEmpty():
+        raise ValueError(f"no feature rows between {start} and {end}")
+    mix = rows.groupBy("sym").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("label") == -1).alias("label_neg"),
+        F.count_if(F.col("label") == 0).alias("label_zero"),
+        F.count_if(F.col("label") == 1).alias("label_pos"),
+        F.count_if(F.col("label").isNull()).alias("label_null"),
+        F.min("day").alias("_lo"), F.max("day").alias("_hi"))
+    pooled = (evaluation.walk_forward_evaluate(research.feature_matrix(rows), None, n_splits, h, 0, 1,
+                                               cost, threshold)
+              .where(F.col("fold") == 0))
+    j = mix.join(pooled, "sym", "left")
+    lo = F.lit(start) if start is not None else F.min("_lo").over(evaluation_window())
+    hi = F.lit(end) if end is not None else F.max("_hi").over(evaluation_window())
+    return j.select(
+        "sym", lo.cast("date").alias("start_day"), hi.cast("date").alias("end_day"),
+        F.lit(int(width_s)).alias("width_s"), F.lit(int(h)).alias("h"), F.lit(int(w)).alias("w"),
+        F.lit(float(cost)).alias("cost"), "rows", "label_neg", "label_zero", "label_pos", "label_null",
+        F.coalesce("n_skipped", F.lit(0)).cast("long").alias("n_skipped"), "accuracy",
+        "balanced_accuracy", "n_trades", "hit_rate", "total_net_return", "sharpe_per_bar",
+        F.coalesce("status", F.lit("no_usable_fold")).alias("status"))
+
+
+def evaluation_window():
+    from pyspark.sql import Window
+    return Window.partitionBy()
+
+
+# --- chart views ----------------------------------------------------------------------
+
+def ohlcv_export_job(spark: SparkSession, root: str) -> DataFrame:
+    """Chart-ready candles with rounded prices and volume."""
+    return views.ohlcv_export(_chart_bars(spark, root, 60), 2, 4)
+
+
+def close_sma_job(spark: SparkSession, root: str) -> DataFrame:
+    """14-bar moving average of closes per symbol, across days."""
+    return views.close_sma(_chart_bars(spark, root, 60), 14).select("sym", "bar", "close", "sma")
+
+
+def candle_direction_job(spark: SparkSession, root: str) -> DataFrame:
+    """Plain and hollow candle colouring per bar."""
+    return views.candle_direction(_chart_bars(spark, root, 60)).select(
+        "sym", "bar", "open", "close", "plain_up", "hollow_up", "filled")
+
+
+def dashboard_snapshot_job(spark: SparkSession, root: str) -> DataFrame:
+    """Chart view of every symbol over all days with markers at their nearest bars."""
+    return views.dashboard_snapshot(_chart_bars(spark, root, 60), _store(spark, root).table("markers"), 14)
+
+
+# --- store maintenance ----------------------------------------------------------------
+
+def store_write_job(spark: SparkSession, root: str) -> DataFrame:
+    """The trade store after merging the accepted live bus trades."""
+    s = _store(spark, root)
+    return maintenance.store_write(spark, s.trades(), feed.ticks_to_trades(s.table("bus_messages")))
+
+
+def materialize_day_job(spark: SparkSession, root: str) -> DataFrame:
+    """Persist every day's trades, quotes and one-minute bars; rows written per table."""
+    s = _store(spark, root)
+    return maintenance.materialize_day(spark, s.trades(), s.quotes())
+
+
+def _backfill_inputs(spark: SparkSession, root: str):
+    s = _store(spark, root)
+    files = s.table("archive_files")
+    audit = archive.checksum_audit(files, s.table("archive_checksums"))
+    status = archive.archive_status(files)
+    rows = archive.archive_trades(files, DEFAULT_VENUE)
+    return s, files, audit, status, rows
+
+
+def archive_backfill_job(spark: SparkSession, root: str) -> DataFrame:
+    """Load missing symbol-days of the 30 days before 2026-03-12 from verified archives."""
+    s, files, audit, status, rows = _backfill_inputs(spark, root)
+    plan = joins.backfill_plan(s.table("instruments"), s.trades(), files, "2026-03-12", 30)
+    result = maintenance.backfill_status(plan, audit, status, rows)
+    return result
+
+
+def retention_prune_job(spark: SparkSession, root: str) -> DataFrame:
+    """Remove days older than 30 days before 2026-03-12 from every tick and bar table."""
+    s = _store(spark, root)
+    tables = {n: s.table(n) for n in ("trades", "quotes", "bars_1m", "quote_bars_1m")}
+    return maintenance.retention_prune(spark, tables, "2026-03-12", 30)
+
+
+def startup_recovery_job(spark: SparkSession, root: str) -> DataFrame:
+    """Prune, backfill, bridge and fill per symbol, as at start-up on 2026-03-12."""
+    s, files, audit, status, rows = _backfill_inputs(spark, root)
+    hist = history.history_trades(s.table("history_pages"), DEFAULT_VENUE)
+    live = feed.ticks_to_trades(s.table("bus_messages"))
+    store, report = maintenance.recovery_steps(s.table("instruments"), s.trades(), audit, status, rows,
+                                               hist, live, "2026-03-12", 30, 30)
+    from tidemark.session import fresh_path
+    path = fresh_path(spark, "recovered-trades")
+    maintenance.write_table(store, path, ["sym", "time", "tradeID"])
+    return report

@@ -126,3 +126,26 @@ def number_rows(df: DataFrame, by: Sequence[str], part: Sequence[str], order: Se
     return (numbered.join(offsets, [*by, *part], "inner")
             .withColumn(out, (F.col("_off") + F.col("_rn") - 1).cast(T.LongType()))
             .drop("_off", "_rn"))
+
+
+def with_row_context(df: DataFrame, by: Sequence[str], part: Sequence[str], order: Sequence[str],
+                     context: int, slice_rows: int = 1 << 16) -> DataFrame:
+    """Prepare a trailing window over the last ``context`` rows per ``by`` that runs
+    across ``part`` boundaries (e.g. across days) without a window over all rows of
+    ``by``.
+
+    Rows are numbered per ``by`` (``_pos``), cut into slices of ``slice_rows``, and the
+    last ``context`` rows of each slice are copied into the next slice with ``_ctx``
+    set. A window partitioned by (by, ``_slice``) and ordered by ``_pos`` then sees
+    every row's predecessors; drop the ``_ctx`` rows afterwards."""
+    if context < 0 or context >= slice_rows:
+        raise ValueError(f"context must be in [0, {slice_rows}), got {context}")
+    n = number_rows(df, by, part, order, "_pos")
+    n = n.withColumn("_slice", floor_div(F.col("_pos"), slice_rows))
+    own = n.withColumn("_ctx", F.lit(False))
+    if context == 0:
+        return own
+    carried = (n.where(F.pmod(F.col("_pos"), F.lit(slice_rows)) >= F.lit(slice_rows - context))
+               .withColumn("_slice", F.col("_slice") + F.lit(1))
+               .withColumn("_ctx", F.lit(True)))
+    return own.unionByName(carried)

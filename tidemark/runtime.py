@@ -1,8 +1,8 @@
 """Shipping task-side Python code to executors.
 
-Functions run by ``mapInPandas``/``applyInPandas`` are pickled with the task. Modules
-registered here are pickled by value, so executors need not have the package
-installed; where it is installed this changes nothing but the task size.
+Functions run by ``mapInPandas``/``applyInPandas`` are pickled with the task. The
+package is registered for pickling by value, so executors need not have it installed;
+where it is installed this changes nothing but the task size.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark import cloudpickle
 
 
 def ship_with_tasks(module_name: str) -> None:
-    """Pickle the functions of ``module_name`` by value in Spark tasks."""
+    """Pickle the functions of ``module_name`` (and its submodules) by value."""
     module = sys.modules[module_name]
     try:
         cloudpickle.register_pickle_by_value(module)
