@@ -6,11 +6,15 @@ defaults; call the operator functions directly for other values.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from tidemark.operators import bars, features, integrity, joins
+from tidemark.plans import evaluation, maintenance, research, views
+from tidemark.session import fresh_path
 from tidemark.sources import archive, feed, history
 from tidemark.sources.store import TickStore, store_scan
+from tidemark.streaming import pipelines
 
 # Venue of the exchange whose archives and history pages are loaded.
 DEFAULT_VENUE = "meridian"
@@ -295,8 +299,6 @@ def event_window_snapshot_job(spark: SparkSession, root: str) -> DataFrame:
 
 # --- research and evaluation ----------------------------------------------------------
 
-from tidemark.plans import evaluation, maintenance, research, views  # noqa: E402
-from pyspark.sql import functions as F  # noqa: E402
 
 
 def _feature_rows(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
@@ -368,14 +370,15 @@ def custom_signal_job(spark: SparkSession, root: str) -> DataFrame:
     """A user model in fit/predict form, fitted per fold: here the imbalance rule
     packaged as such a model, which must agree with the column-expression rule."""
     folds = evaluation.fold_frame(_matrix(spark, root), 5, 1, 0, 1)
-    factory = lambda: evaluation.RuleModel(research.DEFAULT_FEATURES)
+    def factory():
+        return evaluation.RuleModel(research.DEFAULT_FEATURES)
+
     return evaluation.fold_predictions(folds, factory).withColumnRenamed("pred", "signal")
 
 
 def experiment_run_job(spark: SparkSession, root: str) -> DataFrame:
     """One research run over all stored days, written as a report table."""
     report = research_experiment(spark, root)
-    from tidemark.session import fresh_path
     path = fresh_path(spark, "experiment-report")
     report.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
@@ -416,8 +419,7 @@ def evaluation_report(store: TickStore, start, end, width_s, h, w, cost, n_split
         F.coalesce("status", F.lit("no_usable_fold")).alias("status"))
 
 
-def evaluation_window():
-    from pyspark.sql import Window
+def evaluation_window() -> Window:
     return Window.partitionBy()
 
 
@@ -489,7 +491,28 @@ def startup_recovery_job(spark: SparkSession, root: str) -> DataFrame:
     live = feed.ticks_to_trades(s.table("bus_messages"))
     store, report = maintenance.recovery_steps(s.table("instruments"), s.trades(), audit, status, rows,
                                                hist, live, "2026-03-12", 30, 30)
-    from tidemark.session import fresh_path
     path = fresh_path(spark, "recovered-trades")
     maintenance.write_table(store, path, ["sym", "time", "tradeID"])
     return report
+
+
+# --- feed health and the tick archive ---------------------------------------------------
+
+
+
+def _recorder_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    recs = feed.bus_trade_records(_store(spark, root).table("bus_messages"))
+    return integrity.dedup_arrival_order(recs)
+
+
+def stream_feed_stats_job(spark: SparkSession, root: str) -> DataFrame:
+    """Ten-second feed health figures over the recorder's keep/duplicate verdicts."""
+    return pipelines.feed_stats(_recorder_verdicts(spark, root), 10)
+
+
+def ndjson_archive_sink_job(spark: SparkSession, root: str) -> DataFrame:
+    """Kept live trades written as gzipped JSON lines per venue, symbol and UTC day."""
+    kept = _recorder_verdicts(spark, root).where("kept")
+    lines = pipelines.archive_lines(kept)
+    pipelines.write_ndjson_archive(lines, fresh_path(spark, "tick-archive"))
+    return lines

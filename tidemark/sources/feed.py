@@ -94,6 +94,20 @@ def normalize_quotes(envelopes: DataFrame) -> DataFrame:
         F.unix_millis("recv_ts").alias("recv_ts"))
 
 
+def rejected_envelopes(envelopes: DataFrame) -> DataFrame:
+    """Envelopes that yield neither a normalised trade nor a normalised quote, kept for
+    inspection with a coarse reason."""
+    e = _envelope(envelopes)
+    v, stream = F.col("_v"), J.text(F.col("_v"), "$.stream")
+    trade = stream.endswith("@trade") & _trade_ok(v, strict=True)
+    quote = stream.endswith("@bookTicker") & _quote_ok(v)
+    reason = (F.when(~F.col("_ok") | F.col("_ok").isNull(), F.lit("bad_json"))
+              .when(~(stream.endswith("@trade") | stream.endswith("@bookTicker")), F.lit("other_stream"))
+              .otherwise(F.lit("bad_fields")))
+    return (e.where(~F.coalesce(F.col("_ok") & (trade | quote), F.lit(False)))
+            .select("seq", "recv_ts", "venue", "raw", reason.alias("reason")))
+
+
 # Required numeric fields of the normalised records, beside venue and symbol.
 TRADE_NUMERIC = ("price", "qty", "event_ts", "trade_ts")
 QUOTE_NUMERIC = ("bid", "bid_qty", "ask", "ask_qty", "recv_ts")
