@@ -1,14 +1,10 @@
 -- One-minute OHLCV and order-flow bars per symbol and UTC day from deduplicated trades.
-WITH t AS (
-    SELECT * FROM trades
-    QUALIFY row_number() OVER (PARTITION BY sym, tradeID
-                               ORDER BY time, price, qty, eventTime, buyerMaker, venue) = 1
-), b AS (
+WITH b AS (
     SELECT sym,
            CAST(make_timestamp(epoch_us(time)) AS DATE) AS day,
            time - to_microseconds(((epoch_us(time) - 946684800000000) % 60000000 + 60000000) % 60000000) AS bar,
            time, tradeID, price, qty, buyerMaker
-    FROM t
+    FROM ({{_unique_trades}})
 )
 SELECT sym, day, bar,
        first(price ORDER BY time, tradeID) AS open,
