@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import bars, features, integrity, joins
 from tidemark.plans import evaluation, maintenance, research, views
-from tidemark.session import fresh_path
+from tidemark.session import fresh_path, materialize
 from tidemark.sources import archive, feed, history
 from tidemark.sources.store import TickStore, store_scan
 from tidemark.streaming import pipelines
@@ -282,8 +282,9 @@ def store_scan_job(spark: SparkSession, root: str) -> DataFrame:
 # --- chart views ---------------------------------------------------------------------
 
 def _chart_bars(spark: SparkSession, root: str, width=DEFAULT_WIDTH) -> DataFrame:
+    """Chart bars, materialised once: chart views read them several times."""
     s = _store(spark, root)
-    return bars.bars_with_fallback(s.bars_1m(), s.trades(), width)
+    return materialize(bars.bars_with_fallback(s.bars_1m(), s.trades(), width))
 
 
 def markers_nearest_bar_job(spark: SparkSession, root: str) -> DataFrame:
@@ -394,7 +395,7 @@ def research_experiment(spark: SparkSession, root: str, start=None, end=None, wi
 
 def evaluation_report(store: TickStore, start, end, width_s, h, w, cost, n_splits, threshold) -> DataFrame:
     start, end = research.check_range(start, end)
-    rows = research.feature_rows(store, start, end, width_s, h, w, cost)
+    rows = materialize(research.feature_rows(store, start, end, width_s, h, w, cost))
     if rows.isEmpty():
         raise ValueError(f"no feature rows between {start} and {end}")
     mix = rows.groupBy("sym").agg(

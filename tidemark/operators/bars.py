@@ -145,7 +145,8 @@ def daily_counts(trades: DataFrame) -> DataFrame:
 
 
 def covered_days(stored: DataFrame) -> DataFrame:
-    """Distinct (sym, day) pairs, by UTC date of ``time``, present in a stored bar table."""
+    """Distinct (sym, day) pairs, by UTC date of ``time``, present in a stored bar table.
+    Reads two columns; copies of a bar do not change the set, so no dedup is needed."""
     return stored.select("sym", utc_day("time").alias("day")).distinct()
 
 
@@ -162,7 +163,7 @@ def bars_with_fallback(bars_1m: DataFrame, trades: DataFrame, width_s: float = 6
         return trade_bars(trades, width_s).withColumn("source", F.lit("raw"))
     stored = unique_stored_bars(bars_1m)
     from_store = rebucket_bars(stored, width_s, deduplicate=False).withColumn("source", F.lit("stored"))
-    covered = covered_days(stored)
+    covered = covered_days(bars_1m)
     t = unique_trades(trades)
     t = t.withColumn("day", utc_day("time")).join(covered, ["sym", "day"], "left_anti").drop("day")
     from_raw = trade_bars(t, width_s, deduplicate=False).withColumn("source", F.lit("raw"))
@@ -178,7 +179,7 @@ def quote_bars_with_fallback(quote_bars_1m: DataFrame, quotes: DataFrame,
         return quote_bars(quotes, width_s).withColumn("source", F.lit("raw"))
     stored = unique_stored_quote_bars(quote_bars_1m)
     from_store = rebucket_quote_bars(stored, width_s, deduplicate=False).withColumn("source", F.lit("stored"))
-    covered = covered_days(stored)
+    covered = covered_days(quote_bars_1m)
     q = unique_quotes(quotes)
     q = q.withColumn("day", utc_day("time")).join(covered, ["sym", "day"], "left_anti").drop("day")
     from_raw = quote_bars(q, width_s, deduplicate=False).withColumn("source", F.lit("raw"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.timeexpr import utc_day
 from tidemark.operators import bars, features
 from tidemark.operators.sliced import number_rows
+from tidemark.session import materialize
 from tidemark.sources.store import TickStore
 
 DEFAULT_FEATURES = ("ret", "rvol", "imbAvg", "imbalance", "qimb", "spread", "vol", "trades")
@@ -58,9 +59,12 @@ def feature_rows(store: TickStore, start=None, end=None, width_s: float = 60, h:
 
 
 def feature_matrix(feature_rows_df: DataFrame, feature_cols: Sequence[str] = DEFAULT_FEATURES,
-                   label_col: str = "label", fwd_col: str = "fwdRet") -> DataFrame:
+                   label_col: str = "label", fwd_col: str = "fwdRet", keep: bool = True) -> DataFrame:
     """Rows with every feature, the label and the forward return present (non-null and
-    not NaN), numbered ``idx`` 0, 1, ... per symbol by (day, bar) across days."""
+    not NaN), numbered ``idx`` 0, 1, ... per symbol by (day, bar) across days.
+
+    The complete rows are materialised once (``keep``) because the numbering reads them
+    twice; the result is read again by every fold and metric of an evaluation."""
     cols = list(feature_cols)
     missing = [c for c in cols + [label_col, fwd_col] if c not in feature_rows_df.columns]
     if missing:
@@ -73,8 +77,11 @@ def feature_matrix(feature_rows_df: DataFrame, feature_cols: Sequence[str] = DEF
         complete = complete & F.col(c).isNotNull() & ~F.isnan(c)
     complete = complete & F.col(label_col).isNotNull()
     kept = df.where(complete)
+    if keep:
+        kept = materialize(kept)
     numbered = number_rows(kept, ["sym"], ["day"], ["bar"], "idx")
-    return numbered.select("sym", "day", "bar", "idx", *cols, label_col, fwd_col)
+    out = numbered.select("sym", "day", "bar", "idx", *cols, label_col, fwd_col)
+    return materialize(out) if keep else out
 
 
 def label_mix(feature_rows_df: DataFrame) -> DataFrame:

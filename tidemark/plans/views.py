@@ -49,18 +49,27 @@ def candle_direction(bars: DataFrame) -> DataFrame:
     return out.where(~F.col("_ctx")).drop("_pos", "_slice", "_ctx")
 
 
+def chart_rows(bars: DataFrame, n: int = 14) -> DataFrame:
+    """Bars with sma (as close_sma) and the candle flags (as candle_direction), computed
+    in one pass: one numbering and one window over (sym, slice) ordered by position."""
+    if n < 1:
+        raise ValueError(f"n must be at least 1, got {n}")
+    rows, w = _across_days(bars, max(n - 1, 1))
+    prev = F.coalesce(F.lag("close").over(w), F.col("open"))
+    out = rows.withColumns({
+        "sma": F.when(F.col("_pos") >= F.lit(n - 1), F.avg("close").over(w.rowsBetween(1 - n, 0))),
+        "plain_up": F.col("close") >= F.col("open"),
+        "hollow_up": F.col("close") >= prev,
+        "filled": F.col("close") < F.col("open"),
+    })
+    return out.where(~F.col("_ctx")).drop("_pos", "_slice", "_ctx")
+
+
 def dashboard_snapshot(bars: DataFrame, markers: DataFrame, n: int = 14) -> DataFrame:
     """Per (sym, bar): candles, sma, direction flags and the ascending ids of markers
     whose nearest bar (among these bars) is this one."""
     base = bars.select("sym", "day", "bar", "open", "high", "low", "close", "vol")
-    with_sma = close_sma(base, n)
-    rows, w = _across_days(with_sma, 1)
-    prev = F.coalesce(F.lag("close").over(w), F.col("open"))
-    flagged = (rows.withColumns({
-        "plain_up": F.col("close") >= F.col("open"),
-        "hollow_up": F.col("close") >= prev,
-        "filled": F.col("close") < F.col("open")})
-        .where(~F.col("_ctx")).drop("_pos", "_slice", "_ctx"))
+    flagged = chart_rows(base, n)
     nearest = joins.markers_nearest_bar(markers, base).where(F.col("bar").isNotNull())
     lists = nearest.groupBy("sym", "bar").agg(F.sort_array(F.collect_list("marker_id")).alias("markers"))
     out = flagged.join(lists, ["sym", "bar"], "left")

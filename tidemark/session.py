@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", app_name: str = "tidemark",
@@ -47,3 +47,12 @@ def scratch_root(spark: SparkSession) -> str:
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the scratch root for one run of one job."""
     return f"{scratch_root(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and keep it in the shared checkpoint folder, cutting its
+    lineage. Used for intermediates that later steps read several times (feature rows,
+    chart bars), so their plan is not recomputed per reader and a lost executor does
+    not replay the whole upstream plan."""
+    scratch_root(df.sparkSession)
+    return df.checkpoint(eager=True)
