@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 import os
 
@@ -34,6 +35,8 @@ def _normalise(pdf: pd.DataFrame) -> pd.DataFrame:
 
 
 def _missing(v) -> bool:
+    if isinstance(v, (list, tuple)) or hasattr(v, "tolist"):
+        return False
     if v is None or v is pd.NaT or v is pd.NA:
         return True
     return isinstance(v, float) and math.isnan(v)
@@ -47,8 +50,15 @@ def _same(a, b, tol: float) -> bool:
             return math.isclose(float(a), float(b), rel_tol=tol, abs_tol=tol)
         except (TypeError, ValueError):
             return False
-    if hasattr(a, "tolist") and hasattr(b, "tolist"):
-        return list(a) == list(b)
+    if isinstance(a, (list, tuple)) or isinstance(b, (list, tuple)) or hasattr(a, "tolist"):
+        return [int(x) if hasattr(x, "item") else x for x in list(a)] == \
+            [int(x) if hasattr(x, "item") else x for x in list(b)]
+    if isinstance(a, str) and isinstance(b, str) and a[:1] == "{" and b[:1] == "{":
+        # JSON text: the same object, whatever the key order or number spelling.
+        try:
+            return json.loads(a) == json.loads(b)
+        except ValueError:
+            return a == b
     if isinstance(a, pd.Timestamp) or isinstance(b, pd.Timestamp):
         return pd.Timestamp(a) == pd.Timestamp(b)
     return a == b

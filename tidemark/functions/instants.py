@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from tidemark.functions.casts import try_cast
 # Digits at or above this are epoch milliseconds; below it, epoch seconds.
 MILLIS_FROM = 10 ** 11
+# Latest representable instant accepted, 9999-12-31T23:59:59.999Z in epoch milliseconds;
+# larger digit strings are junk, not instants.
+MAX_MILLIS = 253_402_300_799_999
 # A UTC date YYYY-MM-DD or YYYY.MM.DD (one separator throughout), optionally followed
 # by a space or T and HH:MM or HH:MM:SS, and an optional trailing Z.
 DATE_PATTERN = r"^(\d{4})([-.])(\d{2})\2(\d{2})(?:[ T](\d{2}):(\d{2})(?::(\d{2}))?)?Z?$"
@@ -17,9 +20,8 @@ def parse_instant(text) -> Column:
     """Timestamp of a typed instant after trimming, or null when it is not one."""
     s = F.trim(F.col(text) if isinstance(text, str) else text)
     digits = try_cast(s, "long")
-    from_digits = F.when(s.rlike(r"^[0-9]+$") & digits.isNotNull(),
-                         F.when(digits >= F.lit(MILLIS_FROM), F.timestamp_millis(digits))
-                         .otherwise(F.timestamp_millis(F.try_multiply(digits, F.lit(1000)))))
+    ms = F.when(digits >= F.lit(MILLIS_FROM), digits).otherwise(F.try_multiply(digits, F.lit(1000)))
+    from_digits = F.when(s.rlike(r"^[0-9]+$") & (ms <= F.lit(MAX_MILLIS)), F.timestamp_millis(ms))
 
     def part(i: int) -> Column:
         return F.regexp_extract(s, DATE_PATTERN, i)

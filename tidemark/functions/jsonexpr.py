@@ -41,10 +41,11 @@ def integer(v: Column, path: str) -> Column:
 
 
 def integer_like(v: Column, path: str) -> Column:
-    """A JSON integer literal, or a string holding an integer, as bigint; else null."""
+    """A JSON integer literal, or a string holding only an integer, as bigint; else null."""
     t = json_type(v, path)
+    s = F.trim(F.try_variant_get(v, path, "string"))
     return (F.when(t == F.lit("BIGINT"), F.try_variant_get(v, path, "bigint"))
-            .when(t == F.lit("STRING"), try_cast(F.try_variant_get(v, path, "string"), "bigint")))
+            .when((t == F.lit("STRING")) & s.rlike(r"^-?[0-9]+$"), try_cast(s, "bigint")))
 
 
 def number(v: Column, path: str) -> Column:

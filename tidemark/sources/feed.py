@@ -49,14 +49,15 @@ def _quote_ok(v: Column) -> Column:
 
 def feed_demux(envelopes: DataFrame) -> DataFrame:
     """Split envelopes into trade and quote messages; other streams and malformed text
-    are dropped. Resent envelopes stay (they carry their own seq)."""
+    are dropped. Resent envelopes stay (they carry their own seq). ``data_json`` is the
+    data object as sent, minified, keys in their original order."""
     e = _envelope(envelopes)
     v, stream = F.col("_v"), J.text(F.col("_v"), "$.stream")
     kind = (F.when(stream.endswith("@trade") & _trade_ok(v, strict=False), F.lit("trade"))
             .when(stream.endswith("@bookTicker") & _quote_ok(v), F.lit("quote")))
     return (e.where(F.col("_ok"))
             .select("seq", "recv_ts", kind.alias("kind"), J.text(v, _d("s")).alias("symbol"),
-                    J.to_json(v, "$.data").alias("data_json"))
+                    F.get_json_object("raw", "$.data").alias("data_json"))
             .where(F.col("kind").isNotNull()))
 
 
