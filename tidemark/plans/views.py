@@ -21,25 +21,28 @@ def ohlcv_export(bars: DataFrame, price_dp: int = 2, vol_dp: int = 4) -> DataFra
         F.bround("vol", vol_dp).alias("v"))
 
 
-def _across_days(bars: DataFrame, context: int) -> tuple[DataFrame, Window]:
-    rows = with_row_context(bars, ["sym"], ["day"], ["bar"], context)
+SLICE_ROWS = 1 << 16
+
+
+def _across_days(bars: DataFrame, context: int, slice_rows: int = SLICE_ROWS) -> tuple[DataFrame, Window]:
+    rows = with_row_context(bars, ["sym"], ["day"], ["bar"], context, slice_rows)
     return rows, Window.partitionBy("sym", "_slice").orderBy("_pos")
 
 
-def close_sma(bars: DataFrame, n: int = 14) -> DataFrame:
+def close_sma(bars: DataFrame, n: int = 14, slice_rows: int = SLICE_ROWS) -> DataFrame:
     """sma = mean close of the current bar and the n-1 before it per symbol, across days;
     null for the first n-1 bars of the symbol."""
     if n < 1:
         raise ValueError(f"n must be at least 1, got {n}")
-    rows, w = _across_days(bars, n - 1)
+    rows, w = _across_days(bars, n - 1, slice_rows)
     sma = F.when(F.col("_pos") >= F.lit(n - 1), F.avg("close").over(w.rowsBetween(1 - n, 0)))
     return rows.withColumn("sma", sma).where(~F.col("_ctx")).drop("_pos", "_slice", "_ctx")
 
 
-def candle_direction(bars: DataFrame) -> DataFrame:
+def candle_direction(bars: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
     """plain_up = close >= open; hollow_up = close >= previous close (open on the
     symbol's first bar); filled = close < open."""
-    rows, w = _across_days(bars, 1)
+    rows, w = _across_days(bars, 1, slice_rows)
     prev = F.coalesce(F.lag("close").over(w), F.col("open"))
     out = rows.withColumns({
         "plain_up": F.col("close") >= F.col("open"),
@@ -49,12 +52,12 @@ def candle_direction(bars: DataFrame) -> DataFrame:
     return out.where(~F.col("_ctx")).drop("_pos", "_slice", "_ctx")
 
 
-def chart_rows(bars: DataFrame, n: int = 14) -> DataFrame:
+def chart_rows(bars: DataFrame, n: int = 14, slice_rows: int = SLICE_ROWS) -> DataFrame:
     """Bars with sma (as close_sma) and the candle flags (as candle_direction), computed
     in one pass: one numbering and one window over (sym, slice) ordered by position."""
     if n < 1:
         raise ValueError(f"n must be at least 1, got {n}")
-    rows, w = _across_days(bars, max(n - 1, 1))
+    rows, w = _across_days(bars, max(n - 1, 1), slice_rows)
     prev = F.coalesce(F.lag("close").over(w), F.col("open"))
     out = rows.withColumns({
         "sma": F.when(F.col("_pos") >= F.lit(n - 1), F.avg("close").over(w.rowsBetween(1 - n, 0))),
