@@ -122,3 +122,32 @@ def test_backfill_plan_window(spark):
     assert joins.backfill_plan(inst, stored, files, "2026-07-16", 0).count() == 0
     with pytest.raises(ValueError):
         joins.backfill_plan(inst, stored, files, "2026-07-16", -1)
+
+
+def test_archive_backfill_loads_whole_files_and_reruns_clean(spark):
+    import hashlib
+    from tests.test_ingest import CSV, zipped
+    from tidemark.schemas import ARCHIVE_CHECKSUM, ARCHIVE_FILE
+    from tidemark.sources import archive
+    t0 = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
+    csv = CSV.replace("1786492800239454", "1783900800000000").replace("1786492800240000", "1783900800500")
+    good, bad = zipped({"a.csv": csv}), zipped({"a.csv": csv, "b.csv": csv})
+    files = spark.createDataFrame([("X-1.zip", "X", dt.date(2026, 7, 13), t0, good),
+                                   ("X-2.zip", "X", dt.date(2026, 7, 14), t0, bad),
+                                   ("X-3.zip", "X", dt.date(2026, 7, 12), t0, good)], ARCHIVE_FILE)
+    sums = spark.createDataFrame([("X-3.zip.CHECKSUM", "0" * 64 + "  X-3.zip"),
+                                  ("X-1.zip.CHECKSUM", hashlib.sha256(good).hexdigest() + "  X-1.zip")],
+                                 ARCHIVE_CHECKSUM)
+    inst = spark.createDataFrame([("X",)], "sym string")
+    stored = trades(spark, [(at(0, 0, 1, day=dt.date(2026, 7, 15)), "X", 100, 1.0, 1.0, False)]) \
+        .withColumn("date", F.to_date("time"))
+    audit, status = archive.checksum_audit(files, sums), archive.archive_status(files)
+    rows = archive.archive_trades(files, "v")
+    st, root = maintenance.archive_backfill(spark, inst, stored, audit, status, rows, "2026-07-16", 4)
+    got = {(r.date.day, r.status, r.rows) for r in st.collect()}
+    assert got == {(12, "failed", 0), (13, "loaded", 2), (14, "failed", 0)}
+    new_store = spark.read.parquet(f"{root}/trades")
+    assert new_store.count() == 3
+    assert spark.read.parquet(f"{root}/bars_1m").count() == 1  # both loaded trades share a minute
+    st2, _ = maintenance.archive_backfill(spark, inst, new_store, audit, status, rows, "2026-07-16", 4)
+    assert {(r.date.day, r.status) for r in st2.collect()} == {(12, "failed"), (14, "failed")}

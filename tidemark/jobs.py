@@ -473,8 +473,8 @@ def _backfill_inputs(spark: SparkSession, root: str):
 def archive_backfill_job(spark: SparkSession, root: str) -> DataFrame:
     """Load missing symbol-days of the 30 days before 2026-03-12 from verified archives."""
     s, files, audit, status, rows = _backfill_inputs(spark, root)
-    plan = joins.backfill_plan(s.table("instruments"), s.trades(), files, "2026-03-12", 30)
-    result = maintenance.backfill_status(plan, audit, status, rows)
+    result, _ = maintenance.archive_backfill(spark, s.table("instruments"), s.trades(), audit, status, rows,
+                                             "2026-03-12", 30)
     return result
 
 
@@ -517,3 +517,34 @@ def ndjson_archive_sink_job(spark: SparkSession, root: str) -> DataFrame:
     lines = pipelines.archive_lines(kept)
     pipelines.write_ndjson_archive(lines, fresh_path(spark, "tick-archive"))
     return lines
+
+
+# --- inspection tables of the load jobs ---------------------------------------------------
+
+def archive_file_status_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed archive with whether it loads, and why not: checksum mismatch, not a
+    zip, no or several CSV entries, or corrupt data."""
+    s = _store(spark, root)
+    files = s.table("archive_files")
+    audit = archive.checksum_audit(files, s.table("archive_checksums"))
+    status = archive.archive_status(files)
+    j = audit.join(status.select("file_name", "usable", "reason"), "file_name")
+    reason = F.when(~F.col("passed"), F.lit("checksum_mismatch")).otherwise(F.col("reason"))
+    return j.select("file_name", "sym", "day", "status", "passed", "usable",
+                    (F.col("passed") & F.col("usable")).alias("loadable"), reason.alias("reason"))
+
+
+def bus_quarantine_job(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected bus messages with their reason and original payload."""
+    return feed.quarantine(_store(spark, root).table("bus_messages"))
+
+
+def backfill_summary_job(spark: SparkSession, root: str) -> DataFrame:
+    """Summary of the archive backfill of the 30 days before 2026-03-12: written and
+    skipped days, missing and failed symbol-days, rows loaded."""
+    s, files, audit, status, rows = _backfill_inputs(spark, root)
+    plan = joins.backfill_plan(s.table("instruments"), s.trades(), files, "2026-03-12", 30)
+    result = maintenance.backfill_status(plan, audit, status, rows)
+    days = spark.range(1).select(F.explode(F.sequence(F.lit("2026-02-10").cast("date"),
+                                                      F.lit("2026-03-11").cast("date"))).alias("date"))
+    return maintenance.backfill_summary(result, days)

@@ -206,3 +206,31 @@ def recovery_steps(instruments: DataFrame, trades: DataFrame, audit: DataFrame,
     cols = ["pruned_rows", "backfilled_rows", "missing_days", "failed_days", "bridged_rows", "filled_rows"]
     report = report.select("sym", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in cols])
     return store4, report
+
+
+def archive_backfill(spark: SparkSession, instruments: DataFrame, trades: DataFrame, audit: DataFrame,
+                     status: DataFrame, archive_rows: DataFrame, today, days: int = 30,
+                     out_root: str | None = None) -> tuple[DataFrame, str]:
+    """Load the planned symbol-days from verified, usable archives.
+
+    Loaded rows are appended to a new version of the trade store by the UTC date of
+    their time, and one-minute bars are built for the loaded days. A file loads whole
+    or not at all (its status is decided before any row is read); one bad file does
+    not stop the rest. Returns (per symbol-day status, root of the new store). Running
+    again on the new store plans only what is still missing or failed."""
+    root = out_root or fresh_path(spark, "backfilled")
+    plan = joins.backfill_plan(instruments, trades, audit.select("sym", "day").distinct(), today, days)
+    st = backfill_status(plan, audit, status, archive_rows)
+    loaded_keys = st.where(F.col("status") == "loaded").select("sym", "date")
+    good_files = (audit.where("passed").select("file_name", "sym", F.col("day").alias("date"))
+                  .join(status.where("usable").select("file_name"), "file_name", "left_semi")
+                  .join(loaded_keys, ["sym", "date"], "left_semi"))
+    loaded = (archive_rows.join(good_files.select("file_name"), "file_name", "left_semi")
+              .select(*TRADE_COLUMNS).withColumn("date", utc_day("time")))
+    write_table(trades.select(*TRADE_COLUMNS).unionByName(loaded), f"{root}/trades",
+                ["sym", "time", "tradeID"])
+    bars = bar_ops.trade_bars(loaded, 60).select(
+        F.col("bar").alias("time"), "sym", "open", "high", "low", "close", "vwap", "vol", "trades",
+        "buyVol", "sellVol", "imbalance", F.col("day").alias("date"))
+    write_table(bars, f"{root}/bars_1m", ["sym", "time"])
+    return st, root
