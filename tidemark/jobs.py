@@ -545,6 +545,4 @@ def backfill_summary_job(spark: SparkSession, root: str) -> DataFrame:
     s, files, audit, status, rows = _backfill_inputs(spark, root)
     plan = joins.backfill_plan(s.table("instruments"), s.trades(), files, "2026-03-12", 30)
     result = maintenance.backfill_status(plan, audit, status, rows)
-    days = spark.range(1).select(F.explode(F.sequence(F.lit("2026-02-10").cast("date"),
-                                                      F.lit("2026-03-11").cast("date"))).alias("date"))
-    return maintenance.backfill_summary(result, days)
+    return maintenance.backfill_summary(result, 30)

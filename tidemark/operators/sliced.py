@@ -149,3 +149,21 @@ def with_row_context(df: DataFrame, by: Sequence[str], part: Sequence[str], orde
                .withColumn("_slice", F.col("_slice") + F.lit(1))
                .withColumn("_ctx", F.lit(True)))
     return own.unionByName(carried)
+
+
+def running_sums(df: DataFrame, by: Sequence[str], part: Sequence[str], order: Sequence[str],
+                 cols: Sequence[str], prefix: str = "total_") -> DataFrame:
+    """Adds ``prefix + c`` = the sum of ``c`` over all rows up to and including this one
+    per ``by`` in (part, order) order. Sums run within each (by, part) group and are
+    offset by the totals of earlier groups from a small per-group summary, so no
+    window spans all rows of ``by``."""
+    by, part, cols = list(by), list(part), list(cols)
+    totals = df.groupBy(*by, *part).agg(*[F.sum(c).alias(f"_g_{c}") for c in cols])
+    earlier = Window.partitionBy(*by).orderBy(*part).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*by, *part, *[F.coalesce(F.sum(f"_g_{c}").over(earlier), F.lit(0)).alias(f"_o_{c}")
+                                          for c in cols])
+    inner = Window.partitionBy(*by, *part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    out = df.select("*", *[F.sum(c).over(inner).alias(f"_i_{c}") for c in cols])
+    out = out.join(offsets, [*by, *part], "inner") if by or part else out.crossJoin(offsets)
+    return out.select(*df.columns, *[(F.col(f"_o_{c}") + F.col(f"_i_{c}")).cast("long").alias(prefix + c)
+                                     for c in cols])

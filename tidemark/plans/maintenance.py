@@ -129,18 +129,16 @@ def backfill_status(plan: DataFrame, audit: DataFrame, status: DataFrame,
                     .cast("long").alias("rows"))
 
 
-def backfill_summary(status: DataFrame, window_days: DataFrame) -> DataFrame:
-    """written days (a planned day with a loaded file), skipped days (window days with
-    nothing planned), missing and failed symbol-days, and rows loaded."""
-    planned_days = status.select("date").distinct()
-    written = status.where(F.col("status") == "loaded").select("date").distinct()
-    skipped = window_days.join(planned_days, "date", "left_anti")
-    agg = status.agg(F.count_if(F.col("status") == "missing").alias("missing"),
-                     F.count_if(F.col("status") == "failed").alias("failed"),
-                     F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"))
-    return (agg.crossJoin(written.agg(F.count(F.lit(1)).alias("written")))
-            .crossJoin(skipped.agg(F.count(F.lit(1)).alias("skipped")))
-            .select("written", "skipped", "missing", "failed", "rows"))
+def backfill_summary(status: DataFrame, window_days: int) -> DataFrame:
+    """written days (a planned day with a loaded file), skipped days (days of the
+    window with nothing planned), missing and failed symbol-days, and rows loaded, as
+    one aggregation over the per symbol-day status."""
+    return status.agg(
+        F.count_distinct(F.when(F.col("status") == "loaded", F.col("date"))).alias("written"),
+        (F.lit(int(window_days)) - F.count_distinct("date")).alias("skipped"),
+        F.count_if(F.col("status") == "missing").alias("missing"),
+        F.count_if(F.col("status") == "failed").alias("failed"),
+        F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("rows"))
 
 
 def retention_split(tables: dict[str, DataFrame], today, days: int = 30):
