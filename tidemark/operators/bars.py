@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.quotes import with_quote_features
 from tidemark.functions.timeexpr import bucket_start, check_width, order_key, utc_day
+from tidemark.session import broadcast_if_small
 from tidemark.operators.dedup import (unique_quotes, unique_stored_bars,
                                       unique_stored_quote_bars, unique_trades)
 
@@ -156,14 +157,15 @@ def bars_with_fallback(bars_1m: DataFrame, trades: DataFrame, width_s: float = 6
     no (sym, day) mixes the two.
 
     Raw trades of covered days are removed before the bar aggregation, so the stored
-    days cost only an anti join against the (small) coverage set.
+    days cost only an anti join against the coverage set (one row per stored
+    symbol-day), broadcast once its size is measured.
     """
     width_s = check_width(width_s)
     if width_s % 60:
         return trade_bars(trades, width_s).withColumn("source", F.lit("raw"))
     stored = unique_stored_bars(bars_1m)
     from_store = rebucket_bars(stored, width_s, deduplicate=False).withColumn("source", F.lit("stored"))
-    covered = covered_days(bars_1m)
+    covered = broadcast_if_small(covered_days(bars_1m))
     t = unique_trades(trades)
     t = t.withColumn("day", utc_day("time")).join(covered, ["sym", "day"], "left_anti").drop("day")
     from_raw = trade_bars(t, width_s, deduplicate=False).withColumn("source", F.lit("raw"))
@@ -179,7 +181,7 @@ def quote_bars_with_fallback(quote_bars_1m: DataFrame, quotes: DataFrame,
         return quote_bars(quotes, width_s).withColumn("source", F.lit("raw"))
     stored = unique_stored_quote_bars(quote_bars_1m)
     from_store = rebucket_quote_bars(stored, width_s, deduplicate=False).withColumn("source", F.lit("stored"))
-    covered = covered_days(quote_bars_1m)
+    covered = broadcast_if_small(covered_days(quote_bars_1m))
     q = unique_quotes(quotes)
     q = q.withColumn("day", utc_day("time")).join(covered, ["sym", "day"], "left_anti").drop("day")
     from_raw = quote_bars(q, width_s, deduplicate=False).withColumn("source", F.lit("raw"))

@@ -17,8 +17,13 @@ from pyspark.sql import types as T
 
 from tidemark.functions.timeexpr import floor_div
 
-# Default slice widths: one hour of microseconds for time keys, 2**20 for id keys.
-HOUR_US = 3_600_000_000
+# Slice widths. Tick-level time keys use one minute of microseconds: a symbol holding
+# a third of a year of 100 TB of ticks puts about 1.3 million rows into a one-minute
+# slice, against about 76 million in a one-hour slice, while the per-slice seed table
+# stays near one row per symbol-minute. Id keys use 2**20 ids, so a slice never holds
+# more than about a million distinct ids.
+MINUTE_US = 60_000_000
+HOUR_US = 60 * MINUTE_US
 ID_SLICE = 1 << 20
 
 _ID_OFFSET = "9223372036854775808"
@@ -34,7 +39,7 @@ def _order_key(k: Column, o: Column) -> Column:
 
 def asof_match(left: DataFrame, right: DataFrame, by: Sequence[str], left_key: Column,
                right_key: Column, values: Sequence[str], right_tiebreak: Column | None = None,
-               direction: str = "backward", slice_width: int = HOUR_US,
+               direction: str = "backward", slice_width: int = MINUTE_US,
                prefix: str = "") -> DataFrame:
     """As-of join: every left row gets ``values`` of one right row with the same ``by``.
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.plans.research import DEFAULT_FEATURES
+from tidemark.session import broadcast_if_small
 
 METRIC_COLUMNS = ["accuracy", "balanced_accuracy", "n_trades", "hit_rate", "mean_net_return",
                   "total_net_return", "sharpe_per_bar"]
@@ -55,7 +56,7 @@ def walk_forward_splits(matrix: DataFrame, n_splits: int = 5, horizon: int = 1,
         raise ValueError(f"horizon and embargo must not be negative ({horizon}, {embargo})")
     k_max = int(n_splits)
     gap = int(horizon) + int(embargo)
-    counts = matrix.groupBy("sym").agg(F.count(F.lit(1)).alias("_n"))
+    counts = broadcast_if_small(matrix.groupBy("sym").agg(F.count(F.lit(1)).alias("_n")))
     f = F.floor(F.col("_n") / F.lit(k_max + 1)).cast("long")
     rows = matrix.join(counts, "sym").withColumn("_f", f).where(F.col("_f") > 0)
     idx = F.col("idx")

@@ -21,7 +21,7 @@ from tidemark.functions.timeexpr import utc_day
 from tidemark.operators import bars as bar_ops
 from tidemark.operators import integrity, joins
 from tidemark.operators.dedup import unique_quotes, unique_trades
-from tidemark.session import fresh_path
+from tidemark.session import broadcast_if_small, fresh_path
 
 TRADE_COLUMNS = [f.name for f in schemas.STORED["trades"].fields]
 QUOTE_COLUMNS = [f.name for f in schemas.STORED["quotes"].fields]
@@ -49,9 +49,10 @@ def merge_trades(stored: DataFrame, new_rows: DataFrame) -> DataFrame:
     row per (sym, tradeID) among its stored rows and the new rows: a stored copy wins,
     and among copies of one kind the first by (time, price, qty, eventTime). Merged
     rows are dated by the UTC day of their time. Writing the same rows twice equals
-    writing them once."""
+    writing them once. The touched dates are broadcast once counted, so the stored
+    rows are split into untouched and touched dates without a shuffle."""
     new = new_rows.select(*[c for c in TRADE_COLUMNS if c != "date"]).withColumn("date", utc_day("time"))
-    touched = new.select("date").distinct()
+    touched = broadcast_if_small(new.select("date").distinct())
     untouched = stored.join(touched, "date", "left_anti").select(*TRADE_COLUMNS)
     hit = stored.join(touched, "date", "left_semi").select(*TRADE_COLUMNS)
     candidates = (hit.withColumn("_rank", F.lit(0))

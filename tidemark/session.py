@@ -6,6 +6,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def build_session(master: str = "local[*]", app_name: str = "tidemark",
@@ -56,3 +57,21 @@ def materialize(df: DataFrame) -> DataFrame:
     not replay the whole upstream plan."""
     scratch_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+# Largest small side, in rows, that joins broadcast. The small sides joined to ticks
+# (per-symbol bounds, covered symbol-days, touched dates) hold a few narrow columns,
+# so this stays well under the executors' broadcast memory.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``df`` computed once into the shared checkpoint folder and marked for broadcast
+    when it holds at most ``max_rows`` rows; beyond that it is returned unmarked and the
+    join shuffles both sides (adaptive execution splits skewed keys).
+
+    The planner's size estimate for an aggregate over a large scan is the scan's size,
+    so without a measured count a join of ticks to a small per-symbol table would be
+    planned as a sort-merge join that shuffles every tick by symbol."""
+    kept = materialize(df)
+    return F.broadcast(kept) if kept.count() <= max_rows else kept
