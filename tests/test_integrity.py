@@ -47,6 +47,37 @@ def test_trade_id_gaps_and_hole_fill(spark):
     assert filled == [(3, 3), (4, 3), (7, 6)]
 
 
+def micros(t):
+    return int(t.timestamp()) * 1_000_000 + t.microsecond
+
+
+def test_trade_id_gaps_equal_brute_force_across_slices(spark):
+    import random
+    rng = random.Random(7)
+    rows = []
+    for sym in ("X", "Y", None):
+        ids = sorted(rng.sample(range(-40, 400), 60)) + [None, 5, 5]
+        for n, i in enumerate(ids):
+            rows.append((at(0, n // 60, n % 60), sym, i, 1.0, 1.0, False))
+    rows.append((at(1, 0, 0), "Z", 1000, 1.0, 1.0, False))  # a symbol with one id: no gap
+    rng.shuffle(rows)
+    t = trades(spark, rows)
+    want = set()
+    for sym in ("X", "Y", None):
+        first = {}
+        for time, s, i, *_ in rows:
+            if s == sym and i is not None:
+                first[i] = min(first.get(i, time), time)
+        ids = sorted(first)
+        for a, b in zip(ids, ids[1:]):
+            if b > a + 1:
+                want.add((sym, a + 1, b - 1, b - a - 1, micros(first[a]), micros(first[b])))
+    for width in (1, 3, 16, 1 << 20):
+        g = integrity.trade_id_gaps(t, slice_ids=width).select(
+            "sym", "gap_start", "gap_end", "missing", F.unix_micros("before_time"), F.unix_micros("after_time"))
+        assert {tuple(r) for r in g.collect()} == want, width
+
+
 def test_gap_bridge_between_tip_and_first_live_trade(spark):
     stored = trades(spark, [(at(0, 0, i), "X", i, 1.0, 1.0, False) for i in range(1, 6)])
     hist = spark.createDataFrame([("X", i, at(1, 0, i), 2.0, 1.0, True) for i in range(6, 13)],
