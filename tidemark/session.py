@@ -37,11 +37,11 @@ def scratch_root(spark: SparkSession) -> str:
     unset, as in a local session, a fresh local folder is created and registered.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    current = sc.getCheckpointDir()
     if not current:
-        current = tempfile.mkdtemp(prefix="tidemark-")
-        sc.setCheckpointDir(current)
-        current = sc.getCheckpointDir() or current
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tidemark-"))
+        current = sc.getCheckpointDir()
     return current.rstrip("/")
 
 
