@@ -2,11 +2,14 @@
 
 import datetime as dt
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from tidemark.operators import integrity, joins
 from tidemark.plans import maintenance
+from tidemark.sources.store import TickStore
+from tests.conftest import data_root
 from tests.helpers import at, trades
 
 
@@ -182,3 +185,58 @@ def test_archive_backfill_loads_whole_files_and_reruns_clean(spark):
     assert spark.read.parquet(f"{root}/bars_1m").count() == 1  # both loaded trades share a minute
     st2, _ = maintenance.archive_backfill(spark, inst, new_store, audit, status, rows, "2026-07-16", 4)
     assert {(r.date.day, r.status) for r in st2.collect()} == {(12, "failed"), (14, "failed")}
+
+
+def quote_coverage_brute_force(pdf):
+    """The quote quality report computed row by row in pandas and plain Python."""
+    pdf = pdf.copy()
+    pdf["day"] = pdf["time"].dt.date
+    cols = [c for c in pdf.columns if c != "day"]
+    keys = ["sym", "day"]
+    out = {}
+    for (sym, day), g in pdf.groupby(keys, dropna=False):
+        per_id = g.groupby("updateID", dropna=False).apply(
+            lambda x: len(x.drop_duplicates()), include_groups=False)
+        out[(sym, day)] = {
+            "rows": len(g), "ids": int(g["updateID"].nunique(dropna=False)),
+            "repeated_rows": len(g) - len(g.drop_duplicates()),
+            "conflicting_ids": int((per_id >= 2).sum()),
+            "crossed": 0, "locked": 0, "empty_size": 0, "null_price": 0,
+            "clock_steps_back": 0, "max_step_back_ms": None}
+    order = ["time"] + [c for c in cols if c not in ("sym", "updateID", "time")]
+    kept = (pdf.sort_values(order, na_position="first", kind="mergesort")
+            .drop_duplicates(["sym", "updateID"], keep="first"))
+    for r in kept.itertuples():
+        o = out[(r.sym, r.day)]
+        o["crossed"] += int(r.ask < r.bid)
+        o["locked"] += int(r.ask == r.bid)
+        o["empty_size"] += int(pd.isna(r.bidSize) or pd.isna(r.askSize) or r.bidSize <= 0 or r.askSize <= 0)
+        o["null_price"] += int(pd.isna(r.bid) or pd.isna(r.ask))
+    for _, g in kept[kept["updateID"].notna()].groupby("sym", dropna=False):
+        latest = None
+        for r in g.sort_values("updateID").itertuples():
+            if latest is not None and not pd.isna(r.time) and r.time < latest:
+                o = out[(r.sym, r.day)]
+                o["clock_steps_back"] += 1
+                step = (latest - r.time).total_seconds() * 1000
+                o["max_step_back_ms"] = max(o["max_step_back_ms"] or step, step)
+            if not pd.isna(r.time):
+                latest = r.time if latest is None else max(latest, r.time)
+    return out
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_quote_coverage_report_equals_brute_force(spark, scale):
+    q = TickStore(spark, data_root(scale)).quotes()
+    want = quote_coverage_brute_force(q.toPandas())
+    got = integrity.quote_coverage_report(q, slice_ids=64).collect()
+    assert len(got) == len(want)
+    if scale == "odd":  # the odd tables hold clock steps back and repeated rows
+        assert sum(r.clock_steps_back for r in got) > 0 and sum(r.repeated_rows for r in got) > 0
+    for r in got:
+        w = want[(r.sym, r.day)]
+        for c, v in w.items():
+            if c == "max_step_back_ms" and v is not None:
+                assert r[c] == pytest.approx(v), (r.sym, r.day, c)
+            else:
+                assert r[c] == v, (r.sym, r.day, c, r[c], v)

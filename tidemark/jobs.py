@@ -274,6 +274,12 @@ def coverage_report_job(spark: SparkSession, root: str) -> DataFrame:
     return integrity.coverage_report(_store(spark, root).trades())
 
 
+def quote_coverage_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per symbol-day quality report of the quote store: repeats, conflicting copies,
+    crossed and locked books, empty sizes and receive-clock steps back."""
+    return integrity.quote_coverage_report(_store(spark, root).quotes())
+
+
 def store_scan_job(spark: SparkSession, root: str) -> DataFrame:
     """All stored trades with every column (the scan's defaults)."""
     return store_scan(_store(spark, root).trades())
