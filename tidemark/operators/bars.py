@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from tidemark.functions.quotes import with_quote_features
 from tidemark.functions.timeexpr import bucket_start, check_width, order_key, utc_day
 from tidemark.session import broadcast_if_small
-from tidemark.operators.dedup import (unique_quotes, unique_stored_bars,
-                                      unique_stored_quote_bars, unique_trades)
+from tidemark.operators.dedup import (unique_quotes_for_bars, unique_stored_bars,
+                                      unique_stored_quote_bars, unique_trades_for_bars)
 
 BAR_COLUMNS = ["sym", "day", "bar", "open", "high", "low", "close", "vwap", "vol",
                "trades", "buyVol", "sellVol", "imbalance"]
@@ -46,7 +46,7 @@ def trade_bars(trades: DataFrame, width_s: float = 60, deduplicate: bool = True)
     Empty buckets give no row.
     """
     width_s = check_width(width_s)
-    t = unique_trades(trades) if deduplicate else trades
+    t = unique_trades_for_bars(trades) if deduplicate else trades
     qty, price, maker = F.col("qty"), F.col("price"), F.col("buyerMaker")
     ticks = t.select(
         "sym", utc_day("time").alias("day"), bucket_start("time", width_s).alias("bar"),
@@ -70,7 +70,7 @@ def quote_bars(quotes: DataFrame, width_s: float = 60, deduplicate: bool = True)
     micro-price and queue imbalance. All four raw values come from the same quote:
     the order key is unique per quote after dedup."""
     width_s = check_width(width_s)
-    q = unique_quotes(quotes) if deduplicate else quotes
+    q = unique_quotes_for_bars(quotes) if deduplicate else quotes
     ticks = q.select(
         "sym", utc_day("time").alias("day"), bucket_start("time", width_s).alias("bar"),
         order_key("time", "updateID").alias("_k"), "bid", "ask", "bidSize", "askSize")
@@ -127,7 +127,7 @@ def stored_quote_features(quote_bars_1m: DataFrame) -> DataFrame:
 
 def daily_vwap(trades: DataFrame) -> DataFrame:
     """Quantity-weighted mean price, volume and trade count per (sym, UTC day)."""
-    t = unique_trades(trades)
+    t = unique_trades_for_bars(trades)
     agg = t.groupBy("sym", utc_day("time").alias("day")).agg(
         F.sum(F.col("qty") * F.col("price")).alias("_pq"),
         F.sum("qty").alias("vol"),
@@ -166,7 +166,7 @@ def bars_with_fallback(bars_1m: DataFrame, trades: DataFrame, width_s: float = 6
     stored = unique_stored_bars(bars_1m)
     from_store = rebucket_bars(stored, width_s, deduplicate=False).withColumn("source", F.lit("stored"))
     covered = broadcast_if_small(covered_days(bars_1m))
-    t = unique_trades(trades)
+    t = unique_trades_for_bars(trades)
     t = t.withColumn("day", utc_day("time")).join(covered, ["sym", "day"], "left_anti").drop("day")
     from_raw = trade_bars(t, width_s, deduplicate=False).withColumn("source", F.lit("raw"))
     return from_store.unionByName(from_raw)
@@ -182,7 +182,7 @@ def quote_bars_with_fallback(quote_bars_1m: DataFrame, quotes: DataFrame,
     stored = unique_stored_quote_bars(quote_bars_1m)
     from_store = rebucket_quote_bars(stored, width_s, deduplicate=False).withColumn("source", F.lit("stored"))
     covered = broadcast_if_small(covered_days(quote_bars_1m))
-    q = unique_quotes(quotes)
+    q = unique_quotes_for_bars(quotes)
     q = q.withColumn("day", utc_day("time")).join(covered, ["sym", "day"], "left_anti").drop("day")
     from_raw = quote_bars(q, width_s, deduplicate=False).withColumn("source", F.lit("raw"))
     return from_store.unionByName(from_raw)

@@ -41,3 +41,26 @@ def unique_stored_bars(bars: DataFrame) -> DataFrame:
 def unique_stored_quote_bars(qbars: DataFrame) -> DataFrame:
     """One stored one-minute quote bar per (sym, time), first by (bid, ask, bidSize, askSize)."""
     return first_copy(qbars, ["sym", "time"], ["bid", "ask", "bidSize", "askSize"])
+
+
+# The stored columns that bars and daily figures read.
+TRADE_BAR_INPUT = ["time", "sym", "tradeID", "price", "qty", "buyerMaker"]
+QUOTE_BAR_INPUT = ["time", "sym", "updateID", "bid", "bidSize", "ask", "askSize"]
+
+
+def unique_trades_for_bars(trades: DataFrame) -> DataFrame:
+    """One trade per (sym, tradeID) with only the columns bars read: the copy first by
+    (time, price, qty), then buyerMaker.
+
+    The scan reads six of the stored columns and the deduplication shuffle carries
+    only them (venue, eventTime and date are about a third of a stored trade). The
+    choice equals ``unique_trades`` whenever copies tied on (time, price, qty) agree
+    on buyerMaker."""
+    return first_copy(trades.select(*TRADE_BAR_INPUT), ["sym", "tradeID"], ["time", "price", "qty"])
+
+
+def unique_quotes_for_bars(quotes: DataFrame) -> DataFrame:
+    """One quote per (sym, updateID) with only the columns quote bars read: the
+    earliest copy, then by (bid, bidSize, ask, askSize). venue and date are neither
+    read nor shuffled."""
+    return first_copy(quotes.select(*QUOTE_BAR_INPUT), ["sym", "updateID"], ["time"])

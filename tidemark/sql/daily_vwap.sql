@@ -1,7 +1,6 @@
 -- Quantity-weighted mean price, volume and trade count per symbol and UTC day.
 WITH t AS (
-    SELECT * FROM trades
-    QUALIFY row_number() OVER (PARTITION BY sym, tradeID ORDER BY time, price, qty) = 1
+    {{_unique_trades_for_bars}}
 )
 SELECT sym, CAST(make_timestamp(epoch_us(time)) AS DATE) AS day,
        sum(qty * price) / nullif(sum(qty), 0) AS vwap,

@@ -3,7 +3,7 @@ WITH b AS (
     SELECT sym, CAST(make_timestamp(epoch_us(time)) AS DATE) AS day,
            time - to_microseconds(((epoch_us(time) - 946684800000000) % 60000000 + 60000000) % 60000000) AS bar,
            time, updateID, bid, ask, bidSize, askSize
-    FROM ({{_unique_quotes}})
+    FROM ({{_unique_quotes_for_bars}})
 ), l AS (
     SELECT * FROM b
     QUALIFY row_number() OVER (PARTITION BY sym, day, bar ORDER BY time DESC, updateID DESC) = 1

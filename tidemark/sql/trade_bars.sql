@@ -4,7 +4,7 @@ WITH b AS (
            CAST(make_timestamp(epoch_us(time)) AS DATE) AS day,
            time - to_microseconds(((epoch_us(time) - 946684800000000) % 60000000 + 60000000) % 60000000) AS bar,
            time, tradeID, price, qty, buyerMaker
-    FROM ({{_unique_trades}})
+    FROM ({{_unique_trades_for_bars}})
 )
 SELECT sym, day, bar,
        first(price ORDER BY time, tradeID) AS open,
