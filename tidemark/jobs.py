@@ -6,7 +6,7 @@ defaults; call the operator functions directly for other values.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import bars, features, integrity, joins
@@ -414,9 +414,13 @@ def evaluation_report(store: TickStore, start, end, width_s, h, w, cost, n_split
     pooled = (evaluation.walk_forward_evaluate(research.feature_matrix(rows), None, n_splits, h, 0, 1,
                                                cost, threshold)
               .where(F.col("fold") == 0))
-    j = mix.join(pooled, "sym", "left")
-    lo = F.lit(start) if start is not None else F.min("_lo").over(evaluation_window())
-    hi = F.lit(end) if end is not None else F.max("_hi").over(evaluation_window())
+    # The run's day range: the given bounds, else the first and last day with feature
+    # rows. A global aggregate has exactly one row, so it is broadcast to every symbol.
+    span = F.broadcast(mix.agg(F.min("_lo").alias("_first"), F.max("_hi").alias("_last"))
+                       .withColumn("_run", F.lit(0)))
+    j = mix.join(pooled, "sym", "left").withColumn("_run", F.lit(0)).join(span, "_run")
+    lo = F.lit(start) if start is not None else F.col("_first")
+    hi = F.lit(end) if end is not None else F.col("_last")
     return j.select(
         "sym", lo.cast("date").alias("start_day"), hi.cast("date").alias("end_day"),
         F.lit(int(width_s)).alias("width_s"), F.lit(int(h)).alias("h"), F.lit(int(w)).alias("w"),
@@ -426,10 +430,6 @@ def evaluation_report(store: TickStore, start, end, width_s, h, w, cost, n_split
         F.coalesce("status", F.lit("no_usable_fold")).alias("status"))
 
 
-def evaluation_window() -> Window:
-    return Window.partitionBy()
-
-
 # --- chart views ----------------------------------------------------------------------
 
 def ohlcv_export_job(spark: SparkSession, root: str) -> DataFrame:
