@@ -144,7 +144,7 @@ def test_rule_as_model_equals_rule_expression(spark):
     folds = evaluation.fold_frame(m, 5, 1, 0, 1)
     via_model = evaluation.fold_predictions(folds, lambda: evaluation.RuleModel(FEATS))
     via_expr = (folds.where(F.col("role") == "test").join(
-        evaluation.usable_folds(folds).where("usable").select("sym", "fold"), ["sym", "fold"], "left_semi")
+        evaluation.fold_summary(m, 5, 1, 0, 1).where("usable").select("sym", "fold"), ["sym", "fold"], "left_semi")
         .select("sym", "fold", "day", "bar", "label", "fwdRet",
                 evaluation.imbalance_signal(F.col("imbAvg"), F.col("qimb")).alias("pred")))
     assert via_model.exceptAll(via_expr).count() == 0 and via_expr.exceptAll(via_model).count() == 0
@@ -158,3 +158,24 @@ def test_feature_matrix_drops_incomplete_rows(spark):
     assert m.count() == 9 and sorted(r.idx for r in m.collect()) == list(range(9))
     with pytest.raises(ValueError):
         research.feature_matrix(spark.createDataFrame(rows, cols), ["nope"])
+
+
+@pytest.mark.parametrize("k,h,e,min_train", [(5, 1, 0, 1), (3, 2, 1, 4), (4, 0, 0, 10), (6, 3, 2, 1)])
+def test_fold_summary_equals_counts_over_expanded_folds(spark, k, h, e, min_train):
+    rng = random.Random(k * 100 + h)
+    parts = [matrix(spark, [rng.choice([-1, 0, 1]) for _ in range(50)], sym="X"),
+             matrix(spark, [0] * 30 + [1] * 20, sym="Y"),  # a second class only late
+             matrix(spark, [1] * 40, sym="Z"),  # one class: every fold skipped
+             matrix(spark, [0, 1, -1], sym="W")]  # too short for any fold
+    m = parts[0]
+    for p in parts[1:]:
+        m = m.unionByName(p)
+    folds = evaluation.walk_forward_splits(m, k, h, e, min_train, keep_columns=True)
+    brute = {(r.sym, r.fold): (r.n_train, r.classes >= 2) for r in
+             folds.where(F.col("role") == "train").groupBy("sym", "fold")
+             .agg(F.count(F.lit(1)).alias("n_train"), F.count_distinct("label").alias("classes")).collect()}
+    got = {(r.sym, r.fold): (r.n_train, r.usable)
+           for r in evaluation.fold_summary(m, k, h, e, min_train).collect()}
+    assert got == brute
+    tests = {(r.sym, r.fold, r.idx) for r in evaluation.test_rows(m, k, h, e, min_train).collect()}
+    assert tests == {(r.sym, r.fold, r.idx) for r in folds.where(F.col("role") == "test").collect()}

@@ -44,27 +44,71 @@ def with_imbalance_signal(df: DataFrame, threshold: float = 0.1, out: str = "sig
     return df.withColumn(out, imbalance_signal(F.col("imbAvg"), F.col("qimb"), threshold))
 
 
-def walk_forward_splits(matrix: DataFrame, n_splits: int = 5, horizon: int = 1, embargo: int = 0,
-                        min_train: int = 1, keep_columns: bool = False) -> DataFrame:
-    """(sym, fold, idx, role) for every row in a train or test set of a fold.
-
-    Each row is expanded only into the folds it belongs to (at most K train folds and
-    one test fold); n per symbol comes from a small per-symbol count."""
+def _fold_sizes(matrix: DataFrame, n_splits: int, horizon: int, embargo: int,
+                min_train: int) -> tuple[DataFrame, int, int]:
+    """Per symbol with f = n div (K+1) > 0: sym, the fold size ``_f`` and ``_k0``, the
+    first fold with at least max(min_train, 1) training rows (k*f - gap rows), counted
+    and broadcast (one row per symbol). Returns (sizes, K, gap)."""
     if n_splits < 1:
         raise ValueError(f"n_splits must be at least 1, got {n_splits}")
     if horizon < 0 or embargo < 0:
         raise ValueError(f"horizon and embargo must not be negative ({horizon}, {embargo})")
     k_max = int(n_splits)
     gap = int(horizon) + int(embargo)
-    counts = broadcast_if_small(matrix.groupBy("sym").agg(F.count(F.lit(1)).alias("_n")))
+    need = max(int(min_train), 1) + gap
+    counts = matrix.groupBy("sym").agg(F.count(F.lit(1)).alias("_n"))
     f = F.floor(F.col("_n") / F.lit(k_max + 1)).cast("long")
-    rows = matrix.join(counts, "sym").withColumn("_f", f).where(F.col("_f") > 0)
+    sizes = (counts.select("sym", f.alias("_f")).where(F.col("_f") > 0)
+             .withColumn("_k0", F.ceil(F.lit(need) / F.col("_f")).cast("long")))
+    return broadcast_if_small(sizes), k_max, gap
+
+
+def _test_fold(k_max: int) -> Column:
+    """The fold whose test set holds the row: idx div f, the last fold running to n."""
+    return F.least(F.floor(F.col("idx") / F.col("_f")).cast("long"), F.lit(k_max).cast("long"))
+
+
+def test_rows(matrix: DataFrame, n_splits: int = 5, horizon: int = 1, embargo: int = 0,
+              min_train: int = 1) -> DataFrame:
+    """The matrix rows that some kept fold tests, with that ``fold``. A row is in at most
+    one test set, so nothing is duplicated."""
+    sizes, k_max, _ = _fold_sizes(matrix, n_splits, horizon, embargo, min_train)
+    fold = _test_fold(k_max)
+    return (matrix.join(sizes, "sym").where((fold >= F.lit(1)) & (fold >= F.col("_k0")))
+            .select(*[c for c in matrix.columns if c != "idx"], fold.cast("int").alias("fold"), "idx"))
+
+
+def fold_summary(matrix: DataFrame, n_splits: int = 5, horizon: int = 1, embargo: int = 0,
+                 min_train: int = 1, label: str = "label") -> DataFrame:
+    """(sym, fold, n_train, usable) for every kept fold, without expanding rows into
+    folds. Fold k trains on idx < k*f - gap, so n_train = k*f - gap, and a class is in
+    its training labels exactly when the class first occurs below that bound; a fold
+    is usable when at least two classes do. Reads one row per (sym, label)."""
+    sizes, k_max, gap = _fold_sizes(matrix, n_splits, horizon, embargo, min_train)
+    firsts = matrix.where(F.col(label).isNotNull()).groupBy("sym", label).agg(F.min("idx").alias("_first"))
+    kept = F.when(F.col("_k0") <= F.lit(k_max), F.sequence(F.col("_k0"), F.lit(k_max).cast("long")))
+    folds = (sizes.select("sym", "_f", F.explode(kept).alias("fold"))
+             .select("sym", F.col("fold").cast("int").alias("fold"),
+                     (F.col("_f") * F.col("fold") - F.lit(gap)).alias("n_train")))
+    classes = (folds.join(firsts, "sym", "left")
+               .groupBy("sym", "fold", "n_train")
+               .agg(F.count_if(F.col("_first") < F.col("n_train")).alias("_classes")))
+    return classes.select("sym", "fold", F.col("n_train").cast("long").alias("n_train"),
+                          (F.col("_classes") >= 2).alias("usable"))
+
+
+def walk_forward_splits(matrix: DataFrame, n_splits: int = 5, horizon: int = 1, embargo: int = 0,
+                        min_train: int = 1, keep_columns: bool = False) -> DataFrame:
+    """(sym, fold, idx, role) for every row in a train or test set of a fold.
+
+    Each row is expanded only into the folds it belongs to (at most K train folds and
+    one test fold); n per symbol comes from a small per-symbol count."""
+    sizes, k_max, gap = _fold_sizes(matrix, n_splits, horizon, embargo, min_train)
+    rows = matrix.join(sizes, "sym")
     idx = F.col("idx")
-    test_fold = F.least(F.floor(idx / F.col("_f")).cast("long"), F.lit(k_max).cast("long"))
+    test_fold = _test_fold(k_max)
     first_train = (F.floor((idx + F.lit(gap)) / F.col("_f")) + F.lit(1)).cast("long")
-    # Smallest fold with at least min_train training rows: k*f - gap >= max(min_train, 1).
-    need = max(int(min_train), 1) + gap
-    first_kept = F.ceil(F.lit(need) / F.col("_f")).cast("long")
+    first_kept = F.col("_k0")
     lo = F.greatest(first_train, first_kept)
     train_folds = F.when(lo <= F.lit(k_max), F.sequence(lo, F.lit(k_max).cast("long")))
     entries = F.concat(
@@ -140,19 +184,11 @@ def fold_frame(matrix: DataFrame, n_splits: int, horizon: int, embargo: int, min
     return walk_forward_splits(matrix, n_splits, horizon, embargo, min_train, keep_columns=True)
 
 
-def usable_folds(folds: DataFrame, label: str = "label") -> DataFrame:
-    """(sym, fold, n_train, usable): a fold is usable when its training labels hold at
-    least two classes."""
-    return (folds.where(F.col("role") == "train").groupBy("sym", "fold")
-            .agg(F.count(F.lit(1)).alias("n_train"), F.count_distinct(label).alias("_classes"))
-            .select("sym", "fold", "n_train", (F.col("_classes") >= 2).alias("usable")))
-
-
-def summarise_folds(matrix: DataFrame, folds: DataFrame, predictions: DataFrame,
+def summarise_folds(matrix: DataFrame, usable: DataFrame, predictions: DataFrame,
                     cost: float) -> DataFrame:
     """Per-fold and pooled (fold 0) metrics from test-row predictions of usable folds,
-    with train and test sizes, skipped-fold counts and a status per symbol."""
-    usable = usable_folds(folds)
+    with train and test sizes, skipped-fold counts and a status per symbol. ``usable``
+    is the ``fold_summary`` of the matrix."""
     skipped = usable.groupBy("sym").agg(F.count_if(~F.col("usable")).alias("n_skipped"))
     good = usable.where("usable").select("sym", "fold", "n_train")
     pred = predictions.join(good.select("sym", "fold"), ["sym", "fold"], "left_semi")
@@ -183,12 +219,14 @@ def walk_forward_evaluate(matrix: DataFrame, signal: Callable[[DataFrame], Colum
                           threshold: float = 0.1) -> DataFrame:
     """Purged walk-forward evaluation of a rule signal (default: the imbalance rule).
     A rule needs no fitting, but a fold whose training labels hold one class is still
-    skipped and counted, as for fitted models."""
-    folds = fold_frame(matrix, n_splits, horizon, embargo, min_train)
-    rule = signal(folds) if signal is not None else imbalance_signal(F.col("imbAvg"), F.col("qimb"), threshold)
-    preds = (folds.where(F.col("role") == "test")
-             .select("sym", "fold", "day", "bar", "label", "fwdRet", rule.alias("pred")))
-    return summarise_folds(matrix, folds, preds, cost)
+    skipped and counted, as for fitted models. Only test rows are read row by row (each
+    row is in at most one test set); training sizes and classes come from the fold
+    summary, so no row is copied into the training sets of later folds."""
+    tests = test_rows(matrix, n_splits, horizon, embargo, min_train)
+    rule = signal(tests) if signal is not None else imbalance_signal(F.col("imbAvg"), F.col("qimb"), threshold)
+    preds = tests.select("sym", "fold", "day", "bar", "label", "fwdRet", rule.alias("pred"))
+    usable = fold_summary(matrix, n_splits, horizon, embargo, min_train)
+    return summarise_folds(matrix, usable, preds, cost)
 
 
 # --- fitted models per (sym, fold) ----------------------------------------------------
@@ -306,4 +344,5 @@ def walk_forward_model(matrix: DataFrame, model_factory: Callable[[], object],
     """Walk-forward evaluation of a fitted model: same layout as the rule evaluation."""
     folds = fold_frame(matrix, n_splits, horizon, embargo, min_train)
     preds = fold_predictions(folds, model_factory, feature_cols)
-    return summarise_folds(matrix, folds, preds, cost)
+    usable = fold_summary(matrix, n_splits, horizon, embargo, min_train)
+    return summarise_folds(matrix, usable, preds, cost)
