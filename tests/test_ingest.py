@@ -146,3 +146,15 @@ def test_epochs_in_microseconds_are_floored(spark):
     r = feed.ticks_to_trades(bus(spark, [("ticks/v/ab", json.dumps(trade))])).collect()[0]
     assert int(r.time.replace(tzinfo=dt.timezone.utc).timestamp() * 1000) == 1786492800239
     assert r.buyerMaker is None and r.date == dt.date(2026, 8, 12)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_single_pass_audit_and_status_equal_the_separate_checks(spark, scale):
+    from tidemark.sources.store import TickStore
+    from tests.conftest import data_root
+    s = TickStore(spark, data_root(scale))
+    files, sums = s.table("archive_files"), s.table("archive_checksums")
+    audit, status = archive.audit_and_status(files, sums)
+    for got, want in ((audit, archive.checksum_audit(files, sums)), (status, archive.archive_status(files))):
+        assert got.columns == want.columns
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0

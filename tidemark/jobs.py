@@ -470,8 +470,7 @@ def materialize_day_job(spark: SparkSession, root: str) -> DataFrame:
 def _backfill_inputs(spark: SparkSession, root: str):
     s = _store(spark, root)
     files = s.table("archive_files")
-    audit = archive.checksum_audit(files, s.table("archive_checksums"))
-    status = archive.archive_status(files)
+    audit, status = archive.audit_and_status(files, s.table("archive_checksums"))
     rows = archive.archive_trades(files, DEFAULT_VENUE)
     return s, files, audit, status, rows
 
@@ -532,8 +531,7 @@ def archive_file_status_job(spark: SparkSession, root: str) -> DataFrame:
     zip, no or several CSV entries, or corrupt data."""
     s = _store(spark, root)
     files = s.table("archive_files")
-    audit = archive.checksum_audit(files, s.table("archive_checksums"))
-    status = archive.archive_status(files)
+    audit, status = archive.audit_and_status(files, s.table("archive_checksums"))
     j = audit.join(status.select("file_name", "usable", "reason"), "file_name")
     reason = F.when(~F.col("passed"), F.lit("checksum_mismatch")).otherwise(F.col("reason"))
     return j.select("file_name", "sym", "day", "status", "passed", "usable",

@@ -100,11 +100,13 @@ def days_without_rows(spark, feature_rows_df: DataFrame, start, end) -> DataFram
 def multi_day_load(store: TickStore, start, end, width_s: float = 60, h: int = 1, w: int = 20,
                    cost: float = 0.002) -> DataFrame:
     """Feature rows for an inclusive day range in one pass. end before start and a range
-    without any feature row are errors (the emptiness check runs one small job)."""
+    without any feature row are errors. The rows are computed once into the checkpoint
+    folder, so the emptiness check and the caller read the same stored result instead
+    of running the bar and window plan twice."""
     start, end = check_range(start, end)
     if start is None or end is None:
         raise ValueError("multi_day_load needs both start and end days")
-    rows = feature_rows(store, start, end, width_s, h, w, cost)
+    rows = materialize(feature_rows(store, start, end, width_s, h, w, cost).select(*MULTI_DAY_COLUMNS))
     if rows.isEmpty():
         raise ValueError(f"no feature rows between {start} and {end}")
-    return rows.select(*MULTI_DAY_COLUMNS)
+    return rows
