@@ -49,8 +49,15 @@ def merge_trades(stored: DataFrame, new_rows: DataFrame) -> DataFrame:
     row per (sym, tradeID) among its stored rows and the new rows: a stored copy wins,
     and among copies of one kind the first by (time, price, qty, eventTime). Merged
     rows are dated by the UTC day of their time. Writing the same rows twice equals
-    writing them once. The touched dates are broadcast once counted, so the stored
-    rows are split into untouched and touched dates without a shuffle."""
+    writing them once."""
+    untouched, merged = split_merge(stored, new_rows)
+    return untouched.unionByName(merged)
+
+
+def split_merge(stored: DataFrame, new_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(stored rows of untouched dates, merged rows of the touched dates) for
+    ``merge_trades``. The touched dates are broadcast once counted, so the stored rows
+    are split without a shuffle, and only the touched dates are deduplicated."""
     new = new_rows.select(*[c for c in TRADE_COLUMNS if c != "date"]).withColumn("date", utc_day("time"))
     touched = broadcast_if_small(new.select("date").distinct())
     untouched = stored.join(touched, "date", "left_anti").select(*TRADE_COLUMNS)
@@ -64,19 +71,22 @@ def merge_trades(stored: DataFrame, new_rows: DataFrame) -> DataFrame:
                          F.col("_b.eventTime").alias("eventTime"),
                          F.col("_b.buyerMaker").alias("buyerMaker"),
                          utc_day("_b.time").alias("date"))
-    return untouched.unionByName(merged)
+    return untouched, merged.select(*TRADE_COLUMNS)
 
 
 def store_write(spark: SparkSession, stored: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """Merge new trade ticks into a new version of the trade store and return it.
-
-    The merged rows of the touched dates are staged first; the new version is written
-    from the staged rows plus the untouched dates, partitioned by date and sorted by
-    sym, time, tradeID."""
+    """Merge new trade ticks into the trade store and return the store after the merge.
+
+    Only the touched dates are written: their merged rows are staged in a fresh folder
+    under the scratch root, partitioned by date and sorted by sym, time, tradeID. The
+    result reads the untouched dates from the existing store and the touched dates from
+    the staged folder, so a merge of one day writes one day, not the whole store. The
+    existing store is not modified; a deployment replaces its touched date partitions
+    with the staged ones."""
     staging = fresh_path(spark, "trades-staged")
-    merged = merge_trades(stored, new_rows)
+    untouched, merged = split_merge(stored, new_rows)
     write_table(merged, staging, ["sym", "time", "tradeID"])
-    return read_written(spark, staging, "trades")
+    return untouched.unionByName(read_written(spark, staging, "trades"))
 
 
 def materialize_day(spark: SparkSession, trades: DataFrame, quotes: DataFrame, days=None,
