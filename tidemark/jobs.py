@@ -478,7 +478,7 @@ def _backfill_inputs(spark: SparkSession, root: str):
 def archive_backfill_job(spark: SparkSession, root: str) -> DataFrame:
     """Load missing symbol-days of the 30 days before 2026-03-12 from verified archives."""
     s, files, audit, status, rows = _backfill_inputs(spark, root)
-    result, _ = maintenance.archive_backfill(spark, s.table("instruments"), s.trades(), audit, status, rows,
+    result, _, _ = maintenance.archive_backfill(spark, s.table("instruments"), s.trades(), audit, status, rows,
                                              "2026-03-12", 30)
     return result
 
@@ -495,10 +495,9 @@ def startup_recovery_job(spark: SparkSession, root: str) -> DataFrame:
     s, files, audit, status, rows = _backfill_inputs(spark, root)
     hist = history.history_trades(s.table("history_pages"), DEFAULT_VENUE)
     live = feed.ticks_to_trades(s.table("bus_messages"))
-    store, report = maintenance.recovery_steps(s.table("instruments"), s.trades(), audit, status, rows,
-                                               hist, live, "2026-03-12", 30, 30)
-    path = fresh_path(spark, "recovered-trades")
-    maintenance.write_table(store, path, ["sym", "time", "tradeID"])
+    kept, added, report = maintenance.recovery_steps(s.table("instruments"), s.trades(), audit, status,
+                                                     rows, hist, live, "2026-03-12", 30, 30)
+    maintenance.write_touched_dates(spark, kept, added, fresh_path(spark, "recovered-trades"))
     return report
 
 

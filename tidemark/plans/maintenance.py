@@ -31,6 +31,20 @@ def _as_date(value) -> dt.date:
     return value if isinstance(value, dt.date) else dt.date.fromisoformat(str(value))
 
 
+def write_touched_dates(spark: SparkSession, stored: DataFrame, added: DataFrame, path: str) -> DataFrame:
+    """Append ``added`` trade rows to ``stored`` by writing only the dates they touch.
+
+    Each touched date is written whole under ``path`` (its stored rows, every symbol,
+    plus the added rows), partitioned by date and sorted by sym, time, tradeID, so the
+    written partitions can replace the stored ones. Returns the store after the
+    append: untouched dates read from ``stored``, touched dates from ``path``."""
+    touched = broadcast_if_small(added.select("date").distinct())
+    base = stored.select(*TRADE_COLUMNS)
+    write_table(base.join(touched, "date", "left_semi").unionByName(added.select(*TRADE_COLUMNS)),
+                path, ["sym", "time", "tradeID"])
+    return base.join(touched, "date", "left_anti").unionByName(read_written(spark, path, "trades"))
+
+
 def write_table(df: DataFrame, path: str, sort_cols: list[str], mode: str = "errorifexists") -> None:
     """Write a table partitioned by date and sorted within each date by ``sort_cols``."""
     (df.repartitionByRange("date", *sort_cols).sortWithinPartitions("date", *sort_cols)
@@ -181,7 +195,9 @@ def recovery_steps(instruments: DataFrame, trades: DataFrame, audit: DataFrame,
                    archive_rows: DataFrame, history_trades: DataFrame, live_trades: DataFrame,
                    today, backfill_days: int = 30, retention_days: int = 30):
     """Start-up catch-up as one lazy plan: prune, backfill, bridge to the live feed, fill
-    holes, each over the store left by the previous step. Returns (new store, report)."""
+    holes, each over the store left by the previous step. Returns (retained store, rows
+    the later steps add to it, report); the store after recovery is their union, and
+    ``write_touched_dates`` writes it without rewriting untouched dates."""
     kept, _ = retention_split({"trades": trades}, today, retention_days)
     cutoff = _as_date(today) - dt.timedelta(days=retention_days)
     pruned = trades.where(F.col("date") < F.lit(cutoff)).groupBy("sym").agg(F.count(F.lit(1)).alias("pruned_rows"))
@@ -199,7 +215,8 @@ def recovery_steps(instruments: DataFrame, trades: DataFrame, audit: DataFrame,
     store3 = store2.unionByName(bridged_rows.select(*TRADE_COLUMNS))
     filled = joins.hole_fill(integrity.trade_id_gaps(store3), history_trades)
     filled_rows = history_trades.join(filled.select("sym", "tradeID"), ["sym", "tradeID"], "left_semi")
-    store4 = store3.unionByName(filled_rows.select(*TRADE_COLUMNS))
+    added = (loaded.unionByName(bridged_rows.select(*TRADE_COLUMNS))
+             .unionByName(filled_rows.select(*TRADE_COLUMNS)))
 
     def per_sym(df, name):
         return df.groupBy("sym").agg(F.count(F.lit(1)).alias(name))
@@ -214,19 +231,22 @@ def recovery_steps(instruments: DataFrame, trades: DataFrame, audit: DataFrame,
         report = report.join(p, "sym", "left")
     cols = ["pruned_rows", "backfilled_rows", "missing_days", "failed_days", "bridged_rows", "filled_rows"]
     report = report.select("sym", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in cols])
-    return store4, report
+    return store1, added, report
 
 
 def archive_backfill(spark: SparkSession, instruments: DataFrame, trades: DataFrame, audit: DataFrame,
                      status: DataFrame, archive_rows: DataFrame, today, days: int = 30,
-                     out_root: str | None = None) -> tuple[DataFrame, str]:
+                     out_root: str | None = None) -> tuple[DataFrame, DataFrame, str]:
     """Load the planned symbol-days from verified, usable archives.
 
-    Loaded rows are appended to a new version of the trade store by the UTC date of
-    their time, and one-minute bars are built for the loaded days. A file loads whole
-    or not at all (its status is decided before any row is read); one bad file does
-    not stop the rest. Returns (per symbol-day status, root of the new store). Running
-    again on the new store plans only what is still missing or failed."""
+    Loaded rows are dated by the UTC date of their time. Only the dates they touch are
+    written, under ``<root>/trades``: each such date's stored rows (other symbols
+    included) plus the loaded rows, so the folder holds whole date partitions that
+    replace the stored ones; one-minute bars of the loaded rows go to
+    ``<root>/bars_1m``. A file loads whole or not at all (its status is decided before
+    any row is read); one bad file does not stop the rest. Returns (per symbol-day
+    status, the trade store after the backfill, root). Running again on that store
+    plans only what is still missing or failed."""
     root = out_root or fresh_path(spark, "backfilled")
     plan = joins.backfill_plan(instruments, trades, audit.select("sym", "day").distinct(), today, days)
     st = backfill_status(plan, audit, status, archive_rows)
@@ -236,10 +256,9 @@ def archive_backfill(spark: SparkSession, instruments: DataFrame, trades: DataFr
                   .join(loaded_keys, ["sym", "date"], "left_semi"))
     loaded = (archive_rows.join(good_files.select("file_name"), "file_name", "left_semi")
               .select(*TRADE_COLUMNS).withColumn("date", utc_day("time")))
-    write_table(trades.select(*TRADE_COLUMNS).unionByName(loaded), f"{root}/trades",
-                ["sym", "time", "tradeID"])
+    after = write_touched_dates(spark, trades, loaded, f"{root}/trades")
     bars = bar_ops.trade_bars(loaded, 60).select(
         F.col("bar").alias("time"), "sym", "open", "high", "low", "close", "vwap", "vol", "trades",
         "buyVol", "sellVol", "imbalance", F.col("day").alias("date"))
     write_table(bars, f"{root}/bars_1m", ["sym", "time"])
-    return st, root
+    return st, after, root
