@@ -69,22 +69,23 @@ def _test_fold(k_max: int) -> Column:
 
 
 def test_rows(matrix: DataFrame, n_splits: int = 5, horizon: int = 1, embargo: int = 0,
-              min_train: int = 1) -> DataFrame:
+              min_train: int = 1, layout=None) -> DataFrame:
     """The matrix rows that some kept fold tests, with that ``fold``. A row is in at most
-    one test set, so nothing is duplicated."""
-    sizes, k_max, _ = _fold_sizes(matrix, n_splits, horizon, embargo, min_train)
+    one test set, so nothing is duplicated. ``layout`` is a precomputed ``_fold_sizes``
+    result for the same matrix and parameters."""
+    sizes, k_max, _ = layout or _fold_sizes(matrix, n_splits, horizon, embargo, min_train)
     fold = _test_fold(k_max)
     return (matrix.join(sizes, "sym").where((fold >= F.lit(1)) & (fold >= F.col("_k0")))
             .select(*[c for c in matrix.columns if c != "idx"], fold.cast("int").alias("fold"), "idx"))
 
 
 def fold_summary(matrix: DataFrame, n_splits: int = 5, horizon: int = 1, embargo: int = 0,
-                 min_train: int = 1, label: str = "label") -> DataFrame:
+                 min_train: int = 1, label: str = "label", layout=None) -> DataFrame:
     """(sym, fold, n_train, usable) for every kept fold, without expanding rows into
     folds. Fold k trains on idx < k*f - gap, so n_train = k*f - gap, and a class is in
     its training labels exactly when the class first occurs below that bound; a fold
     is usable when at least two classes do. Reads one row per (sym, label)."""
-    sizes, k_max, gap = _fold_sizes(matrix, n_splits, horizon, embargo, min_train)
+    sizes, k_max, gap = layout or _fold_sizes(matrix, n_splits, horizon, embargo, min_train)
     firsts = matrix.where(F.col(label).isNotNull()).groupBy("sym", label).agg(F.min("idx").alias("_first"))
     kept = F.when(F.col("_k0") <= F.lit(k_max), F.sequence(F.col("_k0"), F.lit(k_max).cast("long")))
     folds = (sizes.select("sym", "_f", F.explode(kept).alias("fold"))
@@ -98,12 +99,12 @@ def fold_summary(matrix: DataFrame, n_splits: int = 5, horizon: int = 1, embargo
 
 
 def walk_forward_splits(matrix: DataFrame, n_splits: int = 5, horizon: int = 1, embargo: int = 0,
-                        min_train: int = 1, keep_columns: bool = False) -> DataFrame:
+                        min_train: int = 1, keep_columns: bool = False, layout=None) -> DataFrame:
     """(sym, fold, idx, role) for every row in a train or test set of a fold.
 
     Each row is expanded only into the folds it belongs to (at most K train folds and
     one test fold); n per symbol comes from a small per-symbol count."""
-    sizes, k_max, gap = _fold_sizes(matrix, n_splits, horizon, embargo, min_train)
+    sizes, k_max, gap = layout or _fold_sizes(matrix, n_splits, horizon, embargo, min_train)
     rows = matrix.join(sizes, "sym")
     idx = F.col("idx")
     test_fold = _test_fold(k_max)
@@ -179,9 +180,11 @@ def strategy_metrics(df: DataFrame, keys: Sequence[str] = ("sym",), pred: str =
                     "sharpe_per_bar")
 
 
-def fold_frame(matrix: DataFrame, n_splits: int, horizon: int, embargo: int, min_train: int) -> DataFrame:
+def fold_frame(matrix: DataFrame, n_splits: int, horizon: int, embargo: int, min_train: int,
+               layout=None) -> DataFrame:
     """Split assignment joined with the matrix columns (one row per fold membership)."""
-    return walk_forward_splits(matrix, n_splits, horizon, embargo, min_train, keep_columns=True)
+    return walk_forward_splits(matrix, n_splits, horizon, embargo, min_train, keep_columns=True,
+                               layout=layout)
 
 
 def summarise_folds(matrix: DataFrame, usable: DataFrame, predictions: DataFrame,
@@ -222,10 +225,11 @@ def walk_forward_evaluate(matrix: DataFrame, signal: Callable[[DataFrame], Colum
     skipped and counted, as for fitted models. Only test rows are read row by row (each
     row is in at most one test set); training sizes and classes come from the fold
     summary, so no row is copied into the training sets of later folds."""
-    tests = test_rows(matrix, n_splits, horizon, embargo, min_train)
+    layout = _fold_sizes(matrix, n_splits, horizon, embargo, min_train)
+    tests = test_rows(matrix, layout=layout)
     rule = signal(tests) if signal is not None else imbalance_signal(F.col("imbAvg"), F.col("qimb"), threshold)
     preds = tests.select("sym", "fold", "day", "bar", "label", "fwdRet", rule.alias("pred"))
-    usable = fold_summary(matrix, n_splits, horizon, embargo, min_train)
+    usable = fold_summary(matrix, layout=layout)
     return summarise_folds(matrix, usable, preds, cost)
 
 
@@ -342,7 +346,8 @@ def walk_forward_model(matrix: DataFrame, model_factory: Callable[[], object],
                        horizon: int = 1, embargo: int = 0, min_train: int = 1,
                        cost: float = 0.002) -> DataFrame:
     """Walk-forward evaluation of a fitted model: same layout as the rule evaluation."""
-    folds = fold_frame(matrix, n_splits, horizon, embargo, min_train)
+    layout = _fold_sizes(matrix, n_splits, horizon, embargo, min_train)
+    folds = fold_frame(matrix, n_splits, horizon, embargo, min_train, layout=layout)
     preds = fold_predictions(folds, model_factory, feature_cols)
-    usable = fold_summary(matrix, n_splits, horizon, embargo, min_train)
+    usable = fold_summary(matrix, layout=layout)
     return summarise_folds(matrix, usable, preds, cost)
