@@ -33,13 +33,17 @@ def scratch_root(spark: SparkSession) -> str:
     """The shared folder for intermediate tables: the session's checkpoint directory.
 
     On a cluster this is set by the deployment (``spark.checkpoint.dir``) and lives on
-    shared storage, so written tables survive the loss of any executor. Only when it is
-    unset, as in a local session, a fresh local folder is created and registered.
+    shared storage, so written tables survive the loss of any executor. Only a local
+    session (tests, a laptop) without one gets a fresh local folder; a cluster session
+    without one is an error, since a machine-local folder is not shared by executors.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if not current:
         configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured and not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder (e.g. on HDFS or an "
+                               "object store) before running jobs that write intermediates")
         sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tidemark-"))
         current = sc.getCheckpointDir()
     return current.rstrip("/")
