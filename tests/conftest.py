@@ -3,7 +3,7 @@ import tempfile
 
 import pytest
 
-from tidemark.session import build_session
+from tidemark.session import build_session, scratch_root
 
 
 def data_root(scale: str) -> str:
@@ -14,7 +14,7 @@ def data_root(scale: str) -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[4]", "tidemark-tests", shuffle_partitions=4)
-    session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tidemark-test-ckpt-"))
+    scratch_root(session)  # the configured checkpoint folder, or a fresh local one if unset
     yield session
     session.stop()
 
