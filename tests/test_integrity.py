@@ -176,15 +176,15 @@ def test_archive_backfill_loads_whole_files_and_reruns_clean(spark):
     stored = trades(spark, [(at(0, 0, 1, day=dt.date(2026, 7, 15)), "X", 100, 1.0, 1.0, False)]) \
         .withColumn("date", F.to_date("time"))
     audit, status = archive.checksum_audit(files, sums), archive.archive_status(files)
-    rows = archive.archive_trades(files, "v")
-    st, new_store, root = maintenance.archive_backfill(spark, inst, stored, audit, status, rows, "2026-07-16", 4)
+    st, new_store, root = maintenance.archive_backfill(spark, inst, stored, audit, status, files, "v",
+                                                       "2026-07-16", 4)
     got = {(r.date.day, r.status, r.rows) for r in st.collect()}
     assert got == {(12, "failed", 0), (13, "loaded", 2), (14, "failed", 0)}
     assert new_store.count() == 3
     # Only the loaded date is written; the stored day (the 15th) stays in the old store.
     assert {r.date.day for r in spark.read.parquet(f"{root}/trades").collect()} == {13}
     assert spark.read.parquet(f"{root}/bars_1m").count() == 1  # both loaded trades share a minute
-    st2, _, _ = maintenance.archive_backfill(spark, inst, new_store, audit, status, rows, "2026-07-16", 4)
+    st2, _, _ = maintenance.archive_backfill(spark, inst, new_store, audit, status, files, "v", "2026-07-16", 4)
     assert {(r.date.day, r.status) for r in st2.collect()} == {(12, "failed"), (14, "failed")}
 
 

@@ -471,15 +471,14 @@ def _backfill_inputs(spark: SparkSession, root: str):
     s = _store(spark, root)
     files = s.table("archive_files")
     audit, status = archive.audit_and_status(files, s.table("archive_checksums"))
-    rows = archive.archive_trades(files, DEFAULT_VENUE)
-    return s, files, audit, status, rows
+    return s, files, audit, status
 
 
 def archive_backfill_job(spark: SparkSession, root: str) -> DataFrame:
     """Load missing symbol-days of the 30 days before 2026-03-12 from verified archives."""
-    s, files, audit, status, rows = _backfill_inputs(spark, root)
-    result, _, _ = maintenance.archive_backfill(spark, s.table("instruments"), s.trades(), audit, status, rows,
-                                             "2026-03-12", 30)
+    s, files, audit, status = _backfill_inputs(spark, root)
+    result, _, _ = maintenance.archive_backfill(spark, s.table("instruments"), s.trades(), audit, status,
+                                                files, DEFAULT_VENUE, "2026-03-12", 30)
     return result
 
 
@@ -492,11 +491,11 @@ def retention_prune_job(spark: SparkSession, root: str) -> DataFrame:
 
 def startup_recovery_job(spark: SparkSession, root: str) -> DataFrame:
     """Prune, backfill, bridge and fill per symbol, as at start-up on 2026-03-12."""
-    s, files, audit, status, rows = _backfill_inputs(spark, root)
+    s, files, audit, status = _backfill_inputs(spark, root)
     hist = history.history_trades(s.table("history_pages"), DEFAULT_VENUE)
     live = feed.ticks_to_trades(s.table("bus_messages"))
     kept, added, report = maintenance.recovery_steps(s.table("instruments"), s.trades(), audit, status,
-                                                     rows, hist, live, "2026-03-12", 30, 30)
+                                                     files, DEFAULT_VENUE, hist, live, "2026-03-12", 30, 30)
     maintenance.write_touched_dates(spark, kept, added, fresh_path(spark, "recovered-trades"))
     return report
 
@@ -545,7 +544,8 @@ def bus_quarantine_job(spark: SparkSession, root: str) -> DataFrame:
 def backfill_summary_job(spark: SparkSession, root: str) -> DataFrame:
     """Summary of the archive backfill of the 30 days before 2026-03-12: written and
     skipped days, missing and failed symbol-days, rows loaded."""
-    s, files, audit, status, rows = _backfill_inputs(spark, root)
+    s, files, audit, status = _backfill_inputs(spark, root)
     plan = joins.backfill_plan(s.table("instruments"), s.trades(), files, "2026-03-12", 30)
-    result = maintenance.backfill_status(plan, audit, status, rows)
+    loads = maintenance.backfill_loads(plan, audit, status, files, DEFAULT_VENUE)
+    result = maintenance.backfill_status(plan, audit, status, loads)
     return maintenance.backfill_summary(result, 30)

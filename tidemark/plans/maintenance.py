@@ -21,7 +21,8 @@ from tidemark.functions.timeexpr import utc_day
 from tidemark.operators import bars as bar_ops
 from tidemark.operators import integrity, joins
 from tidemark.operators.dedup import unique_quotes, unique_trades
-from tidemark.session import broadcast_if_small, fresh_path
+from tidemark.session import broadcast_if_small, fresh_path, materialize
+from tidemark.sources import archive
 
 TRADE_COLUMNS = [f.name for f in schemas.STORED["trades"].fields]
 QUOTE_COLUMNS = [f.name for f in schemas.STORED["quotes"].fields]
@@ -135,6 +136,23 @@ def materialize_day(spark: SparkSession, trades: DataFrame, quotes: DataFrame, d
     return report
 
 
+def backfill_loads(plan: DataFrame, audit: DataFrame, status: DataFrame, files: DataFrame,
+                   venue: str) -> DataFrame:
+    """Decoded trade rows (with file_name) of the files a backfill loads: files of planned
+    symbol-days that passed the checksum audit and open as a usable zip.
+
+    The files are chosen before decoding, so archives of days already stored or of
+    rejected files are never unzipped, and the rows are computed once into the
+    checkpoint folder: the per-file counts of the status report and the store write
+    read the same decoded rows."""
+    chosen = (audit.where("passed").select("file_name", "sym", F.col("day").alias("date"))
+              .join(status.where("usable").select("file_name"), "file_name", "left_semi")
+              .join(plan.select("sym", "date"), ["sym", "date"], "left_semi")
+              .select("file_name"))
+    picked = files.join(broadcast_if_small(chosen), "file_name", "left_semi")
+    return materialize(archive.archive_trades(picked, venue))
+
+
 def backfill_status(plan: DataFrame, audit: DataFrame, status: DataFrame,
                     loaded_rows: DataFrame) -> DataFrame:
     """Per planned (sym, date): missing (no file), failed (checksum or zip) or loaded with
@@ -192,7 +210,7 @@ def retention_prune(spark: SparkSession, tables: dict[str, DataFrame], today, da
 
 
 def recovery_steps(instruments: DataFrame, trades: DataFrame, audit: DataFrame, status: DataFrame,
-                   archive_rows: DataFrame, history_trades: DataFrame, live_trades: DataFrame,
+                   files: DataFrame, venue: str, history_trades: DataFrame, live_trades: DataFrame,
                    today, backfill_days: int = 30, retention_days: int = 30):
     """Start-up catch-up as one lazy plan: prune, backfill, bridge to the live feed, fill
     holes, each over the store left by the previous step. Returns (retained store, rows
@@ -205,10 +223,9 @@ def recovery_steps(instruments: DataFrame, trades: DataFrame, audit: DataFrame,
     landed = audit.select("sym", "day").withColumnRenamed("day", "date")
     plan = joins.backfill_plan(instruments, store1, landed.withColumnRenamed("date", "day"),
                                today, backfill_days)
-    st = backfill_status(plan, audit, status, archive_rows)
-    loaded_files = (audit.where("passed").select("file_name", "sym", F.col("day").alias("date"))
-                    .join(st.where(F.col("status") == "loaded").select("sym", "date"), ["sym", "date"], "left_semi"))
-    loaded = archive_rows.join(loaded_files.select("file_name"), "file_name", "left_semi").select(*TRADE_COLUMNS)
+    decoded = backfill_loads(plan, audit, status, files, venue)
+    st = backfill_status(plan, audit, status, decoded)
+    loaded = decoded.select(*TRADE_COLUMNS)
     store2 = store1.unionByName(loaded)
     bridged = joins.gap_bridge(store2, history_trades, live_trades)
     bridged_rows = history_trades.join(bridged.select("sym", "tradeID"), ["sym", "tradeID"], "left_semi")
@@ -235,7 +252,7 @@ def recovery_steps(instruments: DataFrame, trades: DataFrame, audit: DataFrame,
 
 
 def archive_backfill(spark: SparkSession, instruments: DataFrame, trades: DataFrame, audit: DataFrame,
-                     status: DataFrame, archive_rows: DataFrame, today, days: int = 30,
+                     status: DataFrame, files: DataFrame, venue: str, today, days: int = 30,
                      out_root: str | None = None) -> tuple[DataFrame, DataFrame, str]:
     """Load the planned symbol-days from verified, usable archives.
 
@@ -244,18 +261,15 @@ def archive_backfill(spark: SparkSession, instruments: DataFrame, trades: DataFr
     included) plus the loaded rows, so the folder holds whole date partitions that
     replace the stored ones; one-minute bars of the loaded rows go to
     ``<root>/bars_1m``. A file loads whole or not at all (its status is decided before
-    any row is read); one bad file does not stop the rest. Returns (per symbol-day
-    status, the trade store after the backfill, root). Running again on that store
-    plans only what is still missing or failed."""
+    any row is read); one bad file does not stop the rest; only the files of planned
+    days that pass both checks are decoded (``backfill_loads``). Returns (per
+    symbol-day status, the trade store after the backfill, root). Running again on that
+    store plans only what is still missing or failed."""
     root = out_root or fresh_path(spark, "backfilled")
     plan = joins.backfill_plan(instruments, trades, audit.select("sym", "day").distinct(), today, days)
-    st = backfill_status(plan, audit, status, archive_rows)
-    loaded_keys = st.where(F.col("status") == "loaded").select("sym", "date")
-    good_files = (audit.where("passed").select("file_name", "sym", F.col("day").alias("date"))
-                  .join(status.where("usable").select("file_name"), "file_name", "left_semi")
-                  .join(loaded_keys, ["sym", "date"], "left_semi"))
-    loaded = (archive_rows.join(good_files.select("file_name"), "file_name", "left_semi")
-              .select(*TRADE_COLUMNS).withColumn("date", utc_day("time")))
+    decoded = backfill_loads(plan, audit, status, files, venue)
+    st = backfill_status(plan, audit, status, decoded)
+    loaded = decoded.select(*TRADE_COLUMNS).withColumn("date", utc_day("time"))
     after = write_touched_dates(spark, trades, loaded, f"{root}/trades")
     bars = bar_ops.trade_bars(loaded, 60).select(
         F.col("bar").alias("time"), "sym", "open", "high", "low", "close", "vwap", "vol", "trades",
