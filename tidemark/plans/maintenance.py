@@ -97,7 +97,9 @@ def store_write(spark: SparkSession, stored: DataFrame, new_rows: DataFrame) ->
     result reads the untouched dates from the existing store and the touched dates from
     the staged folder, so a merge of one day writes one day, not the whole store. The
     existing store is not modified; a deployment replaces its touched date partitions
-    with the staged ones."""
+    with the staged ones. A staged partition of a date that received no new row holds
+    only stored rows re-dated to it from a touched date; it is added to that date's
+    stored rows, not swapped for them."""
     staging = fresh_path(spark, "trades-staged")
     untouched, merged = split_merge(stored, new_rows)
     write_table(merged, staging, ["sym", "time", "tradeID"])
