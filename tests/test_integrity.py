@@ -195,10 +195,14 @@ def quote_coverage_brute_force(pdf):
     cols = [c for c in pdf.columns if c != "day"]
     keys = ["sym", "day"]
     out = {}
+
+    def key(sym, day):
+        return (None if pd.isna(sym) else sym, None if pd.isna(day) else day)
+
     for (sym, day), g in pdf.groupby(keys, dropna=False):
         per_id = g.groupby("updateID", dropna=False).apply(
             lambda x: len(x.drop_duplicates()), include_groups=False)
-        out[(sym, day)] = {
+        out[key(sym, day)] = {
             "rows": len(g), "ids": int(g["updateID"].nunique(dropna=False)),
             "repeated_rows": len(g) - len(g.drop_duplicates()),
             "conflicting_ids": int((per_id >= 2).sum()),
@@ -208,16 +212,16 @@ def quote_coverage_brute_force(pdf):
     kept = (pdf.sort_values(order, na_position="first", kind="mergesort")
             .drop_duplicates(["sym", "updateID"], keep="first"))
     for r in kept.itertuples():
-        o = out[(r.sym, r.day)]
+        o = out[key(r.sym, r.day)]
         o["crossed"] += int(r.ask < r.bid)
         o["locked"] += int(r.ask == r.bid)
         o["empty_size"] += int(pd.isna(r.bidSize) or pd.isna(r.askSize) or r.bidSize <= 0 or r.askSize <= 0)
         o["null_price"] += int(pd.isna(r.bid) or pd.isna(r.ask))
-    for _, g in kept[kept["updateID"].notna()].groupby("sym", dropna=False):
+    for _, g in kept[kept["updateID"].notna() & kept["sym"].notna()].groupby("sym"):
         latest = None
         for r in g.sort_values("updateID").itertuples():
             if latest is not None and not pd.isna(r.time) and r.time < latest:
-                o = out[(r.sym, r.day)]
+                o = out[key(r.sym, r.day)]
                 o["clock_steps_back"] += 1
                 step = (latest - r.time).total_seconds() * 1000
                 o["max_step_back_ms"] = max(o["max_step_back_ms"] or step, step)
@@ -241,3 +245,33 @@ def test_quote_coverage_report_equals_brute_force(spark, scale):
                 assert r[c] == pytest.approx(v), (r.sym, r.day, c)
             else:
                 assert r[c] == v, (r.sym, r.day, c, r[c], v)
+
+
+def test_quote_coverage_report_on_odd_hand_rows(spark):
+    def q(h, m, s, sym, uid, bid=1.0, bsz=1.0, ask=2.0, asz=1.0, venue="v", day=13):
+        t = at(h, m, s, day=dt.date(2026, 8, day))
+        return (t, sym, venue, uid, bid, bsz, ask, asz, t.date())
+    rows = [q(0, 0, 1, "X", 1), q(0, 0, 1, "X", 1),              # an exact repeat
+            q(0, 0, 2, "X", 2), q(0, 0, 2, "X", 2, bid=1.5),     # conflicting copies of id 2
+            q(0, 0, 5, "X", 9), q(0, 0, 3, "X", 10),             # clock steps back 2 s
+            q(0, 0, 6, "X", 11, bid=2.0), q(0, 0, 7, "X", 12, bid=3.0),  # locked, crossed
+            q(0, 0, 8, "X", 13, bsz=0.0), q(0, 0, 9, "X", 14, asz=None),  # empty sizes
+            q(0, 0, 10, "X", 15, bid=None), q(0, 0, 11, "X", None),        # null price, null id
+            q(23, 59, 59, "X", 30), q(0, 0, 4, "X", 40, day=14),  # no step across midnight
+            q(0, 0, 1, "X", 41, day=14),                          # steps back 3 s
+            q(0, 0, 12, None, 5), q(0, 0, 1, None, 6)]            # no symbol: not clock-checked
+    df = spark.createDataFrame(rows, "time timestamp, sym string, venue string, updateID long, bid double, "
+                                     "bidSize double, ask double, askSize double, date date")
+    want = quote_coverage_brute_force(df.toPandas())
+    for width in (1, 4, 1 << 20):
+        got = integrity.quote_coverage_report(df, slice_ids=width).collect()
+        assert len(got) == len(want), width
+        for r in got:
+            w = want[(r.sym, r.day)]
+            for c, v in w.items():
+                assert r[c] == (pytest.approx(v) if isinstance(v, float) else v), (width, r.sym, r.day, c)
+    x13 = [r for r in got if r.sym == "X" and r.day.day == 13][0]
+    assert (x13.repeated_rows, x13.conflicting_ids, x13.clock_steps_back, x13.max_step_back_ms) == (1, 1, 1, 2000.0)
+    assert (x13.locked, x13.crossed, x13.empty_size, x13.null_price) == (1, 1, 2, 1)
+    x14 = [r for r in got if r.sym == "X" and r.day.day == 14][0]
+    assert (x14.rows, x14.clock_steps_back, x14.max_step_back_ms) == (2, 1, 3000.0)

@@ -26,7 +26,7 @@ WITH q AS (
     SELECT sym, day, time,
            max(time) OVER (PARTITION BY sym ORDER BY updateID
                            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest
-    FROM kept WHERE updateID IS NOT NULL
+    FROM kept WHERE sym IS NOT NULL AND updateID IS NOT NULL
 ), steps AS (
     SELECT sym, day,
            count(*) FILTER (WHERE time < latest) AS clock_steps_back,
