@@ -12,9 +12,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import phrase_index, shuffle_shards, simhash
+from tidemark.llm.bloom_model import fit_bloom_model, score_texts, word_counts
 from tidemark.llm.language_filters import detect_language, learn_languages
+from tidemark.llm.line_field import learn_quality, text_quality
+from tidemark.llm.metric_join import embedding_near_duplicates
 from tidemark.llm.personal_data import BASE, fit_spans, listed, personal_spans
 from tidemark.llm.prefix_bpe import Codec
+from tidemark.session import materialize
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -39,12 +43,38 @@ def vocabulary_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def vector_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Links and groups of all embeddings with a cosine of 0.9 or more."""
+    return embedding_near_duplicates(_table(spark, root, "embeddings"), least=0.9)
+
+
+def document_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log probability of every document; a tenth is held out from learning."""
+    docs = _table(spark, root, "documents")
+    learned = docs.where(_fold(10) != 0)
+    counts = materialize(word_counts(learned))
+    model = fit_bloom_model(learned, counts)
+    held_out = docs.select(F.struct("doc_id", _held_out(10)).alias("of"), "text")
+    return score_texts(held_out, model, counts, key="of").select(
+        "of.*", "n_tokens", "n_known", F.lit(model.total).alias("train_tokens"), "base_score", "score")
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of every document, learned from labels; a quarter is held out."""
+    docs = _table(spark, root, "documents")
+    field = learn_quality(docs, _table(spark, root, "labels").where(_fold(4) != 2))
+    scored = docs.select("doc_id", _held_out(4, 2), text_quality("text", field).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
 def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
     """Personal data in every document: counts and places by kind."""
     docs = _table(spark, root, "documents")
     found = docs.select("doc_id", personal_spans("text", fit_spans(docs)).alias("found"))
     base = F.filter("found", lambda s: s["rank"] < len(BASE))
-    counts = [F.size(F.filter("found", lambda s, k=k: s["rank"] == k)).cast("long").alias(f"n_{kind}") for k, kind in enumerate(BASE)]
+    ranks = F.transform("found", lambda s: s["rank"])
+    counts = [F.size(F.array_remove(ranks, k)) for k in range(len(BASE))]
+    counts = [(F.size(ranks) - n).cast("long").alias(f"n_{kind}") for n, kind in zip(counts, BASE)]
     return found.select("doc_id", *counts, _sha256(listed(base)).alias("base_sha256"), listed(F.col("found")).alias("spans"))
 
 
