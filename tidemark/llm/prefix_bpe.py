@@ -19,6 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 from tokenizers import Tokenizer
 
 # Stands for the end of a word inside automaton keys; no vocabulary entry holds it.
@@ -30,7 +31,7 @@ REMEMBERED, REMEMBERED_LENGTH = 500_000, 48
 
 
 class PrefixEncoder:
-    """Encoder and decoder of one tokenizer definition (the text of its JSON file).
+    """Encoder of one tokenizer definition (the text of its JSON file).
 
     Normalisation and word splitting are those of the definition; special tokens that
     appear in a text get their own ids.
@@ -43,8 +44,6 @@ class PrefixEncoder:
         self.suffix = model.get("end_of_word_suffix") or ""
         self.vocabulary = model["vocab"]
         added = {t["content"]: t["id"] for t in spec.get("added_tokens", ())}
-        by_id = {i: t for t, i in (self.vocabulary | added).items()}
-        self.names = pa.array([by_id.get(i, "") for i in range(max(by_id) + 1)])
         self.added = added
         self.added_pattern = re.compile("(" + "|".join(map(re.escape, sorted(added, key=len, reverse=True))) + ")") if added else None
         self.merges = {}
@@ -60,29 +59,54 @@ class PrefixEncoder:
             self.spelled[i] = key
             self.automaton.add_word(key, (len(key), i))
         self.automaton.make_automaton()
+        self.origins: dict[int, tuple[int, int, int] | None] = {}
         self.fits: dict[tuple[int, int], bool] = {}
         self.words: dict[str, bytes] = {}
         self.pieces: dict[str, bytes] = {}
 
-    def _merged(self, key: str) -> list[int]:
-        """The ids that merging gives for a spelling of at most two tokens."""
-        letters = list(key.removesuffix(END))
-        if key.endswith(END):
-            letters[-1] += self.suffix
-        ids = [self.vocabulary[x] for x in letters]
-        while True:
-            best = min(((*self.merges[pair], -k) for k, pair in enumerate(zip(ids, ids[1:])) if pair in self.merges),
-                       default=None, key=lambda x: (x[0], -x[2]))
-            if best is None:
-                return ids
-            k = -best[2]
-            ids[k:k + 2] = [best[1]]
+    def _origin(self, token: int) -> tuple[int, int, int] | None:
+        """(rank, left part, right part) of the merge that makes ``token`` out of its letters.
+
+        The rank of a letter is -1. None if merging its letters never gives the token.
+        """
+        if token not in self.origins:
+            key = self.spelled[token]
+            letters = list(key.removesuffix(END))
+            if key.endswith(END):
+                letters[-1] += self.suffix
+            ids = [self.vocabulary[x] for x in letters]
+            last = (-1, START, START)
+            while ranks := [(self.merges[pair][0], k) for k, pair in enumerate(zip(ids, ids[1:])) if pair in self.merges]:
+                rank, k = min(ranks)
+                last = (rank, ids[k], ids[k + 1])
+                ids[k:k + 2] = [self.merges[ids[k], ids[k + 1]][1]]
+            self.origins[token] = last if ids == [token] else None
+        return self.origins[token]
+
+    def _edge(self, token: int, side: int) -> list[tuple[int, float]]:
+        """The parts of ``token`` that lie at its left (1) or right (2) edge in the course of
+        merging, each with the rank of the merge that takes it up."""
+        edge, until = [], float("inf")
+        while token != START:
+            edge.append((token, until))
+            origin = self._origin(token)
+            until, token = origin[0], origin[side]
+        return edge
 
     def _fit(self, pair: tuple[int, int]) -> bool:
-        """Whether the second token can follow the first (or START) in an encoding."""
-        whole = [i for i in pair if i != START]
-        self.fits[pair] = self._merged("".join(self.spelled[i] for i in whole)) == whole
-        return self.fits[pair]
+        """Whether the second token can follow the first (or START) in an encoding.
+
+        It can't if two parts that touch at the border would be merged before either is taken
+        up on its own side. Equal merges go from left to right.
+        """
+        left, right = pair
+        fits = self._origin(right) is not None
+        if fits and left != START:
+            fits = not any(merge[0] < until_left and merge[0] <= until_right
+                           for a, until_left in self._edge(left, 2) for b, until_right in self._edge(right, 1)
+                           if (merge := self.merges.get((a, b))))
+        self.fits[pair] = fits
+        return fits
 
     def _word(self, word: str) -> bytes:
         """Ids of one word of byte-level characters, as 32-bit integers."""
@@ -133,20 +157,37 @@ class PrefixEncoder:
         return b"".join([known[p] if p in known else self._piece(p)
                          for p in (text or "").replace("\n", " ").split(" ")])
 
+
+class Decoder:
+    """Turns ids back into texts by the tokenizer definition's own rules."""
+
+    def __init__(self, definition: str):
+        spec = json.loads(definition)
+        by_id = {i: t for t, i in spec["model"]["vocab"].items()} | {t["id"]: t["content"] for t in spec.get("added_tokens", ())}
+        self.names = pa.array([by_id.get(i, "") for i in range(max(by_id) + 1)])
+        self.rules = Tokenizer.from_str(definition).decoder if spec.get("decoder") else None
+
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """Texts of lists of ids, special tokens included."""
         tokens = pa.ListArray.from_arrays(ids.offsets, pc.take(self.names, ids.values))
-        if self.tokenizer.decoder is None:
+        if self.rules is None:
             return pc.binary_join(tokens, " ")
-        return pa.array([self.tokenizer.decoder.decode(x.as_py()) for x in tokens], pa.string())
+        return pa.array([self.rules.decode(x.as_py()) for x in tokens], pa.string())
+
+
+def _kept(kept: dict, kind: type) -> PrefixEncoder | Decoder:
+    """The encoder or decoder of a broadcast definition. A Python worker holds on to the
+    broadcast value, and so to these and what they remember, from task to task."""
+    if kind.__name__ not in kept:
+        kept[kind.__name__] = kind(kept["definition"])
+    return kept[kind.__name__]
 
 
-def _encoder(kept: dict) -> PrefixEncoder:
-    """The encoder of a broadcast definition. A Python worker holds on to the broadcast
-    value, and so to the encoder and what it remembers, from task to task."""
-    if "encoder" not in kept:
-        kept["encoder"] = PrefixEncoder(kept["definition"])
-    return kept["encoder"]
+@F.arrow_udf(StringType())
+def joined_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Decimal ids of each list, joined by spaces."""
+    for ids in batches:
+        yield pc.binary_join(pa.ListArray.from_arrays(ids.offsets, pc.cast(ids.values, pa.string())), " ")
 
 
 class Codec:
@@ -170,7 +211,7 @@ class Codec:
 
         @F.arrow_udf("array<int>")
         def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            encoder = _encoder(kept.value)
+            encoder = _kept(kept.value, PrefixEncoder)
             for batch in batches:
                 found = [encoder.encode(x.as_py()) for x in batch]
                 ends = np.cumsum([0, *map(len, found)]) // 4
@@ -183,7 +224,7 @@ class Codec:
 
         @F.arrow_udf("string")
         def text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            encoder = _encoder(kept.value)
+            decoder = _kept(kept.value, Decoder)
             for batch in batches:
-                yield encoder.decode(batch)
+                yield decoder.decode(batch)
         return text(F.coalesce(ids, F.array().cast("array<int>")))

@@ -17,7 +17,7 @@ from tidemark.llm.language_filters import detect_language, learn_languages
 from tidemark.llm.line_field import learn_quality, text_quality
 from tidemark.llm.metric_join import embedding_near_duplicates
 from tidemark.llm.personal_data import BASE, fit_spans, listed, personal_spans
-from tidemark.llm.prefix_bpe import Codec
+from tidemark.llm.prefix_bpe import Codec, joined_ids
 from tidemark.session import materialize
 
 
@@ -83,7 +83,7 @@ def document_tokens(spark: SparkSession, root: str) -> DataFrame:
     codec = Codec(spark, vocabulary_path())
     docs = _table(spark, root, "documents").select("doc_id", codec.encode("text").alias("ids"))
     return docs.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                       _sha256(F.array_join(F.col("ids").cast("array<string>"), " ")).alias("ids_sha256"),
+                       _sha256(joined_ids("ids")).alias("ids_sha256"),
                        _sha256(codec.decode("ids")).alias("decoded_sha256"))
 
 
