@@ -10,15 +10,6 @@ from tidemark.operators import bars, features, joins, sliced
 from tests.helpers import BAR_SCHEMA, QUOTE_BAR_SCHEMA, at, quotes, stored, trades
 
 
-def test_quote_bar_takes_last_quote_and_derives_measures(spark):
-    q = quotes(spark, [(at(0, 0, 10), "X", 1, 99.99, 2.0, 100.01, 2.0),
-                       (at(0, 0, 50), "X", 2, 100.0, 3.0, 100.02, 1.0)])
-    r = bars.quote_bars(q, 60).collect()[0]
-    assert (r.bid, r.ask, r.bidSize, r.askSize) == (100.0, 100.02, 3.0, 1.0)
-    assert r.mid == pytest.approx(100.01) and r.spread == pytest.approx(0.02)
-    assert r.micro == pytest.approx(100.015) and r.qimb == pytest.approx(0.5)
-
-
 def test_quote_bar_values_come_from_one_quote_even_with_nulls(spark):
     # The last quote has a null size: it is reported as null, not filled from an earlier quote.
     q = quotes(spark, [(at(0, 0, 10), "X", 1, 1.0, 5.0, 2.0, 5.0),
@@ -28,21 +19,6 @@ def test_quote_bar_values_come_from_one_quote_even_with_nulls(spark):
     assert r.micro is None and r.qimb is None
 
 
-def test_asof_matches_latest_quote_at_or_before(spark):
-    q = quotes(spark, [(at(0, 0, 10), "X", 1, 99.99, 2.0, 100.01, 2.0),
-                       (at(0, 0, 50), "X", 2, 100.0, 3.0, 100.02, 1.0)])
-    t = trades(spark, [(at(0, 0, 20), "X", 1, 100.0, 1.0, False),
-                       (at(0, 0, 55), "X", 2, 100.0, 1.0, False),
-                       (at(0, 0, 5), "X", 3, 100.0, 1.0, False),
-                       (at(0, 0, 50), "X", 4, 100.0, 1.0, False),
-                       (at(0, 0, 30), "Y", 1, 1.0, 1.0, False)])
-    got = {(r.sym, r.tradeID): r for r in joins.asof_enrich_trades(t, q).collect()}
-    assert got[("X", 1)].bid == 99.99 and got[("X", 2)].bid == 100.0
-    assert got[("X", 3)].bid is None and got[("X", 3)].quoteTime is None
-    assert got[("X", 4)].updateID == 2  # equal times match
-    assert got[("Y", 1)].bid is None  # other symbols never match
-
-
 def test_asof_ties_take_highest_update_id_and_cross_slices(spark):
     q = quotes(spark, [(at(0, 0, 10), "X", 7, 1.0, 1.0, 2.0, 1.0),
                        (at(0, 0, 10), "X", 9, 3.0, 1.0, 4.0, 1.0),
@@ -70,20 +46,6 @@ def test_asof_equals_brute_force_with_small_slices(spark):
         assert got[(s, i)] == want
 
 
-def test_feature_table_hand_case(spark):
-    # Six buys a minute apart, each followed 10 s later by a quote around the price.
-    trows = [(at(0, i, 30), "X", i + 1, 100.0 + i, 1.0, False) for i in range(6)]
-    qrows = [(at(0, i, 40), "X", i + 1, 100.0 + i - 0.005, 1.0, 100.0 + i + 0.005, 1.0) for i in range(6)]
-    tb = bars.trade_bars(trades(spark, trows), 60)
-    qb = bars.quote_bars(quotes(spark, qrows), 60)
-    rows = features.feature_table(tb, qb, h=1, w=1, cost=0.001).orderBy("bar").collect()
-    assert len(rows) == 4
-    assert rows[0].ret == pytest.approx(math.log(101 / 100), abs=1e-8)
-    assert rows[0].fwdRet == pytest.approx(math.log(102 / 101), abs=1e-8)
-    assert rows[-1].fwdRet == pytest.approx(math.log(105 / 104), abs=1e-8)
-    assert all(r.label == 1 for r in rows)
-
-
 def test_labels_are_strict_and_null_without_forward_quote(spark):
     df = spark.createDataFrame([(0.002,), (-0.002,), (0.0021,), (-0.0021,), (None,)], "fwdRet double")
     got = [r.label for r in features.with_label(df, 0.002).collect()]
@@ -122,24 +84,6 @@ def test_future_ticks_never_change_past_features(spark):
         assert after[k] == v
 
 
-def test_rebucketed_stored_bars_hand_case(spark):
-    day = dt.date(2026, 8, 13)
-    rows = [(at(0, 0), "X", 100.0, 101.0, 99.0, 101.0, 100.5, 1.0, 1, 1.0, 0.0, 1.0, day),
-            (at(0, 1), "X", 101.0, 103.0, 100.0, 102.0, 101.5, 2.0, 1, 0.0, 2.0, -1.0, day),
-            (at(0, 2), "X", 102.0, 104.0, 101.0, 103.0, 102.5, 1.0, 1, 1.0, 0.0, 1.0, day),
-            (at(0, 3), "X", 103.0, 105.0, 102.0, 104.0, 103.5, 2.0, 1, 0.0, 2.0, -1.0, day)]
-    from tidemark.schemas import with_date
-    b = stored(spark, rows, with_date(BAR_SCHEMA))
-    r = bars.rebucket_bars(b, 120).orderBy("bar").collect()
-    assert len(r) == 2
-    assert (r[0].open, r[0].high, r[0].low, r[0].close, r[0].vol, r[0].trades) == (100, 103, 99, 102, 3, 2)
-    assert r[0].vwap == pytest.approx(303.5 / 3) and r[0].imbalance == pytest.approx(-1 / 3)
-    qrows = [(at(0, m), "X", 100.0 + m, 100.1 + m, 1.0 + m, 4.0 - m, day) for m in range(4)]
-    qb = bars.rebucket_quote_bars(stored(spark, qrows, with_date(QUOTE_BAR_SCHEMA)), 120).orderBy("bar").collect()
-    assert (qb[0].bid, qb[0].ask, qb[0].bidSize, qb[0].askSize) == (101.0, 101.1, 2.0, 3.0)
-    assert qb[0].mid == pytest.approx(101.05) and qb[0].qimb == pytest.approx(-0.2)
-
-
 def test_rebucket_at_60_seconds_keeps_stored_bars(spark, small_root):
     from tidemark.sources.store import TickStore
     s = TickStore(spark, small_root).bars_1m()

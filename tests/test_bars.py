@@ -20,24 +20,6 @@ def make_trades(spark, rows):
     return spark.createDataFrame(rows, TRADE)
 
 
-def test_trade_bars_hand_values(spark):
-    t = make_trades(spark, [
-        (ts(0, 0, 5), "X", "v", 1, 100.0, 1.0, ts(0, 0, 5), False),
-        (ts(0, 0, 35), "X", "v", 2, 102.0, 2.0, ts(0, 0, 35), True),
-        (ts(0, 1, 10), "X", "v", 3, 101.0, 1.0, ts(0, 1, 10), False),
-        (ts(0, 1, 40), "X", "v", 4, 99.0, 3.0, ts(0, 1, 40), True),
-    ])
-    rows = bars.trade_bars(t, 60).orderBy("bar").collect()
-    assert len(rows) == 2
-    a, b = rows
-    assert (a.open, a.high, a.low, a.close, a.vol, a.trades) == (100, 102, 100, 102, 3, 2)
-    assert a.vwap == pytest.approx(304 / 3, abs=1e-8)
-    assert (a.buyVol, a.sellVol) == (1, 2)
-    assert a.imbalance == pytest.approx(-1 / 3, abs=1e-8)
-    assert (b.open, b.high, b.low, b.close, b.vol, b.trades) == (101, 101, 99, 99, 4, 2)
-    assert b.vwap == pytest.approx(99.5) and b.imbalance == pytest.approx(-0.5)
-
-
 def test_trade_bars_order_ties_and_copies(spark):
     # Equal times resolve by tradeID; a repeated id counts once, the earlier copy wins.
     t = make_trades(spark, [

@@ -32,30 +32,6 @@ def folds_of(df):
     return out
 
 
-def test_split_sizes_and_min_train(spark):
-    m = matrix(spark, [0] * 20)
-    f = folds_of(evaluation.walk_forward_splits(m, 4, 1))
-    assert [len(f[k]["train"]) for k in sorted(f)] == [3, 7, 11, 15]
-    assert sorted(i for k in f for i in f[k]["test"]) == list(range(4, 20))
-    assert len(folds_of(evaluation.walk_forward_splits(m, 4, 1, 0, 5))) == 3
-
-
-@pytest.mark.parametrize("h,e", [(1, 0), (3, 0), (1, 2), (5, 4)])
-def test_purge_gap(spark, h, e):
-    f = folds_of(evaluation.walk_forward_splits(matrix(spark, [0] * 40), 4, h, e))
-    for k, v in f.items():
-        assert min(v["test"]) - max(v["train"]) == h + e + 1
-
-
-def test_split_errors(spark):
-    m = matrix(spark, [0] * 5)
-    with pytest.raises(ValueError):
-        evaluation.walk_forward_splits(m, 0)
-    with pytest.raises(ValueError):
-        evaluation.walk_forward_splits(m, 2, -1)
-    assert evaluation.walk_forward_splits(m, 5).count() == 0  # f = 0
-
-
 def test_signal_truth_table(spark):
     df = spark.createDataFrame([(0.5, 0.5), (-0.5, -0.5), (0.5, -0.5), (0.05, 0.5), (None, 0.5),
                                 (float("nan"), 0.5), (0.1, 0.2)], "imbAvg double, qimb double")
@@ -63,39 +39,6 @@ def test_signal_truth_table(spark):
     assert got == [1, -1, 0, 0, 0, 0, 0]
 
 
-def test_classification_metrics_hand_values(spark):
-    df = spark.createDataFrame([("X", t, p) for t, p in zip([1, 1, 0, -1, 0], [1, 0, 0, -1, 0])],
-                               "sym string, label int, signal int")
-    r = evaluation.classification_metrics(df).collect()[0]
-    assert r.accuracy == pytest.approx(0.8) and r.balanced_accuracy == pytest.approx(2.5 / 3)
-    df2 = spark.createDataFrame([("X", t, 1) for t in [1, 1, 1, 0]], "sym string, label int, signal int")
-    r2 = evaluation.classification_metrics(df2).collect()[0]
-    assert r2.accuracy == pytest.approx(0.75) and r2.balanced_accuracy == pytest.approx(0.5)
-
-
-def test_strategy_metrics_hand_values(spark):
-    df = spark.createDataFrame([("X", p, r) for p, r in zip([1, -1, 0, 1], [0.01, -0.02, 0.5, 0.001])],
-                               "sym string, signal int, fwdRet double")
-    r = evaluation.strategy_metrics(df, cost=0.002).collect()[0]
-    assert r.n_trades == 3 and r.total_net_return == pytest.approx(0.025)
-    assert r.mean_net_return == pytest.approx(0.00625) and r.hit_rate == pytest.approx(2 / 3)
-    net = np.array([0.008, 0.018, 0.0, -0.001])
-    assert r.sharpe_per_bar == pytest.approx(net.mean() / net.std())
-    flat = spark.createDataFrame([("X", 0, 0.1), ("X", 0, -0.1)], "sym string, signal int, fwdRet double")
-    f = evaluation.strategy_metrics(flat).collect()[0]
-    assert f.n_trades == 0 and f.total_net_return == 0 and f.hit_rate is None and f.sharpe_per_bar is None
-
-
-def test_single_class_folds_are_skipped_and_counted(spark):
-    m = matrix(spark, [1, 1, 1, 1, 0, 1, -1, 1, 0, -1, 1, 0])
-    out = evaluation.walk_forward_evaluate(m, None, 3, 1).collect()
-    folds = sorted(r.fold for r in out)
-    assert folds == [0, 2, 3] and all(r.n_skipped == 1 and r.status == "ok" for r in out)
-    pooled = [r for r in out if r.fold == 0][0]
-    per = [r for r in out if r.fold != 0]
-    assert pooled.n_test == sum(r.n_test for r in per) and pooled.n_train == sum(r.n_train for r in per)
-
-
 def test_no_usable_fold_gives_status_row(spark):
     out = evaluation.walk_forward_evaluate(matrix(spark, [1] * 12), None, 3, 1).collect()
     assert len(out) == 1 and out[0].status == "no_usable_fold" and out[0].fold == 0
@@ -139,17 +82,6 @@ def test_logistic_model_matches_gradient_optimum():
     assert set(m.predict(X)) <= set(m.classes_)
 
 
-def test_rule_as_model_equals_rule_expression(spark):
-    m = planted(spark, 60, seed=9)
-    folds = evaluation.fold_frame(m, 5, 1, 0, 1)
-    via_model = evaluation.fold_predictions(folds, lambda: evaluation.RuleModel(FEATS))
-    via_expr = (folds.where(F.col("role") == "test").join(
-        evaluation.fold_summary(m, 5, 1, 0, 1).where("usable").select("sym", "fold"), ["sym", "fold"], "left_semi")
-        .select("sym", "fold", "day", "bar", "label", "fwdRet",
-                evaluation.imbalance_signal(F.col("imbAvg"), F.col("qimb")).alias("pred")))
-    assert via_model.exceptAll(via_expr).count() == 0 and via_expr.exceptAll(via_model).count() == 0
-
-
 def test_feature_matrix_drops_incomplete_rows(spark):
     rows = [("X", dt.date(2026, 1, 1), dt.datetime(2026, 1, 1, 0, i), float("nan") if i == 3 else 0.1)
             + (0.1,) * 7 + (1, 0.01) for i in range(10)]

@@ -158,3 +158,38 @@ def test_single_pass_audit_and_status_equal_the_separate_checks(spark, scale):
     for got, want in ((audit, archive.checksum_audit(files, sums)), (status, archive.archive_status(files))):
         assert got.columns == want.columns
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+BAD_NUMBERS = ["NaN", "Infinity", "1.5d", "0x10", "", "1,5", "1e999"]
+
+
+def test_words_and_far_times_are_not_numbers(spark):
+    # Payloads made up for the test: each has one value that is no number or no time.
+    trade = {"venue": "v", "symbol": "AB", "trade_id": 7, "price": "1.5", "qty": 2, "event_ts": 1, "trade_ts": 1, "is_buyer_maker": False}
+    wrong = [trade | {"price": x} for x in BAD_NUMBERS] + [trade | {"trade_ts": x} for x in ("NaN", 1e300, 10**18, -10**17)]
+    messages = bus(spark, [("ticks/v/ab", json.dumps(x)) for x in [trade, *wrong]])
+    reasons = [r.reason for r in feed.validate_messages(messages).orderBy("seq").collect()]
+    assert reasons == [None] + ["missing_field"] * len(wrong)
+    assert feed.ticks_to_trades(messages).count() == 1
+    sent = [TRADE, *(TRADE | {"p": x} for x in BAD_NUMBERS), TRADE | {"T": 10**18}]
+    assert feed.normalize_trades(envelopes(spark, [json.dumps({"stream": "ab@trade", "data": x}) for x in sent])).count() == 1
+    items = [{"id": i, "price": "1", "qty": "1", "time": t, "isBuyerMaker": True} for i, t in enumerate([1, "NaN", 1e300, 10**18])]
+    pages = spark.createDataFrame([(1, "AB", 0, T0, json.dumps(items))], HISTORY_PAGE)
+    assert [r.tradeID for r in history.history_pages_load(pages, "v").collect()] == [0]
+
+
+def test_any_damage_to_an_archive_is_reported():
+    text = "\n".join(f"{i},{i * 7 % 100}.5,1,1,1,true,true" for i in range(400))
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        zf.writestr("a.csv", text)
+    whole = buf.getvalue()
+    assert archive._inspect(whole) == ("a.csv", None)
+    for at in range(0, len(whole), 7):
+        damaged = bytearray(whole)
+        damaged[at] ^= 0x55
+        archive._inspect(bytes(damaged))  # whatever it finds, it doesn't raise
+    locked = bytearray(whole)
+    for header, flags in ((b"PK\x03\x04", 6), (b"PK\x01\x02", 8)):
+        locked[whole.index(header) + flags] |= 1  # marked as encrypted
+    assert archive._inspect(bytes(locked)) == (None, "corrupt")

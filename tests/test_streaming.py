@@ -8,6 +8,7 @@ import tempfile
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from tests.helpers import quotes, trades
 from tidemark.session import fresh_path
 from tidemark.streaming import pipelines
 
@@ -97,8 +98,15 @@ def test_day_rollover_closes_once_for_both_tables(spark):
     d2 = dt.datetime(2026, 7, 16, 0, 1, tzinfo=dt.timezone.utc)
     land.add([trade(1, d1), quote(1, d1)])
     land.add([quote(2, d2), trade(2, d1), trade(3, d2)])
+    bars = fresh_path(spark, "b")
+    before = trades(spark, [(d1.replace(second=5), "AB", 0, 9.0, 4.0, True), (d1.replace(hour=3), "CD", 1, 1.0, 1.0, False),
+                            (d1 - dt.timedelta(days=3), "AB", -1, 1.0, 1.0, False)])
     out = pipelines.run_day_rollover(spark, land.path, floors(spark), fresh_path(spark, "s"),
-                                     fresh_path(spark, "e"), fresh_path(spark, "c"))
+                                     fresh_path(spark, "e"), bars, fresh_path(spark, "c"), before, quotes(spark, []))
+    built = {(r.sym, r.bar): (r.trades, r.buyVol, r.sellVol) for r in spark.read.parquet(f"{bars}/trades").collect()}
+    minute = d1.replace(tzinfo=None)
+    assert built == {("AB", minute): (3, 2.0, 4.0), ("CD", minute.replace(hour=3)): (1, 1.0, 0.0),
+                     ("AB", d2.replace(tzinfo=None)): (1, 1.0, 0.0)}
     got = sorted((r.day, r.closed_by_seq, r.trade_rows, r.quote_rows) for r in out.collect())
     assert got == [(dt.date(2026, 7, 15), 2, 2, 1), (dt.date(2026, 7, 16), None, 1, 1)]
 
@@ -122,3 +130,25 @@ def test_live_trade_bars_emit_closed_minutes_only(spark):
     bars = pipelines.run_bar_stream(spark, land.path, fresh_path(spark, "b"), fresh_path(spark, "c"))
     rows = bars.collect()
     assert [(r.trades, r.vol) for r in rows] == [(2, 2.0)]
+
+
+def test_live_ingest_keeps_all_fields_and_rebuilds_bars_of_stored_days(spark):
+    # Exchange messages made up for the test: a sale, a purchase and a quote with sizes.
+    ms = int(T0.timestamp() * 1000)
+    sent = [{"stream": "ab@trade", "data": {"e": "trade", "E": ms, "s": "AB", "t": i, "p": "2", "q": "3", "T": ms, "m": i == 5, "M": True}}
+            for i in (5, 6)] + [{"stream": "ab@bookTicker", "data": {"u": 8, "s": "AB", "b": "1", "B": "7", "a": "3", "A": "9"}}]
+    path = tempfile.mkdtemp(prefix="landing-")
+    pq.write_table(pa.table({"seq": pa.array([0, 1, 2], pa.int64()), "recv_ts": pa.array([T0] * 3, pa.timestamp("us", tz="UTC")),
+                             "venue": ["v"] * 3, "raw": [json.dumps(x) for x in sent]}), os.path.join(path, "one.parquet"))
+    history = spark.createDataFrame([], "sym string, tradeID long, time timestamp, venue string, price double, "
+                                        "qty double, eventTime timestamp, buyerMaker boolean")
+    store, bars = fresh_path(spark, "s"), fresh_path(spark, "b")
+    stored = trades(spark, [(T0, "AB", 4, 1.0, 10.0, False), (T0, "ZZ", 1, 1.0, 1.0, True)])
+    pipelines.run_live_ingest(spark, path, floors(spark, 4, 7), history, store, fresh_path(spark, "q"), bars,
+                              fresh_path(spark, "c"), stored, quotes(spark, []))
+    landed = {r.id: r for r in pipelines.read_epochs(spark, store, pipelines.ADDED_DDL).collect()}
+    assert (landed[5].buyerMaker, landed[6].buyerMaker, landed[5].venue) == (True, False, "v")
+    assert (landed[8].bidSize, landed[8].askSize) == (7.0, 9.0)
+    built = {r.sym: (r.trades, r.buyVol, r.sellVol) for r in spark.read.parquet(f"{bars}/trades").collect()}
+    assert built == {"AB": (3, 13.0, 3.0), "ZZ": (1, 0.0, 1.0)}
+    assert [(r.bidSize, r.askSize) for r in spark.read.parquet(f"{bars}/quotes").collect()] == [(7.0, 9.0)]

@@ -13,6 +13,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tidemark.functions.casts import try_cast
+from tidemark.functions.timeexpr import epoch_ms
+
+DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
 
 def parse(text) -> Column:
     """VARIANT of a JSON text column, null when it does not parse."""
@@ -49,12 +53,21 @@ def integer_like(v: Column, path: str) -> Column:
 
 
 def number(v: Column, path: str) -> Column:
-    """The value as double when it is a JSON number or a string holding one, else null."""
+    """The value as double when it is a JSON number or a string holding one in decimal
+    form, else null. Words such as ``NaN``, type suffixes and values beyond the range of a
+    double are not numbers."""
     t = json_type(v, path)
     numeric = t.isin("BIGINT", "DOUBLE", "FLOAT") | t.startswith("DECIMAL")
-    return (F.when(numeric, F.try_variant_get(v, path, "double"))
-            .when(t == F.lit("STRING"),
-                  try_cast(F.try_variant_get(v, path, "string"), "double")))
+    s = F.trim(F.try_variant_get(v, path, "string"))
+    value = (F.when(numeric, F.try_variant_get(v, path, "double"))
+             .when((t == F.lit("STRING")) & s.rlike(DECIMAL), try_cast(s, "double")))
+    return F.when(F.abs(value) < F.lit(float("inf")), value)
+
+
+def epoch(v: Column, path: str) -> Column:
+    """An epoch number (see ``number``) that stands for a time up to the year 9999, else null."""
+    value = number(v, path)
+    return F.when(epoch_ms(value).isNotNull(), value)
 
 
 def boolean(v: Column, path: str) -> Column:

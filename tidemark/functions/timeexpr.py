@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tidemark.functions.casts import try_cast
+
 # Bucket alignment origin: 2000-01-01T00:00:00Z in epoch microseconds. Buckets of any
 # width are counted from this instant, so widths that do not divide a day still line up
 # with bars built elsewhere.
@@ -17,6 +19,8 @@ US_PER_SECOND = 1_000_000
 US_PER_DAY = 86_400 * US_PER_SECOND
 # Epoch values above this are microseconds and are floored to milliseconds.
 MICROS_THRESHOLD = 10 ** 14
+# 9999-12-31T23:59:59.999Z in epoch milliseconds, the last time that Spark can show.
+LAST_MS = 253_402_300_799_999
 
 
 def _col(c) -> Column:
@@ -38,11 +42,6 @@ def utc_day(ts) -> Column:
     return F.date_from_unix_date(floor_div(micros(ts), US_PER_DAY).cast("int"))
 
 
-def day_start(day) -> Column:
-    """The timestamp of midnight UTC starting a date."""
-    return F.timestamp_micros(F.unix_date(_col(day)).cast("long") * F.lit(US_PER_DAY))
-
-
 def bucket_start(ts, width_s: float) -> Column:
     """Start of the ``width_s``-second bucket holding ``ts``, aligned to 2000-01-01 UTC.
 
@@ -66,16 +65,16 @@ def check_width(width_s) -> float:
 
 def epoch_to_timestamp(value) -> Column:
     """Epoch number to timestamp: above 10**14 it is microseconds floored to
-    milliseconds, otherwise milliseconds. Archive and live copies of a tick agree."""
-    v = _col(value).cast("long")
-    ms = F.when(v > F.lit(MICROS_THRESHOLD), floor_div(v, 1000)).otherwise(v)
-    return F.timestamp_millis(ms)
+    milliseconds, otherwise milliseconds. Archive and live copies of a tick agree. Null when
+    it is no time up to the year 9999."""
+    return F.timestamp_millis(epoch_ms(value))
 
 
 def epoch_ms(value) -> Column:
-    """Epoch number to epoch milliseconds with the same microsecond rule."""
-    v = _col(value).cast("long")
-    return F.when(v > F.lit(MICROS_THRESHOLD), floor_div(v, 1000)).otherwise(v)
+    """Epoch number to epoch milliseconds with the same microsecond rule and range."""
+    v = try_cast(_col(value), "long")
+    ms = F.when(v > F.lit(MICROS_THRESHOLD), floor_div(v, 1000)).otherwise(v)
+    return F.when(ms.between(-LAST_MS, LAST_MS), ms)
 
 
 # Offset that maps any bigint id into [0, 2**64) so it can sit in the low digits of

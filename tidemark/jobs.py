@@ -374,13 +374,9 @@ def logistic_walk_forward_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def custom_signal_job(spark: SparkSession, root: str) -> DataFrame:
-    """A user model in fit/predict form, fitted per fold: here the imbalance rule
-    packaged as such a model, which must agree with the column-expression rule."""
+    """A user model in fit/predict form, fitted per fold: here the nearest class mean."""
     folds = evaluation.fold_frame(_matrix(spark, root), 5, 1, 0, 1)
-    def factory():
-        return evaluation.RuleModel(research.DEFAULT_FEATURES)
-
-    return evaluation.fold_predictions(folds, factory).withColumnRenamed("pred", "signal")
+    return evaluation.fold_predictions(folds, evaluation.NearestMean).withColumnRenamed("pred", "signal")
 
 
 def experiment_run_job(spark: SparkSession, root: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.plans.research import DEFAULT_FEATURES
-from tidemark.session import broadcast_if_small
+from tidemark.session import broadcast_if_small, materialize
 
 METRIC_COLUMNS = ["accuracy", "balanced_accuracy", "n_trades", "hit_rate", "mean_net_return",
                   "total_net_return", "sharpe_per_bar"]
@@ -291,21 +291,19 @@ class LogisticBaseline:
         return self.classes_[np.argmax(Z @ self.coef_.T, axis=1)]
 
 
-class RuleModel:
-    """A fixed rule in the fit/predict shape: the imbalance rule over two feature columns."""
+class NearestMean:
+    """A small user model: each row gets the label whose training rows are nearest on average,
+    with every feature scaled by its spread."""
 
-    def __init__(self, feature_cols: Sequence[str], flow_col: str = "imbAvg",
-                 quote_col: str = "qimb", threshold: float = 0.1):
-        cols = list(feature_cols)
-        self.i_flow, self.i_quote, self.threshold = cols.index(flow_col), cols.index(quote_col), threshold
-
-    def fit(self, X, y):
+    def fit(self, X: np.ndarray, y: np.ndarray) -> NearestMean:
+        self.spread = np.where(X.std(axis=0) > 0, X.std(axis=0), 1.0)
+        self.labels = np.unique(y)
+        self.means = np.stack([X[y == label].mean(axis=0) for label in self.labels]) / self.spread
         return self
 
-    def predict(self, X):
-        X = np.asarray(X, dtype=float)
-        a, q, th = X[:, self.i_flow], X[:, self.i_quote], self.threshold
-        return np.where((a > th) & (q > th), 1, np.where((a < -th) & (q < -th), -1, 0))
+    def predict(self, X: np.ndarray) -> np.ndarray:
+        away = ((X / self.spread)[:, None, :] - self.means) ** 2
+        return self.labels[away.sum(axis=2).argmin(axis=1)]
 
 
 PREDICTION_SCHEMA = "sym string, fold int, day date, bar timestamp, label int, fwdRet double, pred int"
@@ -347,6 +345,6 @@ def walk_forward_model(matrix: DataFrame, model_factory: Callable[[], object],
     """Walk-forward evaluation of a fitted model: same layout as the rule evaluation."""
     layout = _fold_sizes(matrix, n_splits, horizon, embargo, min_train)
     folds = fold_frame(matrix, n_splits, horizon, embargo, min_train, layout=layout)
-    preds = fold_predictions(folds, model_factory, feature_cols)
+    preds = materialize(fold_predictions(folds, model_factory, feature_cols))  # read by each metric, fitted once
     usable = fold_summary(matrix, layout=layout)
     return summarise_folds(matrix, usable, preds, cost)

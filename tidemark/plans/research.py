@@ -8,10 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.timeexpr import utc_day
 from tidemark.operators import bars, features
 from tidemark.operators.sliced import number_rows
-from tidemark.session import materialize
+from tidemark.session import broadcast_if_small, materialize
 from tidemark.sources.store import TickStore
 
 DEFAULT_FEATURES = ("ret", "rvol", "imbAvg", "imbalance", "qimb", "spread", "vol", "trades")
@@ -34,28 +33,40 @@ def check_range(start, end) -> tuple[dt.date | None, dt.date | None]:
 def in_days(df: DataFrame, start, end, time_col: str = "time") -> DataFrame:
     """Rows whose UTC day of ``time_col`` lies in [start, end].
 
-    The stored ``date`` column is filtered first with one day of margin on each side
-    (rows near midnight can be filed under a neighbouring date), which lets Spark prune
-    date partitions; the exact filter on the UTC day follows."""
+    The stored ``date`` is the day on which a row was filed and can be any number of days
+    away, so it isn't used. The bounds are plain comparisons of the time, which Parquet's
+    statistics answer for whole row groups."""
     start, end = check_range(start, end)
+    midnight = dt.time(tzinfo=dt.timezone.utc)
     if start is not None:
-        df = df.where(F.col("date") >= F.lit(start - dt.timedelta(days=1)))
-        df = df.where(utc_day(time_col) >= F.lit(start))
+        df = df.where(F.col(time_col) >= F.lit(dt.datetime.combine(start, midnight)))
     if end is not None:
-        df = df.where(F.col("date") <= F.lit(end + dt.timedelta(days=1)))
-        df = df.where(utc_day(time_col) <= F.lit(end))
+        df = df.where(F.col(time_col) < F.lit(dt.datetime.combine(end + dt.timedelta(days=1), midnight)))
     return df
 
 
+def with_copies(ticks: DataFrame, id_col: str, start, end) -> DataFrame:
+    """Ticks of [start, end] and all other rows that can hold copies of them.
+
+    A copy has the same symbol and id, so it lies in the range of ids that the symbol has on
+    those days. Deduplicating these rows gives each tick of the days the same copy as
+    deduplicating the whole table; the few rows of other days are to be dropped after it."""
+    if start is None and end is None:
+        return ticks
+    ids = in_days(ticks, start, end).groupBy("sym").agg(F.min(id_col).alias("_low"), F.max(id_col).alias("_high"))
+    return (ticks.join(broadcast_if_small(ids), "sym").where(F.col(id_col).between(F.col("_low"), F.col("_high")))
+            .select(*ticks.columns))
+
+
 def feature_rows(store: TickStore, start=None, end=None, width_s: float = 60, h: int = 1,
                  w: int = 20, cost: float = 0.002) -> DataFrame:
     """feature_table rows for days in [start, end]. Features never look across days, so
     restricting the tick scans to the range is exact."""
     tb = bars.bars_with_fallback(in_days(store.bars_1m(), start, end),
-                                 in_days(store.trades(), start, end), width_s)
+                                 with_copies(store.trades(), "tradeID", start, end), width_s)
     qb = bars.quote_bars_with_fallback(in_days(store.quote_bars_1m(), start, end),
-                                       in_days(store.quotes(), start, end), width_s)
-    return features.feature_table(tb, qb, h=h, w=w, cost=cost)
+                                       with_copies(store.quotes(), "updateID", start, end), width_s)
+    return features.feature_table(in_days(tb, start, end, "bar"), in_days(qb, start, end, "bar"), h=h, w=w, cost=cost)
 
 
 def feature_matrix(feature_rows_df: DataFrame, feature_cols: Sequence[str] = DEFAULT_FEATURES,
