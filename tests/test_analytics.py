@@ -1,13 +1,12 @@
 """Bars, quote bars, as-of join and features on hand-built ticks."""
 
 import datetime as dt
-import math
 
 import pytest
 from pyspark.sql import functions as F
 
 from tidemark.operators import bars, features, joins, sliced
-from tests.helpers import BAR_SCHEMA, QUOTE_BAR_SCHEMA, at, quotes, stored, trades
+from tests.helpers import BAR_SCHEMA, at, quotes, trades
 
 
 def test_quote_bar_values_come_from_one_quote_even_with_nulls(spark):

@@ -13,9 +13,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tidemark.functions.casts import try_cast
-from tidemark.functions.timeexpr import epoch_ms
+from tidemark.functions.timeexpr import LAST_MS
 
-DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL = r"^[+-]?([0-9]{1,99}\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]{1,2})?$"
 
 
 def parse(text) -> Column:
@@ -54,20 +54,19 @@ def integer_like(v: Column, path: str) -> Column:
 
 def number(v: Column, path: str) -> Column:
     """The value as double when it is a JSON number or a string holding one in decimal
-    form, else null. Words such as ``NaN``, type suffixes and values beyond the range of a
-    double are not numbers."""
+    form, else null. Words such as ``NaN``, type suffixes and numbers with a three-digit
+    exponent, which could exceed the range of a double, are not numbers."""
     t = json_type(v, path)
     numeric = t.isin("BIGINT", "DOUBLE", "FLOAT") | t.startswith("DECIMAL")
     s = F.trim(F.try_variant_get(v, path, "string"))
-    value = (F.when(numeric, F.try_variant_get(v, path, "double"))
-             .when((t == F.lit("STRING")) & s.rlike(DECIMAL), try_cast(s, "double")))
-    return F.when(F.abs(value) < F.lit(float("inf")), value)
+    return (F.when(numeric, F.try_variant_get(v, path, "double"))
+            .when((t == F.lit("STRING")) & s.rlike(DECIMAL), try_cast(s, "double")))
 
 
-def epoch(v: Column, path: str) -> Column:
-    """An epoch number (see ``number``) that stands for a time up to the year 9999, else null."""
-    value = number(v, path)
-    return F.when(epoch_ms(value).isNotNull(), value)
+def is_time(v: Column, path: str) -> Column:
+    """Whether the value is an epoch number of a time up to the year 9999, in ms or us."""
+    middle, half = 999 * LAST_MS / 2, 1001 * LAST_MS / 2  # from -LAST_MS to 1000 * LAST_MS
+    return F.coalesce(F.abs(number(v, path) - middle) <= half, F.lit(False))
 
 
 def boolean(v: Column, path: str) -> Column:

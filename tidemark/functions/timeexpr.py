@@ -65,16 +65,16 @@ def check_width(width_s) -> float:
 
 def epoch_to_timestamp(value) -> Column:
     """Epoch number to timestamp: above 10**14 it is microseconds floored to
-    milliseconds, otherwise milliseconds. Archive and live copies of a tick agree. Null when
-    it is no time up to the year 9999."""
+    milliseconds, otherwise milliseconds. Archive and live copies of a tick agree. Values must
+    be times up to the year 9999; readers drop others first."""
     return F.timestamp_millis(epoch_ms(value))
 
 
 def epoch_ms(value) -> Column:
-    """Epoch number to epoch milliseconds with the same microsecond rule and range."""
-    v = try_cast(_col(value), "long")
-    ms = F.when(v > F.lit(MICROS_THRESHOLD), floor_div(v, 1000)).otherwise(v)
-    return F.when(ms.between(-LAST_MS, LAST_MS), ms)
+    """Epoch number to epoch milliseconds with the same microsecond rule."""
+    # The value is often a long expression over JSON; inside the function it is computed once.
+    return F.transform(F.array(try_cast(_col(value), "long")), lambda v: F.when(
+        v > F.lit(MICROS_THRESHOLD), floor_div(v, 1000)).otherwise(v))[0]
 
 
 # Offset that maps any bigint id into [0, 2**64) so it can sit in the low digits of

@@ -34,7 +34,7 @@ def _trade_ok(v: Column, strict: bool) -> Column:
         ok = ok & J.present(v, _d(k))
     ok = ok & J.integer(v, _d("t")).isNotNull()
     for k in ("E", "T"):
-        ok = ok & J.integer(v, _d(k)).isNotNull() & J.epoch(v, _d(k)).isNotNull()
+        ok = ok & J.integer(v, _d(k)).isNotNull() & J.is_time(v, _d(k))
     if strict:
         ok = ok & J.number(v, _d("p")).isNotNull() & J.number(v, _d("q")).isNotNull() \
             & J.boolean(v, _d("m")).isNotNull()
@@ -130,9 +130,9 @@ def _reason(v: Column, kind: Column) -> Column:
     fields_ok = J.present(v, "$.venue") & J.present(v, "$.symbol")
     trade_ok, quote_ok = F.lit(True), F.lit(True)
     for f in TRADE_NUMERIC:
-        trade_ok = trade_ok & (J.epoch if f.endswith("_ts") else J.number)(v, f"$.{f}").isNotNull()
+        trade_ok = trade_ok & (J.is_time(v, f"$.{f}") if f.endswith("_ts") else J.number(v, f"$.{f}").isNotNull())
     for f in QUOTE_NUMERIC:
-        quote_ok = quote_ok & (J.epoch if f.endswith("_ts") else J.number)(v, f"$.{f}").isNotNull()
+        quote_ok = quote_ok & (J.is_time(v, f"$.{f}") if f.endswith("_ts") else J.number(v, f"$.{f}").isNotNull())
     fields_ok = fields_ok & F.when(kind == "quote", quote_ok).otherwise(trade_ok)
     return (F.when(~J.is_object(v, "$"), F.lit("bad_json"))
             .when(id_type.isNull() | (id_type == "VOID"), F.lit("missing_id"))
