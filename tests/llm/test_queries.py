@@ -9,6 +9,7 @@ import pytest
 
 from tests.conftest import data_root
 from tests.llm.test_personal_data import plain_spans
+from tests.llm.test_repeated_passages import plain
 from tidemark.llm import queries
 
 
@@ -33,6 +34,13 @@ def test_personal_data_counts(spark, tables):
     assert Counter((r.doc_id, r.n_email, r.n_ip, r.n_card, r.n_phone, r.base_sha256) for r in got) == expected
 
 
+def test_repeats(spark, tables):
+    root, docs = tables
+    expected = Counter((d.doc_id, len((d.text or "").encode()), sum(b - a for a, b in spans), len(spans), hashlib.sha256(kept).hexdigest())
+                       for d, (kept, spans) in zip(docs, plain([d.text for d in docs], 200)))
+    assert Counter(map(tuple, queries.document_repeats(spark, root).collect())) == expected
+
+
 def test_shards(spark, tables):
     root, docs = tables
     got = queries.document_shards(spark, root).collect()

@@ -18,6 +18,7 @@ from tidemark.llm.line_field import learn_quality, text_quality
 from tidemark.llm.metric_join import embedding_near_duplicates
 from tidemark.llm.personal_data import BASE, fit_spans, listed, personal_spans
 from tidemark.llm.prefix_bpe import Codec, joined_ids
+from tidemark.llm.repeated_passages import remove_repeated_passages
 from tidemark.session import materialize
 
 
@@ -87,6 +88,14 @@ def document_tokens(spark: SparkSession, root: str) -> DataFrame:
                        _sha256(codec.decode("ids")).alias("decoded_sha256"))
 
 
+def document_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without the 200 bytes or more that occur elsewhere too."""
+    found = remove_repeated_passages(_table(spark, root, "documents"), width=200)
+    n_bytes = F.octet_length(F.coalesce("text", F.lit("")).cast("binary")).cast("long")
+    return found.select("doc_id", n_bytes.alias("n_bytes"), (n_bytes - F.octet_length("kept")).alias("n_removed"),
+                        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """Predicted language of every document; a fifth is held out from learning."""
     docs = _table(spark, root, "documents")
