@@ -1,7 +1,7 @@
 """Remove passages that occur more than once in a corpus, byte for byte.
 
 Texts are cut into short overlapping pieces such that equal passages always land in pieces of
-the same cell: a cell is named by the smallest hash of any 24 bytes in the passage. Equal
+the same cell: a cell is named by the smallest hash of any 48 bytes in the passage. Equal
 pieces are counted by digest. Where a cell holds different pieces, a suffix array of the cell
 finds the passages that they share. Cells too large for one task are cut again by more hashes.
 """
@@ -16,10 +16,10 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.session import materialize
+from tidemark.session import fresh_path
 
 # Bytes whose hash names a cell; passages are longer.
-GRAM = 24
+GRAM = 48
 # How texts are cut, and how cells too large for one task are cut again: the hashes that name a
 # cell and the most passages in a piece. The last pieces are single passages, so that equal
 # digests show every repeat and nothing is left to compare, however large the cell.
@@ -45,6 +45,7 @@ def suffix_order(text: bytes) -> list[int]:
     group, members = list(text), [[] for _ in range(257)]
     for i, byte in enumerate(text):
         members[byte].append(i)
+    size = [len(m) for m in members]
     lower, upper = list(range(-1, 256)), list(range(1, 258))
     smaller, done, finished = [-1] * n, bytearray(n + 1), []
     g = 255
@@ -52,7 +53,7 @@ def suffix_order(text: bytes) -> list[int]:
         own = [i for i in members[g] if group[i] == g]
         members[g] = None
         if own:
-            finished.append((g, len(own)))
+            finished.append(g)
             moved: dict[tuple[int, int], list[int]] = {}
             last, times = -1, 0
             for i in own:
@@ -71,8 +72,12 @@ def suffix_order(text: bytes) -> list[int]:
                 moved.setdefault((group[last], times), []).append(last)
             # More repeats of the prefix make a suffix larger, so those groups end up higher.
             for old, times in sorted(moved, reverse=True) if len(moved) > 1 else moved:
-                new, above = len(members), upper[old]
                 rising = moved[old, times]
+                if len(rising) == size[old]:
+                    continue  # the whole group rises, so it stays one
+                size[old] -= len(rising)
+                size.append(len(rising))
+                new, above = len(members), upper[old]
                 members.append(rising)
                 lower.append(old)
                 upper.append(above)
@@ -82,9 +87,9 @@ def suffix_order(text: bytes) -> list[int]:
                     group[i] = new
         g = lower[g]
     place, at = [0] * len(members), 0
-    for g, size in reversed(finished):
+    for g in reversed(finished):
         place[g] = at
-        at += size
+        at += size[g]
     order, emitted = [0] * n, bytearray(n + 1)
     emitted[-1] = 1
     j = n - 1
@@ -138,12 +143,10 @@ def pieces(text: bytes, width: int, hashes: int, most: int) -> Iterator[tuple[in
     places = np.uint64(2 * BLOCK_STARTS - 1)
     for offset in range(0, len(text) - width + 1, BLOCK_STARTS):
         grams = np.frombuffer(text, np.uint8, min(BLOCK_STARTS + width - 1, len(text) - offset), offset).astype(np.uint64) + np.uint64(1)
-        factor, spans = 0x9E3779B97F4A7C15, {}
-        for size in (1, 2, 4, 8):  # hashes of twice as many bytes each time, 16 at last
-            spans[size] = grams
-            grams = grams[:-size] * np.uint64(pow(factor, size, 1 << 64)) + grams[size:]
-        eight = spans[8]
-        grams = grams[:len(eight) - 16] * np.uint64(pow(factor, 8, 1 << 64)) + eight[16:]
+        factor = 0x9E3779B97F4A7C15
+        for size in (1, 2, 4, 8, 16):  # hashes of twice as many bytes each time, up to 32; then of 16 and 32 together
+            half, grams = grams, grams[:-size] * np.uint64(pow(factor, size, 1 << 64)) + grams[size:]
+        grams = half[:len(half) - 32] * np.uint64(pow(factor, 32, 1 << 64)) + grams[16:]
         cell, inner = None, None
         for k in range(hashes):
             mixed = (grams ^ (grams >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9 + 2 * 0x632BE59BD9B4E019 * k & (1 << 64) - 1)
@@ -160,6 +163,13 @@ def pieces(text: bytes, width: int, hashes: int, most: int) -> Iterator[tuple[in
                 yield name, offset + a, offset + b + width - 1, bool(inner[a] != inner[b - 1])
 
 
+def _stored(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared folder and read again; Parquet takes less room than a checkpoint."""
+    path = fresh_path(df.sparkSession, "passages")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _cut(texts: DataFrame, width: int, hashes: int, most: int) -> DataFrame:
     """Pieces of all texts: key, cell, digest, start, end, inner."""
     def cut(batches):
@@ -203,15 +213,15 @@ def _compare(cells: DataFrame, width: int) -> DataFrame:
 
 
 def _placed(cut: DataFrame, found: DataFrame) -> DataFrame:
-    """Spans found in pieces, as spans of the texts that hold these pieces."""
-    return cut.join(found, ["cell", "digest"]).select(
-        "key", (F.col("start") + F.col("low")).alias("start"), (F.col("start") + F.col("high")).alias("end"))
+    """Spans found in pieces, as the spans of each text that holds these pieces."""
+    span = F.struct((F.col("start") + F.col("low")).alias("start"), (F.col("start") + F.col("high")).alias("end"))
+    return cut.join(found, ["cell", "digest"]).groupBy("key").agg(F.array_sort(F.collect_set(span)).alias("spans"))
 
 
 def _repeated(texts: DataFrame, width: int, level: int = 0) -> DataFrame:
-    """Spans of ``texts`` (key, cell, text) that repeat within their cell: key, start, end; spans may overlap."""
-    cut = materialize(_cut(texts, width, *CUTS[level]))
-    distinct = materialize(cut.groupBy("cell", "digest").agg(
+    """Spans of ``texts`` (key, cell, text) that repeat within their cell: key and spans, which may overlap."""
+    cut = _stored(_cut(texts, width, *CUTS[level]))
+    distinct = _stored(cut.groupBy("cell", "digest").agg(
         F.count("*").alias("n"), F.max("inner").alias("inner"), F.min(F.struct("key", "start", "end")).alias("at")))
     length = F.col("at.end") - F.col("at.start")
     whole = distinct.where("n > 1").select("cell", "digest", F.lit(0).cast("long").alias("low"), length.alias("high"))
@@ -223,16 +233,16 @@ def _repeated(texts: DataFrame, width: int, level: int = 0) -> DataFrame:
     asked = (distinct.join(cells, "cell").groupBy("at.key")
              .agg(F.collect_list(F.struct("cell", "digest", "large", "at.start", "at.end")).alias("asked")))
     piece = F.expr("substring(text, int(one.start) + 1, int(one.end - one.start))")
-    read = materialize(texts.select("key", "text").join(asked, "key").select("text", F.explode("asked").alias("one"))
+    read = _stored(texts.select("key", "text").join(asked, "key").select("text", F.explode("asked").alias("one"))
                        .select("one.cell", "one.digest", "one.large", piece.alias("text")))
     small = read.where("not large").groupBy("cell").agg(F.collect_list(F.struct("digest", "text")).alias("members"))
     found = whole.unionByName(_compare(small, width))
     large = read.where("large")
     if not large.isEmpty():
-        named = materialize(large.select(F.monotonically_increasing_id().alias("key"), "cell", "digest", "text"))
+        named = _stored(large.select(F.monotonically_increasing_id().alias("key"), "cell", "digest", "text"))
         finer = _repeated(named.select("key", "cell", "text"), width, level + 1)
-        found = found.unionByName(finer.join(named.drop("text"), "key").select(
-            "cell", "digest", F.col("start").alias("low"), F.col("end").alias("high")))
+        found = found.unionByName(finer.join(named.drop("text"), "key")
+                                  .select("cell", "digest", F.inline("spans").alias("low", "high")))
     return _placed(cut, found)
 
 
@@ -248,10 +258,10 @@ def remove_repeated_passages(docs: DataFrame, width: int = 200, text: str = "tex
     if width < 2 * GRAM:
         raise ValueError(f"width must be at least {2 * GRAM}")
     rest = docs.drop("kept", "removed")
-    rows = materialize(rest.select(F.monotonically_increasing_id().alias("key"), F.struct(*rest.columns).alias("row"),
-                                   F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text")))
-    texts = rows.where(F.octet_length("text") >= width).select("key", F.lit(0).cast("long").alias("cell"), "text")
-    spans = _repeated(texts, width).groupBy("key").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans"))
+    rows = _stored(rest.select(F.monotonically_increasing_id().alias("key"), F.struct(*rest.columns).alias("row")))
+    body = F.coalesce(F.col("row")[text], F.lit("")).cast("binary")
+    texts = rows.where(F.octet_length(body) >= width).select("key", F.lit(0).cast("long").alias("cell"), body.alias("text"))
+    spans = _repeated(texts, width)
 
     @F.pandas_udf("kept binary, removed array<struct<start: long, end: long>>")
     def remove(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
@@ -264,4 +274,4 @@ def remove_repeated_passages(docs: DataFrame, width: int = 200, text: str = "tex
             out.append((kept, [{"start": a, "end": b} for a, b in zip(starts, ends)]))
         return pd.DataFrame(out, columns=["kept", "removed"])
 
-    return rows.join(spans, "key", "left").select("row.*", remove("text", "spans").alias("found")).select(*rest.columns, "found.*")
+    return rows.join(spans, "key", "left").select("row.*", remove(body, "spans").alias("found")).select(*rest.columns, "found.*")
