@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import re
+from array import array
 from collections.abc import Iterator
 
 import ahocorasick
@@ -27,7 +28,11 @@ END = "\n"
 # Stands for the token before a word's first one.
 START = -1
 # Pieces of text whose ids a worker remembers, and the longest of them in characters.
-REMEMBERED, REMEMBERED_LENGTH = 500_000, 48
+REMEMBERED, REMEMBERED_LENGTH = 300_000, 48
+# Token pairs whose compatibility a worker remembers.
+REMEMBERED_PAIRS = 400_000
+# Texts that a task holds as tokens at a time.
+ROWS = 256
 
 
 class PrefixEncoder:
@@ -105,6 +110,8 @@ class PrefixEncoder:
             fits = not any(merge[0] < until_left and merge[0] <= until_right
                            for a, until_left in self._edge(left, 2) for b, until_right in self._edge(right, 1)
                            if (merge := self.merges.get((a, b))))
+        if len(self.fits) >= REMEMBERED_PAIRS:
+            self.fits.clear()
         self.fits[pair] = fits
         return fits
 
@@ -125,7 +132,7 @@ class PrefixEncoder:
         while at:
             ids.append(last[at])
             at -= len(self.spelled[last[at]])
-        found = np.array(ids[::-1], np.int32).tobytes()
+        found = array("i", ids[::-1]).tobytes()
         self._remember(self.words, word, found)
         return found
 
@@ -169,7 +176,7 @@ class Decoder:
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """Texts of lists of ids, special tokens included."""
-        tokens = pa.ListArray.from_arrays(ids.offsets, pc.take(self.names, ids.values))
+        tokens = pa.ListArray.from_arrays(_offsets(ids), pc.take(self.names, ids.flatten()))
         if self.rules is None:
             return pc.binary_join(tokens, " ")
         return pa.array([self.rules.decode(x.as_py()) for x in tokens], pa.string())
@@ -183,11 +190,23 @@ def _kept(kept: dict, kind: type) -> PrefixEncoder | Decoder:
     return kept[kind.__name__]
 
 
+def _parts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """``batches`` in parts of a few rows, so that a task never holds the tokens of thousands of texts."""
+    for batch in batches:
+        for k in range(0, len(batch), ROWS):
+            yield batch.slice(k, ROWS)
+
+
+def _offsets(lists: pa.ListArray) -> pa.Array:
+    """Where each of ``lists`` begins in their flattened values."""
+    return pc.subtract(lists.offsets, lists.offsets[0])
+
+
 @F.arrow_udf(StringType())
 def joined_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """Decimal ids of each list, joined by spaces."""
-    for ids in batches:
-        yield pc.binary_join(pa.ListArray.from_arrays(ids.offsets, pc.cast(ids.values, pa.string())), " ")
+    for ids in _parts(batches):
+        yield pc.binary_join(pa.ListArray.from_arrays(_offsets(ids), pc.cast(ids.flatten(), pa.string())), " ")
 
 
 class Codec:
@@ -212,7 +231,7 @@ class Codec:
         @F.arrow_udf("array<int>")
         def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             encoder = _kept(kept.value, PrefixEncoder)
-            for batch in batches:
+            for batch in _parts(batches):
                 found = [encoder.encode(x.as_py()) for x in batch]
                 ends = np.cumsum([0, *map(len, found)]) // 4
                 yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))
@@ -225,6 +244,6 @@ class Codec:
         @F.arrow_udf("string")
         def text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             decoder = _kept(kept.value, Decoder)
-            for batch in batches:
+            for batch in _parts(batches):
                 yield decoder.decode(batch)
         return text(F.coalesce(ids, F.array().cast("array<int>")))
