@@ -11,6 +11,7 @@ import pytest
 from tests.helpers import at, quotes, trades
 from tests.test_evaluation import matrix
 from tidemark.operators import bars, joins
+from tidemark.operators.features import FEATURE_COLUMNS
 from tidemark.plans import evaluation, research
 from tidemark.sources.store import TickStore
 
@@ -128,3 +129,12 @@ def test_range_reads_ignore_the_day_a_row_was_filed(spark, odd_root):
     assert counts[last] == trades_of.where(f"date(time) = '{last}'").count()
     assert research.with_copies(trades_of, "tradeID", last, last).count() >= counts[last]
     assert research.in_days(trades_of, last + dt.timedelta(days=9), None).count() == 0
+
+
+def test_range_load_lists_days_without_rows_and_keeps_all_columns(spark, small_root, caplog):
+    store = TickStore(spark, small_root)
+    days = [r.day for r in research.feature_rows(store).select("day").distinct().orderBy("day").collect()]
+    empty = days[-1] + dt.timedelta(days=3)
+    rows = research.multi_day_load(store, days[-1], empty)
+    assert rows.columns == FEATURE_COLUMNS and {r.day for r in rows.select("day").collect()} == {days[-1]}
+    assert str(empty) in caplog.text and str(days[-1]) not in caplog.text

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -13,8 +14,9 @@ from tidemark.operators.sliced import number_rows
 from tidemark.session import broadcast_if_small, materialize
 from tidemark.sources.store import TickStore
 
+log = logging.getLogger(__name__)
+
 DEFAULT_FEATURES = ("ret", "rvol", "imbAvg", "imbalance", "qimb", "spread", "vol", "trades")
-MULTI_DAY_COLUMNS = ["sym", "day", "bar", "close", "ret", "rvol", "imbAvg", "qimb", "fwdRet", "label"]
 
 
 def as_date(value) -> dt.date | None:
@@ -111,13 +113,16 @@ def days_without_rows(spark, feature_rows_df: DataFrame, start, end) -> DataFram
 def multi_day_load(store: TickStore, start, end, width_s: float = 60, h: int = 1, w: int = 20,
                    cost: float = 0.002) -> DataFrame:
     """Feature rows for an inclusive day range in one pass. end before start and a range
-    without any feature row are errors. The rows are computed once into the checkpoint
+    without any feature row are errors; a log message lists days of the range without rows. The rows are computed once into the checkpoint
     folder, so the emptiness check and the caller read the same stored result instead
     of running the bar and window plan twice."""
     start, end = check_range(start, end)
     if start is None or end is None:
         raise ValueError("multi_day_load needs both start and end days")
-    rows = materialize(feature_rows(store, start, end, width_s, h, w, cost).select(*MULTI_DAY_COLUMNS))
+    rows = materialize(feature_rows(store, start, end, width_s, h, w, cost))
     if rows.isEmpty():
         raise ValueError(f"no feature rows between {start} and {end}")
+    skipped = days_without_rows(rows.sparkSession, rows, start, end).orderBy("day").collect()
+    if skipped:
+        log.warning("days without feature rows: %s", ", ".join(str(r.day) for r in skipped))
     return rows
