@@ -7,12 +7,13 @@ import statistics
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import at, quotes, trades
 from tests.test_evaluation import matrix
 from tidemark.operators import bars, joins
 from tidemark.operators.features import FEATURE_COLUMNS
-from tidemark.plans import evaluation, research
+from tidemark.plans import evaluation, maintenance, research
 from tidemark.sources.store import TickStore
 
 SYMBOLS = ("AB", "CD", "EF")
@@ -138,3 +139,12 @@ def test_range_load_lists_days_without_rows_and_keeps_all_columns(spark, small_r
     rows = research.multi_day_load(store, days[-1], empty)
     assert rows.columns == FEATURE_COLUMNS and {r.day for r in rows.select("day").collect()} == {days[-1]}
     assert str(empty) in caplog.text and str(days[-1]) not in caplog.text
+
+
+def test_merge_keeps_one_of_two_copies_filed_on_different_days(spark):
+    first, second = dt.date(2026, 8, 13), dt.date(2026, 8, 14)
+    stored = trades(spark, [(at(1, day=second), "A", 7, 10.0, 1.0, True), (at(1, day=second), "A", 7, 9.0, 1.0, True)])
+    stored = stored.withColumn("date", F.when(F.col("price") == 10, F.lit(first)).otherwise(F.lit(second)))
+    new = trades(spark, [(at(2, day=day), "A", i, 11.0, 1.0, False) for i, day in ((5, first), (7, second))])
+    kept = maintenance.merge_trades(stored, new).select("date", "tradeID", "price").collect()
+    assert sorted(map(tuple, kept)) == [(first, 5, 11.0), (second, 7, 9.0)]

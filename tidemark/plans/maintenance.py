@@ -60,10 +60,10 @@ def read_written(spark: SparkSession, path: str, name: str) -> DataFrame:
 def merge_trades(stored: DataFrame, new_rows: DataFrame) -> DataFrame:
     """The trade store after merging ``new_rows`` (dated by UTC day of time).
 
-    Dates without new rows keep their stored rows exactly. Each touched date holds one
-    row per (sym, tradeID) among its stored rows and the new rows: a stored copy wins,
-    and among copies of one kind the first by (time, price, qty, eventTime). Merged
-    rows are dated by the UTC day of their time. Writing the same rows twice equals
+    Dates without new rows keep their stored rows exactly. Stored rows of the other dates
+    are dated anew by the UTC day of their time. Of these and the new rows, one is kept per
+    (date, sym, tradeID): a stored copy wins, and among copies of one kind the first by
+    (time, price, qty, eventTime). Writing the same rows twice equals
     writing them once."""
     untouched, merged = split_merge(stored, new_rows)
     return untouched.unionByName(merged)
@@ -76,7 +76,7 @@ def split_merge(stored: DataFrame, new_rows: DataFrame) -> tuple[DataFrame, Data
     new = new_rows.select(*[c for c in TRADE_COLUMNS if c != "date"]).withColumn("date", utc_day("time"))
     touched = broadcast_if_small(new.select("date").distinct())
     untouched = stored.join(touched, "date", "left_anti").select(*TRADE_COLUMNS)
-    hit = stored.join(touched, "date", "left_semi").select(*TRADE_COLUMNS)
+    hit = stored.join(touched, "date", "left_semi").withColumn("date", utc_day("time")).select(*TRADE_COLUMNS)
     candidates = (hit.withColumn("_rank", F.lit(0))
                   .unionByName(new.select(*TRADE_COLUMNS).withColumn("_rank", F.lit(1))))
     best = candidates.groupBy("date", "sym", "tradeID").agg(F.min(F.struct(
@@ -84,8 +84,7 @@ def split_merge(stored: DataFrame, new_rows: DataFrame) -> tuple[DataFrame, Data
     merged = best.select(F.col("_b.time").alias("time"), "sym", F.col("_b.venue").alias("venue"),
                          "tradeID", F.col("_b.price").alias("price"), F.col("_b.qty").alias("qty"),
                          F.col("_b.eventTime").alias("eventTime"),
-                         F.col("_b.buyerMaker").alias("buyerMaker"),
-                         utc_day("_b.time").alias("date"))
+                         F.col("_b.buyerMaker").alias("buyerMaker"), "date")
     return untouched, merged.select(*TRADE_COLUMNS)
 
 

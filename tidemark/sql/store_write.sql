@@ -10,7 +10,7 @@ stored AS (
 touched AS (SELECT DISTINCT date FROM new),
 untouched AS (SELECT * FROM stored WHERE date NOT IN (SELECT date FROM touched)),
 cand AS (
-    SELECT *, 0 AS rnk FROM stored WHERE date IN (SELECT date FROM touched)
+    SELECT * REPLACE (CAST(time AS DATE) AS date), 0 AS rnk FROM stored WHERE date IN (SELECT date FROM touched)
     UNION ALL SELECT *, 1 AS rnk FROM new
 ),
 best AS (
@@ -20,4 +20,4 @@ best AS (
 )
 SELECT time, sym, venue, tradeID, price, qty, eventTime, buyerMaker, date FROM untouched
 UNION ALL
-SELECT time, sym, venue, tradeID, price, qty, eventTime, buyerMaker, CAST(time AS DATE) AS date FROM best
+SELECT time, sym, venue, tradeID, price, qty, eventTime, buyerMaker, date FROM best
