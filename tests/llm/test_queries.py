@@ -41,11 +41,16 @@ def test_repeats(spark, tables):
     assert Counter(map(tuple, queries.document_repeats(spark, root).collect())) == expected
 
 
-def test_shards(spark, tables):
+def test_shards(spark, tables, monkeypatch):
     root, docs = tables
+    sharded = []
+    shuffle = queries.shuffle_shards.shuffle_into_shards
+    monkeypatch.setattr(queries.shuffle_shards, "shuffle_into_shards", lambda *a: sharded.append(shuffle(*a)) or sharded[0])
     got = queries.document_shards(spark, root).collect()
     expected = Counter((d.doc_id, len((d.text or "").encode()) + 16, zlib.crc32((d.text or "").encode())) for d in docs)
     assert Counter((r.doc_id, r.size, r.text_crc32) for r in got) == expected
+    # The shards hold the documents themselves, not only what sums them up.
+    assert Counter(map(tuple, sharded[0].select(*docs[0].__fields__).collect())) == Counter(map(tuple, docs))
 
 
 @pytest.mark.parametrize("name", ["document_near_duplicates", "document_languages", "document_quality", "document_model_scores",

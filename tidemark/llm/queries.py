@@ -112,10 +112,9 @@ def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
     """All documents dealt at random into 40 shards of equal row counts."""
     text = F.coalesce("text", F.lit("")).cast("binary")
-    docs = _table(spark, root, "documents").select(
-        "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
-    return shuffle_shards.shuffle_into_shards(docs, 40).select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", F.col("slot").cast("long"), F.lit(None).cast("int").alias("grown_shard"))
+    return shuffle_shards.shuffle_into_shards(_table(spark, root, "documents"), 40).select(
+        "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
 def document_benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:

@@ -14,10 +14,10 @@ import random
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.session import materialize
+from tidemark.session import stored
 
-# Rows of a shard that one task orders; larger shards are ordered in several parts.
-PART_ROWS = 1_000_000
+# Rows of a shard that one task orders, texts included; larger shards are ordered in several parts.
+PART_ROWS = 100_000
 
 
 def hypergeometric(rng: random.Random, good: int, bad: int, draws: int) -> int:
@@ -73,27 +73,32 @@ def shuffle_into_shards(df: DataFrame, shards: int, seed: int = 1) -> DataFrame:
 
     Every assignment of rows to places is equally likely, whatever the rows hold: repeated
     rows, nulls and hot keys don't matter. Shard sizes differ by one at most; if there are
-    fewer rows than shards, some are empty. The rows are kept in the checkpoint folder
-    first, so that tasks which run again find them in the same partitions. Columns named
-    shard or slot are replaced.
+    fewer rows than shards, some are empty. The whole rows are written to the shared folder
+    first, with their places, so that tasks which run again find the same ones; then each
+    row is sent to its shard once. Rows are sorted, never held in a window's buffer, so long
+    texts spill to disk. Columns named shard or slot are replaced.
     """
     spark = df.sparkSession
-    rows = materialize(df.drop("shard", "slot").withColumns(
-        {"__part": F.spark_partition_id(), "__row": F.monotonically_increasing_id()}))
+    place = F.monotonically_increasing_id()  # the partition's number, then 33 bits for the row in it
+    in_part = lambda spot: F.col(spot).bitwiseAND(F.lit((1 << 33) - 1))
+    rows = stored(df.drop("shard", "slot").withColumn("__row", place)
+                  .sortWithinPartitions(F.xxhash64("__row", F.lit(2 * seed)), "__row")
+                  .withColumn("__spot", place).drop("__row"), "shards")
+    rows = rows.withColumn("__part", F.shiftright("__spot", 33).cast("int"))
     sizes = sorted((r["__part"], r["count"]) for r in rows.groupBy("__part").count().collect())
     matrix = communication_matrix([n for _, n in sizes], shards, seed)
     ends = [(part, [sum(line[:k + 1]) for k in range(shards)]) for (part, _), line in zip(sizes, matrix)]
     # One short line per input partition, however many rows there are.
     cuts = F.broadcast(spark.createDataFrame(ends, "__part int, __ends array<long>"))
-    local = Window.partitionBy("__part").orderBy(F.xxhash64("__row", F.lit(2 * seed)), "__row")
-    dealt = (rows.withColumn("__place", F.row_number().over(local)).join(cuts, "__part")
-             .withColumn("shard", F.size(F.filter("__ends", lambda end: end < F.col("__place")))))
     parts = max(1, math.ceil(sum(n for _, n in sizes) / shards / PART_ROWS))
-    order = F.xxhash64("__row", F.lit(2 * seed + 1))
-    dealt = materialize(dealt.drop("__ends", "__place", "__part").withColumn("__share", F.pmod(order, F.lit(parts)).cast("int")))
+    order = F.xxhash64("__spot", F.lit(2 * seed + 1))
+    dealt = (rows.join(cuts, "__part")
+             .withColumn("shard", F.size(F.filter("__ends", lambda end: end <= in_part("__spot"))))
+             .withColumn("__share", F.pmod(order, F.lit(parts)).cast("int")).drop("__ends", "__part"))
     before = Window.partitionBy("shard").orderBy("__share").rowsBetween(Window.unboundedPreceding, -1)
     starts = (dealt.groupBy("shard", "__share").count()
               .select("shard", "__share", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("__start")))
-    own = Window.partitionBy("shard", "__share").orderBy(order, "__row")
-    return (dealt.withColumn("slot", F.row_number().over(own)).join(F.broadcast(starts), ["shard", "__share"])
-            .withColumn("slot", F.col("slot") + F.col("__start") - 1).select(*df.drop("shard", "slot").columns, "shard", "slot"))
+    return (dealt.repartitionById(shards * parts, F.col("shard") * parts + F.col("__share"))
+            .sortWithinPartitions(order, "__spot").withColumn("__place", place)
+            .join(F.broadcast(starts), ["shard", "__share"]).withColumn("slot", in_part("__place") + F.col("__start"))
+            .select(*df.drop("shard", "slot").columns, "shard", "slot"))

@@ -63,6 +63,15 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to the shared folder as Parquet and read again from there. For
+    whole texts, which take less room than in a checkpoint. Numbers given to the rows before
+    are kept in their column, however the files are cut into partitions later."""
+    path = fresh_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 # Largest small side, in rows, that joins broadcast. The small sides joined to ticks
 # (per-symbol bounds, covered symbol-days, touched dates) hold a few narrow columns,
 # so this stays well under the executors' broadcast memory.
