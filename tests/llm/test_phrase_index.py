@@ -1,7 +1,7 @@
 import random
 import re
 
-from tests.llm.texts import SCHEMA, documents, words
+from tests.llm.texts import SCHEMA, cut_otherwise, documents, in_files, words
 from tidemark.llm import phrase_index
 from tidemark.llm.phrase_index import build_index, contaminated, drop_contaminated, overlap, search
 
@@ -72,3 +72,10 @@ def test_empty_tables_and_repeated_keys(spark):
         (0, 2, 2, True), (0, 2, 2, True), (5, 1, 0, False), (5, 3, 2, True)]
     assert overlap(docs.limit(0), bench).collect() == []
     assert {r.n_hit for r in overlap(docs, bench.limit(0)).collect()} == {0}
+
+
+def test_same_rows_go_when_files_are_cut_otherwise(spark, tmp_dir):
+    bench = spark.createDataFrame([("q", words(20, 1000))], ITEM)
+    kept = drop_contaminated(in_files(spark, [words(20, i if i % 4 else 1000) for i in range(100)], tmp_dir), bench)
+    with cut_otherwise(spark):
+        assert sorted(r.doc_id for r in kept.collect()) == [i for i in range(100) if i % 4]

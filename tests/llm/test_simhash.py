@@ -4,7 +4,7 @@ from collections import Counter
 import pytest
 import xxhash
 
-from tests.llm.texts import SCHEMA, documents, words
+from tests.llm.texts import SCHEMA, cut_otherwise, documents, in_files, words
 from tidemark.llm import simhash
 from tidemark.llm.components import components
 
@@ -90,3 +90,9 @@ def test_odd_rows(spark):
     assert Counter(r.doc_id for r in simhash.drop_near_duplicates(docs).collect()) == Counter([None, 3])
     assert simhash.simhash_near_duplicates(docs.limit(0)).collect() == []
     assert simhash.drop_near_duplicates(docs.limit(0)).collect() == []
+
+
+def test_same_rows_go_when_files_are_cut_otherwise(spark, tmp_dir):
+    kept = simhash.drop_near_duplicates(in_files(spark, [words(40, i % 25) for i in range(100)], tmp_dir))
+    with cut_otherwise(spark):
+        assert sorted(r.doc_id for r in kept.collect()) == list(range(25))

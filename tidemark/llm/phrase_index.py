@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.session import broadcast_if_small, fresh_path
+from tidemark.session import broadcast_if_small, fresh_path, stored
 
 # Bytes of text in an index segment (one text at least), and of phrases searched at a time.
 SEGMENT_BYTES = 4_000_000
@@ -254,8 +254,9 @@ def contaminated(least_share: int = 20) -> Column:
 def drop_contaminated(docs: DataFrame, items: DataFrame, width: int = 13) -> DataFrame:
     """``docs`` without the texts that are contaminated by the ``items``.
 
-    Rows are told apart by their position, so ``docs`` must be read from files or a checkpoint.
+    Rows are told apart by a number that is stored with them in the shared folder, since a
+    second scan of ``docs`` may cut it into other partitions and number the rows differently.
     """
-    spot = F.monotonically_increasing_id()
-    bad = overlap(docs, items, width, spot).where(contaminated()).select(F.col("key").alias("__spot"))
-    return docs.withColumn("__spot", spot).join(broadcast_if_small(bad), "__spot", "left_anti").drop("__spot")
+    placed = stored(docs.withColumn("__spot", F.monotonically_increasing_id()), "numbered-texts")
+    bad = overlap(placed, items, width, "__spot").where(contaminated()).select(F.col("key").alias("__spot"))
+    return placed.join(broadcast_if_small(bad), "__spot", "left_anti").drop("__spot")

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import components, roots, unite
-from tidemark.session import materialize
+from tidemark.session import materialize, stored
 
 SEED = 42
 # Fingerprints of one group that share a tree; larger groups are split into several trees,
@@ -209,11 +209,10 @@ def drop_near_duplicates(docs: DataFrame, width: int = 4, radius: int = 4,
     """``docs`` with one row of each group of near-duplicates: that with the smallest key.
 
     Null keys come last; among rows with equal keys the first one read stays. Rows are told
-    apart by their position, so ``docs`` must be read from files or a checkpoint, which
-    give the same order when a task runs again.
+    apart by a number that is stored with them in the shared folder, since a second scan of
+    ``docs`` may cut it into other partitions and number the rows differently.
     """
-    spot = F.monotonically_increasing_id()
-    placed = docs.withColumn("__spot", spot)
+    placed = stored(docs.withColumn("__spot", F.monotonically_increasing_id()), "numbered-texts")
     rows = materialize(placed.select("__spot", F.col(key).alias("key"), fingerprints(text, width).alias("print")))
     found = near_components(rows, radius)
     rows = rows.join(found, "print", "left").withColumn("component", F.coalesce("component", "print"))
