@@ -2,30 +2,32 @@
 
 The filter stores a pair of words together with each level from 1 up to the logarithm of
 its count. A count is read back by asking for level 1, 2, 3 and so on until the filter says
-no, so errors are rare and only ever small. The model's words are the most frequent ones;
-all others share one class, inside which a word is as likely as its own count says. That
-bounds the filter, whatever the size of the corpus, while the counts cover all of it.
+no, so errors are rare and only ever small. Pairs of all words are counted. The filter is a
+table of blocks of bounded size, whose number grows with the corpus: texts send the pairs they
+hold to the blocks and get the levels back, so no task needs more than one block at a time.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain, repeat
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.session import materialize
+from tidemark.session import stored
 
-# Words of the bigram model, and words whose exact counts are broadcast.
-PAIR_WORDS = 1 << 13
-KNOWN_WORDS = 1 << 18
-# The filter is made of blocks; each pair has all its bits in one block.
-BLOCKS, PROBES, BITS_PER_ENTRY = 1 << 10, 3, 8
+# Tokens of the corpus for each block of the filter.
+BLOCK_TOKENS = 1 << 16
+PROBES, BITS_PER_ENTRY = 3, 8
+# Bytes of text (one text at least) that ask for their counts together.
+CHUNK_BYTES = 8_000_000
 # Added to each token's count, and weight of single-word chances against pair counts.
 ADDED, PRIOR = 0.1, 20.0
 # The token after the last word; no word holds a space.
@@ -33,6 +35,8 @@ END = b" "
 # Distinct words that a task counts before it passes them on.
 HELD = 300_000
 
+_ENTRIES = "block long, pairs binary, n binary, words binary, counts binary"
+
 
 def tokens(text: str | None) -> list[bytes]:
     """Words of a text, split at ASCII white space after lower-casing A-Z, then one end."""
@@ -46,10 +50,6 @@ def _mixed(pair: np.ndarray, level: int) -> np.ndarray:
     return x ^ x >> np.uint64(32)
 
 
-def _block(pair: np.ndarray) -> np.ndarray:
-    return (_mixed(pair, 0) & np.uint64(BLOCKS - 1)).astype(np.int64)
-
-
 def _bits(pair: np.ndarray, level: int, block_bits: int) -> Iterator[np.ndarray]:
     """Places of the bits of (pair, level) inside the pair's block."""
     x = _mixed(pair, level)
@@ -62,34 +62,93 @@ def _levels(counts: np.ndarray) -> np.ndarray:
     return np.frexp(counts.astype(np.float64))[1]
 
 
+def word_hashes(words: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+
+
+def pair_hashes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Hashes of word pairs from those of their words. The highest bits name the pair's block,
+    the lowest 32 the pair inside it."""
+    return _mixed(first * np.uint64(0xD6E8FEB86659FD93) + second, 0)
+
+
+def pair_levels(block: np.ndarray, pair: np.ndarray) -> np.ndarray:
+    """The highest level at which each pair (32 bits) is in a block of the filter, 0 if none."""
+    level, left, now = np.zeros(len(pair), np.uint8), np.arange(len(pair)), 0
+    while len(left):
+        now += 1
+        there = np.ones(len(left), bool)
+        for bit in _bits(pair[left], now, len(block) * 8):
+            there &= (block[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool)
+        left = left[there]
+        level[left] = now
+    return level
+
+
+def level_counts(level: np.ndarray) -> np.ndarray:
+    """The middle of the counts that have a level."""
+    return np.where(level > 0, 0.75 * 2.0 ** level - 0.5, 0.0)
+
+
 @dataclass(frozen=True)
 class BloomModel:
-    """What scoring needs: exact counts of frequent words (most frequent first) and of all
-    tokens together, the filter, and how often each word of the model comes first in a pair."""
+    """Blocks of the filter with the exact counts of the words whose hashes fall into them
+    (block, pairs, words, counts), how many bits name a block, and all and distinct tokens."""
 
-    words: list[bytes]
-    counts: np.ndarray
+    blocks: DataFrame
+    block_bits: int
     total: int
     distinct: int
-    filter: np.ndarray
-    before: np.ndarray
-
-    @property
-    def base(self) -> float:
-        """log10 of what each token's chance is divided by."""
-        return float(np.log10(self.total + ADDED * (self.distinct + 1)))
-
-    def pair_counts(self, pair: np.ndarray) -> np.ndarray:
-        """Approximate counts of word pairs: the middle of the highest level that is there."""
-        level, left, rows = np.zeros(len(pair), np.int64), np.arange(len(pair)), _block(pair)
-        while len(left):
-            there = np.ones(len(left), bool)
-            now = int(level[left[0]]) + 1
-            for bit in _bits(pair[left], now, self.filter.shape[1] * 8):
-                there &= (self.filter[rows[left], bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool)
-            left = left[there]
-            level[left] = now
-        return np.where(level > 0, 0.75 * 2.0 ** level - 0.5, 0.0)
+
+
+class _Words:
+    """Numbered words of some texts, each given as a list of tokens, and the pairs they form."""
+
+    def __init__(self, texts: list[list[bytes]]):
+        numbers: defaultdict[bytes, int] = defaultdict()
+        numbers.default_factory = numbers.__len__
+        end = numbers[END]
+        self.sizes = np.array([len(t) for t in texts])
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.word = np.fromiter(map(numbers.__getitem__, chain.from_iterable(texts)), np.int64, int(self.sizes.sum()))
+        # A text starts after the end of another, as far as the model can tell.
+        self.before = np.append(end, self.word[:-1])
+        self.before[self.starts] = end
+        self.hashes = word_hashes(list(numbers))
+        self.pair = pair_hashes(self.hashes[self.before], self.hashes[self.word])
+
+
+def _cut(values: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """Binary values: the bytes of ``values`` up to each of the ``ends``, from the one before."""
+    offsets = (np.append(0, ends) * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(values.tobytes())])
+
+
+def _joined(column: pa.Array | pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(x or b"" for x in column.to_pylist()), kind)
+
+
+def _dealt(block_bits: int, pairs: np.ndarray, n: np.ndarray, words: np.ndarray, counts: np.ndarray) -> dict[str, pa.Array]:
+    """One row per block for sorted hashes of pairs and words and what belongs to them."""
+    pair_block, word_block = (x >> np.uint64(64 - block_bits) for x in (pairs, words))
+    blocks = np.union1d(pair_block, word_block)
+    pair_ends, word_ends = (np.searchsorted(x, blocks, side="right") for x in (pair_block, word_block))
+    return {"block": pa.array(blocks.astype(np.int64)), "pairs": _cut(pairs.astype(np.uint32), pair_ends), "n": _cut(n, pair_ends),
+            "words": _cut(words, word_ends), "counts": _cut(counts, word_ends)}
+
+
+def _chunks(batch: pa.RecordBatch, text: str) -> Iterator[tuple[int, list[list[bytes]]]]:
+    """(first row, tokens of the texts) for runs of rows with about ``CHUNK_BYTES`` of text."""
+    first, texts, size = 0, [], 0
+    for value in batch[text]:
+        value = value.as_py()
+        texts.append(tokens(value))
+        size += len(value or "")
+        if size >= CHUNK_BYTES:
+            yield first, texts
+            first, texts, size = first + len(texts), [], 0
+    if texts:
+        yield first, texts
 
 
 def word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -110,112 +169,120 @@ def word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     return docs.select(text).mapInArrow(count, "token binary, n long").groupBy("token").agg(F.sum("n").alias("n"))
 
 
-def _frequent(counts: DataFrame) -> pa.Table:
-    """At most KNOWN_WORDS tokens: all above a count that is found from a histogram."""
-    scale = F.floor(F.log2("n") * 16).cast("int").alias("scale")
-    taken, least = 0, None
-    for row in sorted(counts.groupBy(scale).count().collect(), reverse=True):
-        taken += row["count"]
-        if taken > KNOWN_WORDS:
-            break
-        least = row["scale"]
-    return counts.where(scale >= (least if least is not None else 1 << 20)).toArrow()
+def _build_block(table: pa.Table) -> pa.Table:
+    """A block of the filter from all its pairs, with the words that belong to it."""
+    pair, at = np.unique(_joined(table["pairs"], np.uint32), return_inverse=True)
+    level = _levels(np.bincount(at, _joined(table["n"], np.int32), len(pair)))
+    bits = np.zeros(max(64, int(level.sum())) * BITS_PER_ENTRY, bool)
+    for now in range(1, int(level.max(initial=0)) + 1):
+        for bit in _bits(pair[level >= now], now, len(bits)):
+            bits[bit] = True
+    words, counts = _joined(table["words"], np.uint64), _joined(table["counts"], np.int64)
+    order = np.argsort(words)
+    return pa.table({"block": table["block"][:1], "pairs": pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary()),
+                     "words": pa.array([words[order].tobytes()], pa.binary()), "counts": pa.array([counts[order].tobytes()], pa.binary())})
 
 
 def fit_bloom_model(docs: DataFrame, counts: DataFrame, text: str = "text") -> BloomModel:
     """Learn the pair counts of all texts of ``docs``, whose ``word_counts`` are ``counts``."""
-    spark = docs.sparkSession
-    table = _frequent(counts).to_pydict()
-    ranked = sorted(zip(table["token"], table["n"]), key=lambda x: (-x[1], x[0]))
-    words = [bytes(w) for w, _ in ranked]
     whole = counts.agg(F.sum("n").alias("total"), F.count("*").alias("distinct")).first()
-    shared = spark.sparkContext.broadcast(words[:PAIR_WORDS - 1])
+    total = whole["total"] or 0
+    block_bits = min(32, max(1, (total // BLOCK_TOKENS).bit_length()))
+    none = np.zeros(0, np.uint64)
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = {w: i + 1 for i, w in enumerate(shared.value)}
         for batch in batches:
-            # A text starts after the end of another, as far as the model can tell.
-            found = [np.fromiter((number.get(w, 0) for w in (END, *tokens(t.as_py()))), np.int64) for t in batch[text]]
-            for k in range(0, len(found), 1000):
-                pair, n = np.unique(np.concatenate([f[:-1] * PAIR_WORDS + f[1:] for f in found[k:k + 1000]]), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(_block(pair), pa.int64()), pa.array(pair), pa.array(n)], names=["block", "pair", "n"])
-    found = materialize(docs.select(text).mapInArrow(pairs, "block long, pair long, n long")
-                        .groupBy("block", "pair").agg(F.sum("n").alias("n")))
-    before = np.zeros(PAIR_WORDS, np.int64)
-    for row in found.groupBy(F.floor(F.col("pair") / PAIR_WORDS).alias("first")).agg(F.sum("n").alias("n")).collect():
-        before[row["first"]] = row["n"]
-    entries = found.agg(F.sum(F.floor(F.log2("n")) + 1)).first()[0] or 0
-    block_bytes = max(64, int(entries) * BITS_PER_ENTRY // 8 // BLOCKS)
-
-    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks: dict[int, np.ndarray] = {}
+            for _, texts in _chunks(batch, text):
+                pair, n = np.unique(_Words(texts).pair, return_counts=True)
+                yield pa.RecordBatch.from_pydict(_dealt(block_bits, pair, n.astype(np.int32), none, none))
+
+    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            block, pair, level = batch["block"].to_numpy(), batch["pair"].to_numpy(), _levels(batch["n"].to_numpy())
-            for now in range(1, int(level.max(initial=0)) + 1):
-                own = level >= now
-                for bit in _bits(pair[own], now, block_bytes * 8):
-                    order = np.argsort(block[own], kind="stable")
-                    ids, starts = np.unique(block[own][order], return_index=True)
-                    for b, places in zip(ids.tolist(), np.split(bit[order], starts[1:])):
-                        blocks.setdefault(b, np.zeros(block_bytes * 8, bool))[places] = True
-        for b, bits in blocks.items():
-            yield pa.RecordBatch.from_arrays([pa.array([b]), pa.array([np.packbits(bits, bitorder="little").tobytes()])], names=["block", "bits"])
-    filled = np.zeros((BLOCKS, block_bytes), np.uint8)
-    blocks = found.repartition("block").mapInArrow(fill, "block long, bits binary").toArrow()
-    for block, bits in zip(blocks["block"].to_pylist(), blocks["bits"]):
-        filled[block] = np.frombuffer(bits.as_buffer(), np.uint8)
-    return BloomModel(words, np.array([n for _, n in ranked], np.int64), whole["total"] or 0, whole["distinct"], filled, before)
-
-
-def score_texts(docs: DataFrame, model: BloomModel, counts: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
+            hashes = word_hashes(batch["token"].to_pylist())
+            order = np.argsort(hashes)
+            yield pa.RecordBatch.from_pydict(_dealt(block_bits, none, none, hashes[order], batch["n"].to_numpy()[order]))
+    entries = docs.select(text).mapInArrow(pairs, _ENTRIES).union(counts.select("token", "n").mapInArrow(words, _ENTRIES))
+    blocks = entries.groupBy("block").applyInArrow(_build_block, "block long, pairs binary, words binary, counts binary")
+    return BloomModel(stored(blocks, "bloom-blocks"), block_bits, total, whole["distinct"])
+
+
+def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows sorted by block, the filter's own (chunk -1) first -> levels and counts for the others."""
+    own, bits, words, counts = None, None, None, None
+    for batch in batches:
+        block = batch["block"].to_numpy()
+        edges = np.flatnonzero(np.r_[True, block[1:] != block[:-1], True]) if len(block) else []
+        for low, high in zip(edges, edges[1:]):
+            rows = batch.slice(low, high - low)
+            if own != block[low]:  # a block that nothing was learned for is empty
+                own, bits, words, counts = block[low], np.zeros(64, np.uint8), np.zeros(0, np.uint64), np.zeros(0, np.int64)
+            if rows["chunk"][0].as_py() < 0:
+                bits, words, counts = (_joined(rows[c][:1], t) for c, t in (("pairs", np.uint8), ("words", np.uint64), ("counts", np.int64)))
+                rows = rows.slice(1)
+            if rows.num_rows:
+                asked = _joined(rows["words"], np.uint64)
+                at = np.searchsorted(words, asked)
+                found = np.append(words, 0)[at] == asked
+                n = np.where(found & (at < len(words)), np.append(counts, 0)[at], 0)
+                ends = [np.cumsum(pc.binary_length(rows[c]).to_numpy()) // size for c, size in (("pairs", 4), ("words", 8))]
+                yield pa.RecordBatch.from_pydict({
+                    "chunk": rows["chunk"], "block": rows["block"],
+                    "pairs": _cut(pair_levels(bits, _joined(rows["pairs"], np.uint32)), ends[0]), "words": _cut(n, ends[1])})
+
+
+def score_texts(docs: DataFrame, model: BloomModel, text: str = "text", key: str = "doc_id") -> DataFrame:
     """One row per row of ``docs``: key, ``n_tokens``, ``n_known``, ``base_score``, ``score``.
 
     ``score`` is the model's log10 probability of the text, ``base_score`` that of single words
     with a constant added to each count, ``n_known`` the tokens with a count above 0. Null and
-    empty texts are one end token. Words beyond the broadcast ones get their exact counts by
-    a join, so no count is ever guessed.
+    empty texts are one end token. Texts are taken in chunks, which ask for each of their
+    distinct words and pairs once. Counts of single words are exact, however rare they are.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(
-        (model.words, model.counts, model.total, model.distinct, model.filter, model.before))
-    rest_total = model.total - int(model.counts[:PAIR_WORDS - 1].sum())
-    rest_distinct = model.distinct - min(len(model.words), PAIR_WORDS - 1)
-
-    @F.arrow_udf("n long, known long, logs double, lm double, tail array<binary>")
-    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        own = BloomModel(*shared.value)
-        number = {w: i for i, w in enumerate(own.words)}
-        logs = np.log10(own.counts + ADDED)
-        class_size = rest_total + ADDED * (rest_distinct + 1)
-        chance = np.append(class_size, own.counts[:PAIR_WORDS - 1] + ADDED) / 10 ** own.base
-        end = number.get(END, PAIR_WORDS) + 1
+    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    kind = rows.schema["key"].dataType.simpleString()
+    block_bits, size = model.block_bits, model.total + ADDED * (model.distinct + 1)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for k in range(0, len(batch), 200):  # enough texts to fill arrays, few enough for small ones
-                words = [tokens(t.as_py()) for t in batch[k:k + 200]]
-                sizes = np.array([len(w) for w in words])
-                starts = np.cumsum(sizes) - sizes
-                words = list(chain.from_iterable(words))
-                found = np.fromiter(map(number.get, words, repeat(-1)), np.int64, len(words))
-                known = found >= 0
-                word = np.where(known & (found < PAIR_WORDS - 1), found + 1, 0)
-                before = np.append(0, word[:-1])
-                before[starts] = end if end < PAIR_WORDS else 0
-                single = np.where(known, logs[found], 0.0) if len(logs) else np.zeros(len(words))
-                pair = np.log10((own.pair_counts(before * PAIR_WORDS + word) + PRIOR * chance[word]) / (own.before[before] + PRIOR))
-                pair += np.where(word == 0, single - np.log10(class_size), 0.0)  # its own chance inside the class
-                tail = np.flatnonzero(~known)
-                ends = np.append(np.searchsorted(tail, starts), len(tail)).astype(np.int32)
-                columns = [sizes, np.add.reduceat(known, starts, dtype=np.int64), np.add.reduceat(single, starts), np.add.reduceat(pair, starts)]
-                yield pa.StructArray.from_arrays(
-                    [*map(pa.array, columns), pa.ListArray.from_arrays(ends, pa.array([words[i] for i in tail], pa.binary()))],
-                    names=["n", "known", "logs", "lm", "tail"])
-
-    scored = materialize(docs.select(F.col(key).alias("key"), F.monotonically_increasing_id().alias("row"),
-                                     score.asNondeterministic()(text).alias("s")).select("key", "row", "s.*"))
-    tail = (scored.select("row", F.explode("tail").alias("token")).join(counts, "token", "left")
-            .withColumn("n", F.coalesce("n", F.lit(0))).groupBy("row")
-            .agg(F.count_if(F.col("n") > 0).alias("tail_known"), F.sum(F.log10(F.col("n") + ADDED)).alias("tail_logs")))
-    logs = F.coalesce("tail_logs", F.lit(0.0))
-    return scored.join(tail, "row", "left").select(
-        F.col("key").alias(key), F.col("n").alias("n_tokens"), (F.col("known") + F.coalesce("tail_known", F.lit(0))).alias("n_known"),
-        (F.col("logs") + logs - F.col("n") * model.base).alias("base_score"), (F.col("lm") + logs).alias("score"))
+            for first, texts in _chunks(batch, "text"):
+                keys = pa.concat_arrays([batch["key"].slice(first, len(texts))])
+                lines = b"\n".join(b" ".join(t[:-1]) for t in texts)
+                yield pa.RecordBatch.from_pydict({
+                    "keys": pa.ListArray.from_arrays(pa.array([0, len(texts)], pa.int32()), keys), "length": pa.array([len(lines)], pa.int64()),
+                    "texts": pa.array([pa.compress(lines, "zstd", asbytes=True)], pa.binary())})
+
+    def unpack(texts: bytes, length: int) -> _Words:
+        return _Words([[*line.split(), END] for line in pa.decompress(texts, length, "zstd", asbytes=True).split(b"\n")])
 
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk, texts, length in zip(*(batch[c].to_pylist() for c in ("chunk", "texts", "length"))):
+                own = unpack(texts, length)
+                pair, words = np.unique(own.pair), np.sort(own.hashes)
+                asked = _dealt(block_bits, pair, pair, words, words)
+                yield pa.RecordBatch.from_pydict({"chunk": pa.array(np.full(len(asked["block"]), chunk)), **{c: asked[c] for c in ("block", "pairs", "words")}})
+
+    def score(table: pa.Table) -> pa.Table:
+        table = table.sort_by("block")
+        own = unpack(table["pairs"][0].as_py(), table["length"][0].as_py())
+        count = np.empty(len(own.hashes))
+        count[np.argsort(own.hashes)] = _joined(table["words"][1:], np.int64)
+        level = _joined(table["pairs"][1:], np.uint8)[np.unique(own.pair, return_inverse=True)[1]]
+        n, before = count[own.word], count[own.before]
+        both = np.minimum(level_counts(level), np.minimum(n, before))  # no pair is more frequent than its words
+        total = lambda x: pa.array(np.add.reduceat(x, own.starts))
+        return pa.table({
+            "key": table["keys"][0].values, "n_tokens": pa.array(own.sizes), "n_known": total((n > 0).astype(np.int64)),
+            "base_score": total(np.log10((n + ADDED) / size)),
+            "score": total(np.log10((both + PRIOR * (n + ADDED) / size) / (before + PRIOR)))})
+
+    chunks = stored(rows.mapInArrow(pack, f"keys array<{kind}>, length long, texts binary")
+                    .withColumn("chunk", F.monotonically_increasing_id()), "text-chunks")
+    asked = chunks.select("chunk", "texts", "length").mapInArrow(ask, "chunk long, block long, pairs binary, words binary")
+    blocks = model.blocks.select(F.lit(-1).cast("long").alias("chunk"), "block", "pairs", "words", "counts")
+    answers = (blocks.unionByName(asked, allowMissingColumns=True).repartition("block").sortWithinPartitions("block", "chunk")
+               .mapInArrow(_answer, "chunk long, block long, pairs binary, words binary"))
+    texts = chunks.select("chunk", F.lit(-1).cast("long").alias("block"), F.col("texts").alias("pairs"), "keys", "length")
+    return (texts.unionByName(answers, allowMissingColumns=True).groupBy("chunk")
+            .applyInArrow(score, f"key {kind}, n_tokens long, n_known long, base_score double, score double")
+            .withColumnRenamed("key", key))

@@ -56,7 +56,7 @@ def document_model_scores(spark: SparkSession, root: str) -> DataFrame:
     counts = materialize(word_counts(learned))
     model = fit_bloom_model(learned, counts)
     held_out = docs.select(F.struct("doc_id", _held_out(10)).alias("of"), "text")
-    return score_texts(held_out, model, counts, key="of").select(
+    return score_texts(held_out, model, key="of").select(
         "of.*", "n_tokens", "n_known", F.lit(model.total).alias("train_tokens"), "base_score", "score")
 
 
