@@ -7,18 +7,24 @@ a whole table and returns one row per row of it, with texts and lists summed up
 from __future__ import annotations
 
 import os
+import zlib
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from tidemark.llm import phrase_index, shuffle_shards, simhash
 from tidemark.llm.bloom_model import fit_bloom_model, score_texts, word_counts
+from tidemark.llm.conversation_tree import conversation_tree, numbered_turns, with_shared_starts
 from tidemark.llm.language_filters import detect_language, learn_languages
 from tidemark.llm.line_field import learn_quality, text_quality
 from tidemark.llm.metric_join import embedding_near_duplicates
 from tidemark.llm.personal_data import BASE, fit_spans, listed, personal_spans
 from tidemark.llm.prefix_bpe import Codec, joined_ids
 from tidemark.llm.repeated_passages import remove_repeated_passages
+from tidemark.llm.sequence_packing import Vocabulary, pack_pieces, token_pieces
 from tidemark.session import materialize
 
 
@@ -122,3 +128,22 @@ def document_benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
     found = phrase_index.overlap(_table(spark, root, "documents"), _table(spark, root, "benchmark"), width=13)
     return found.select(F.col("key").alias("doc_id"), "n_words", F.col("n_hit").cast("long"), F.size("items").cast("long").alias("n_items"),
                         _sha256(F.array_join("items", ",")).alias("items_sha256"), phrase_index.contaminated().alias("contaminated"))
+
+
+def shared_conversation_starts(spark: SparkSession, root: str) -> DataFrame:
+    """Prefix tree of all conversations, each rebuilt on the first turns of its family's first one."""
+    return conversation_tree(with_shared_starts(numbered_turns(_table(spark, root, "conversations"))))
+
+
+@F.arrow_udf(LongType())
+def _ids_crc32(ids: pa.Array) -> pa.Array:
+    """Checksum of each list of ids as little-endian 32-bit integers."""
+    values, ends = memoryview(np.ascontiguousarray(ids.flatten().to_numpy(), "<i4").tobytes()), (ids.offsets.to_numpy() - ids.offsets[0].as_py()) * 4
+    return pa.array([zlib.crc32(values[a:b]) for a, b in zip(ends.tolist(), ends[1:].tolist())], pa.int64())
+
+
+def packed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Token pieces of all documents in training sequences of 2048 tokens."""
+    pieces = token_pieces(_table(spark, root, "documents"), Vocabulary.read(spark, vocabulary_path()), room=2048, end=0)
+    return pack_pieces(pieces, room=2048).select(
+        "doc_id", "piece", "start", "length", _ids_crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
