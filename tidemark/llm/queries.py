@@ -25,6 +25,7 @@ from tidemark.llm.personal_data import BASE, fit_spans, listed, personal_spans
 from tidemark.llm.prefix_bpe import Codec, joined_ids
 from tidemark.llm.repeated_passages import remove_repeated_passages
 from tidemark.llm.sequence_packing import Vocabulary, pack_pieces, token_pieces
+from tidemark.llm.token_alignment import Tokenizers, align_tokens, count_links
 from tidemark.session import materialize
 
 
@@ -45,9 +46,9 @@ def _sha256(text: Column) -> Column:
     return F.sha2(text.cast("binary"), 256)
 
 
-def vocabulary_path() -> str:
-    """The tokenizer file that encoding uses, in the folder named by TOKENIZER_DIR."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def vocabulary_path(name: str = "word_bpe_49k.json") -> str:
+    """A tokenizer file in the folder named by TOKENIZER_DIR; by default the one that encoding uses."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def vector_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
@@ -147,3 +148,11 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     pieces = token_pieces(_table(spark, root, "documents"), Vocabulary.read(spark, vocabulary_path()), room=2048, end=0)
     return pack_pieces(pieces, room=2048).select(
         "doc_id", "piece", "start", "length", _ids_crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def aligned_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Token groups that a byte-level and a piece vocabulary share in every document, and how usual their links are."""
+    tokenizers = Tokenizers.read(spark, vocabulary_path("byte_bpe_50k.json"), vocabulary_path("piece_bpe_32k.model"))
+    groups = F.when(F.col("n_a") > 0, F.sha2(F.col("groups").cast("binary"), 256)).otherwise("")
+    found = count_links(align_tokens(_table(spark, root, "documents"), tokenizers).withColumn("groups_sha256", groups).drop("groups"))
+    return found.select("doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best", "count_sum", "groups_sha256")

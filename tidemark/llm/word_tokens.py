@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterable
+from functools import cache
 
 import numpy as np
 import regex
@@ -28,6 +29,7 @@ NORMAL_FORM = ["NFC", "Replace", "Lowercase"]
 WORDS = ["Split", "ByteLevel"]
 
 
+@cache
 def byte_letters() -> dict[str, int]:
     """The byte that each letter of a byte-level vocabulary stands for.
 
