@@ -22,7 +22,8 @@ def zipped(files: dict) -> bytes:
     return buf.getvalue()
 
 
-CSV = "1,10.5,2.0,21.0,1786492800239454,True,True\n2,10.6,1.0,10.6,1786492800240000,false,True\n"
+# Times on both sides of 10**14, above which they are microseconds: 1973-03-03 09:46:40.001, and 5138-11-16 09:46:40.
+CSV = "1,10.5,2.0,21.0,100000000001999,True,True\n2,10.6,1.0,10.6,100000000000000,false,True\n"
 
 
 def archive_frame(spark, contents):
@@ -46,13 +47,23 @@ def test_archive_decoding_and_whole_file_rejection(spark):
     assert sorted(by_file) == ["F0.zip", "F1.zip", "F2.zip"]
     r = sorted(by_file["F0.zip"], key=lambda x: x.tradeID)
     assert [x.tradeID for x in r] == [1, 2]
-    assert int(r[0].time.replace(tzinfo=dt.timezone.utc).timestamp() * 1000) == 1786492800239
+    assert [x.date for x in r] == [dt.date(1973, 3, 3), dt.date(5138, 11, 16)]
+    assert r[0].time.microsecond == 1000
     assert r[0].eventTime == r[0].time and r[0].buyerMaker is True and r[1].buyerMaker is False
     status = {s.file_name: s.reason for s in archive.archive_status(files).collect()}
     assert status == {"F0.zip": None, "F1.zip": None, "F2.zip": None, "F3.zip": "several_csv",
                       "F4.zip": "not_a_zip", "F5.zip": "not_a_zip"}
 
 
+def test_odd_archive_lines_stop_nothing(spark):
+    # Lines made up for the test: times that no calendar shows, and numbers in other notations.
+    lines = ["1,1.5,2,3,-9223372036854775000,true", "2,NaN,2,3,0,true", "3,1.5d,0x10,3,0,true", "4, 2.5 ,1e3,3,0,true"]
+    rows = archive.archive_trades(archive_frame(spark, [zipped({"a.csv": "\n".join(lines)}), zipped({"b.csv": CSV})]), "v").collect()
+    odd = {r.tradeID: (r.time is None, r.date is None, r.price, r.qty) for r in rows if r.file_name == "F0.zip"}
+    assert odd == {1: (True, True, 1.5, 2.0), 2: (False, False, None, 2.0), 3: (False, False, None, None), 4: (False, False, 2.5, 1000.0)}
+    assert len(rows) == 6
+
+
 def test_checksum_audit(spark):
     good = zipped({"a.csv": CSV})
     digest = hashlib.sha256(good).hexdigest()
@@ -68,8 +79,8 @@ def test_checksum_audit(spark):
 
 def test_history_pages(spark):
     # Pages made up for the test.
-    body = json.dumps([{"id": 5, "price": "1.5", "qty": "2", "time": 1786492800239454, "isBuyerMaker": True},
-                       {"id": 6, "price": 1.6, "qty": 1, "time": 1786492800300, "isBuyerMaker": False},
+    body = json.dumps([{"id": 5, "price": "1.5", "qty": "2", "time": 100000000002001, "isBuyerMaker": True},
+                       {"id": 6, "price": 1.6, "qty": 1, "time": 86400000, "isBuyerMaker": False},
                        {"id": "x", "price": "1", "qty": "1", "time": 1},
                        {"price": "1", "qty": "1", "time": 1}])
     pages = spark.createDataFrame([(1, "X", 5, T0, body), (2, "X", 5, T0, body), (3, "X", 9, T0, "[]"),
@@ -77,7 +88,7 @@ def test_history_pages(spark):
     rows = history.history_pages_load(pages, "v").collect()
     assert sorted((r.page_id, r.tradeID) for r in rows) == [(1, 5), (1, 6), (2, 5), (2, 6)]
     five = [r for r in rows if r.tradeID == 5][0]
-    assert int(five.time.replace(tzinfo=dt.timezone.utc).timestamp() * 1000) == 1786492800239
+    assert (five.time.year, five.time.microsecond) == (1973, 2000)
     assert sorted((r.tradeID, r.page_id) for r in history.history_trades(pages, "v").collect()) == [(5, 1), (6, 1)]
 
 
@@ -141,11 +152,11 @@ def test_validation_reasons(spark):
 
 def test_epochs_in_microseconds_are_floored(spark):
     # A bus trade made up for the test, its time given in microseconds.
-    trade = {"venue": "v", "symbol": "AB", "trade_id": 7, "price": 1, "qty": 1, "event_ts": 1786492800239999,
-             "trade_ts": 1786492800239454}
+    trade = {"venue": "v", "symbol": "AB", "trade_id": 7, "price": 1, "qty": 1, "event_ts": 10**14,
+             "trade_ts": 10**14 + 3999}
     r = feed.ticks_to_trades(bus(spark, [("ticks/v/ab", json.dumps(trade))])).collect()[0]
-    assert int(r.time.replace(tzinfo=dt.timezone.utc).timestamp() * 1000) == 1786492800239
-    assert r.buyerMaker is None and r.date == dt.date(2026, 8, 12)
+    assert (r.time.microsecond, r.eventTime.year) == (3000, 5138)
+    assert r.buyerMaker is None and r.date == dt.date(1973, 3, 3)
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])

@@ -164,7 +164,7 @@ def test_archive_backfill_loads_whole_files_and_reruns_clean(spark):
     from tidemark.schemas import ARCHIVE_CHECKSUM, ARCHIVE_FILE
     from tidemark.sources import archive
     t0 = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
-    csv = CSV.replace("1786492800239454", "1783900800000000").replace("1786492800240000", "1783900800500")
+    csv = CSV.replace("100000000001999", "1783900800000000").replace("100000000000000", "1783900800500")
     good, bad = zipped({"a.csv": csv}), zipped({"a.csv": csv, "b.csv": csv})
     files = spark.createDataFrame([("X-1.zip", "X", dt.date(2026, 7, 13), t0, good),
                                    ("X-2.zip", "X", dt.date(2026, 7, 14), t0, bad),

@@ -7,10 +7,11 @@ import tempfile
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from tests.helpers import quotes, trades
 from tidemark.session import fresh_path
-from tidemark.streaming import pipelines
+from tidemark.streaming import bar_stream, pipelines
 
 T0 = dt.datetime(2026, 7, 15, 12, 0, tzinfo=dt.timezone.utc)
 
@@ -127,11 +128,24 @@ def test_live_trade_bars_emit_closed_minutes_only(spark):
     land = Landing()
     land.add([trade(1, T0), trade(2, T0 + dt.timedelta(seconds=30))])
     land.add([trade(3, T0 + dt.timedelta(minutes=20)), trade(1, T0)])
-    bars = pipelines.run_bar_stream(spark, land.path, fresh_path(spark, "b"), fresh_path(spark, "c"))
+    bars = bar_stream.run_bar_stream(spark, land.path, fresh_path(spark, "b"), fresh_path(spark, "c"))
     rows = bars.collect()
     assert [(r.trades, r.vol) for r in rows] == [(2, 2.0)]
 
 
+@pytest.mark.parametrize("kind, tick", [("trade", trade), ("quote", quote)])
+def test_late_ticks_make_no_bar(spark, kind, tick):
+    land, out, ck = Landing(), fresh_path(spark, "b"), fresh_path(spark, "c")
+    minutes = lambda n: T0 + dt.timedelta(minutes=n)
+    run = lambda: bar_stream.run_bar_stream(spark, land.path, out, ck, kind)
+    for tid, minute in ((1, 0), (2, 20), (3, 5)):  # the third comes after the watermark has passed 12:10
+        land.add([tick(tid, minutes(minute))])
+    run()
+    # A copy of the first tick with a later time, and one of the late tick, change nothing.
+    land.add([tick(1, minutes(59)), tick(3, minutes(59)), tick(4, minutes(60))])
+    assert [r.bar.minute for r in run().orderBy("bar").collect()] == [0, 20]
+
+
 def test_live_ingest_keeps_all_fields_and_rebuilds_bars_of_stored_days(spark):
     # Exchange messages made up for the test: a sale, a purchase and a quote with sizes.
     ms = int(T0.timestamp() * 1000)

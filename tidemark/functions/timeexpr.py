@@ -70,6 +70,11 @@ def epoch_to_timestamp(value) -> Column:
     return F.timestamp_millis(epoch_ms(value))
 
 
+def possible_epoch(value: Column) -> Column:
+    """``value`` if it is an epoch number (ms or us) of a time up to the year 9999, else null."""
+    return F.when(value.between(-LAST_MS, 1000 * LAST_MS), value)
+
+
 def epoch_ms(value) -> Column:
     """Epoch number to epoch milliseconds with the same microsecond rule."""
     # The value is often a long expression over JSON; inside the function it is computed once.

@@ -6,11 +6,13 @@ defaults; call the operator functions directly for other values.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import bars, features, integrity, joins
-from tidemark.plans import evaluation, maintenance, research, views
+from tidemark.plans import backtest, evaluation, maintenance, ranks, research, views
 from tidemark.session import fresh_path, materialize
 from tidemark.sources import archive, feed, history
 from tidemark.sources.store import TickStore, store_scan
@@ -545,3 +547,27 @@ def backfill_summary_job(spark: SparkSession, root: str) -> DataFrame:
     loads = maintenance.backfill_loads(plan, audit, status, files, DEFAULT_VENUE)
     result = maintenance.backfill_status(plan, audit, status, loads)
     return maintenance.backfill_summary(result, 30)
+
+
+# --- keeping bars fresh, backtests and feature quality ---------------------------------------------
+
+def bar_store_refresh_job(spark: SparkSession, root: str) -> DataFrame:
+    """State of every stored symbol-day of bars; absent and stale ones are rewritten from ticks."""
+    s = _store(spark, root)
+    reports = [maintenance.refresh_bars(fresh, kept, table, fresh_path(spark, f"refreshed-{table}"))[0] for fresh, kept, table in (
+        (bars.trade_bars(s.trades(), 60), s.bars_1m(), "bar"), (bars.quote_bars(s.quotes(), 60), s.quote_bars_1m(), "quoteBar"))]
+    return reports[0].unionByName(reports[1])
+
+
+def single_position_backtest_job(spark: SparkSession, root: str) -> DataFrame:
+    """Trade ledger of the imbalance rule, held for five bars, one position per symbol at a time."""
+    tb, qb = (materialize(b) for b in feature_bars(spark, root))
+    return backtest.single_position_backtest(tb, qb)
+
+
+def feature_rank_correlation_job(spark: SparkSession, root: str) -> DataFrame:
+    """Rank correlation of each model feature with the return 1, 5, 15 and 60 bars ahead."""
+    tb, qb = (materialize(b) for b in feature_bars(spark, root))
+    rows = [features.feature_table(tb, qb, h=h).withColumn("h", F.lit(h)) for h in (1, 5, 15, 60)]
+    return ranks.rank_correlation(functools.reduce(DataFrame.unionByName, rows), research.DEFAULT_FEATURES).select(
+        "sym", "feature", "h", "n", "rank_corr")

@@ -12,8 +12,10 @@ of a hot symbol.
 from __future__ import annotations
 
 import datetime as dt
+import functools
+import operator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark import schemas
@@ -260,8 +262,8 @@ def archive_backfill(spark: SparkSession, instruments: DataFrame, trades: DataFr
     Loaded rows are dated by the UTC date of their time. Only the dates they touch are
     written, under ``<root>/trades``: each such date's stored rows (other symbols
     included) plus the loaded rows, so the folder holds whole date partitions that
-    replace the stored ones; one-minute bars of the loaded rows go to
-    ``<root>/bars_1m``. A file loads whole or not at all (its status is decided before
+    replace the stored ones; one-minute bars of those days, of all symbols, go to
+    ``<root>/bars_1m``. A line without a usable time can't be dated and is left out. A file loads whole or not at all (its status is decided before
     any row is read); one bad file does not stop the rest; only the files of planned
     days that pass both checks are decoded (``backfill_loads``). Returns (per
     symbol-day status, the trade store after the backfill, root). Running again on that
@@ -270,10 +272,66 @@ def archive_backfill(spark: SparkSession, instruments: DataFrame, trades: DataFr
     plan = joins.backfill_plan(instruments, trades, audit.select("sym", "day").distinct(), today, days)
     decoded = backfill_loads(plan, audit, status, files, venue)
     st = backfill_status(plan, audit, status, decoded)
-    loaded = decoded.select(*TRADE_COLUMNS).withColumn("date", utc_day("time"))
+    loaded = decoded.where("time is not null").select(*TRADE_COLUMNS).withColumn("date", utc_day("time"))
     after = write_touched_dates(spark, trades, loaded, f"{root}/trades")
-    bars = bar_ops.trade_bars(loaded, 60).select(
+    days = F.broadcast(loaded.select(F.col("date").alias("_day")).distinct())
+    bars = bar_ops.trade_bars(after.join(days, utc_day("time") == F.col("_day"), "left_semi"), 60).select(
         F.col("bar").alias("time"), "sym", "open", "high", "low", "close", "vwap", "vol", "trades",
         "buyVol", "sellVol", "imbalance", F.col("day").alias("date"))
     write_table(bars, f"{root}/bars_1m", ["sym", "time"])
     return st, after, root
+
+
+# Measures that stored one-minute bars hold, by table.
+STORED_MEASURES = {
+    "bar": ["open", "high", "low", "close", "vwap", "vol", "trades", "buyVol", "sellVol", "imbalance"],
+    "quoteBar": ["bid", "ask", "bidSize", "askSize"],
+}
+
+
+def _differs(stored: Column, fresh: Column) -> Column:
+    """Whether a stored measure is off by more than a billionth of the larger of 1 and its size."""
+    off = F.abs(stored - fresh) > F.lit(1e-9) * F.greatest(F.lit(1.0), F.abs(stored))
+    return ~stored.eqNullSafe(fresh) & F.coalesce(off, F.lit(True))
+
+
+def compare_bars(fresh: DataFrame, stored_bars: DataFrame, table: str) -> DataFrame:
+    """State of the stored one-minute bars of each symbol-day against ``fresh`` ones.
+
+    ``missing`` minutes are only in the fresh bars, ``extra`` ones only in the stored, and a minute
+    is ``changed`` if any stored copy of it differs in a measure. Stored rows belong to the UTC day
+    of their time, whatever date they are filed under."""
+    measures = STORED_MEASURES[table]
+    ours = fresh.select("sym", F.col("bar").alias("time"), F.struct(*measures).alias("_fresh"))
+    theirs = stored_bars.select("sym", "time", F.struct(*measures).alias("_stored"))
+    differs = functools.reduce(operator.or_, [_differs(F.col(f"_stored.{c}").cast("double"), F.col(f"_fresh.{c}").cast("double")) for c in measures])
+    minutes = theirs.join(ours, ["sym", "time"], "full").groupBy("sym", "time").agg(
+        F.bool_or(F.col("_fresh").isNotNull()).alias("_f"), F.bool_or(F.col("_stored").isNotNull()).alias("_s"),
+        F.bool_or(F.col("_fresh").isNotNull() & F.col("_stored").isNotNull() & differs).alias("_c"))
+    days = minutes.groupBy("sym", utc_day("time").alias("day")).agg(
+        F.count_if("_f").alias("fresh_bars"), F.count_if("_s").alias("stored_bars"), F.count_if(F.expr("_f and not _s")).alias("missing"),
+        F.count_if(F.expr("_s and not _f")).alias("extra"), F.count_if("_c").alias("changed"))
+    status = (F.when(F.col("fresh_bars") == 0, "no_ticks").when(F.col("stored_bars") == 0, "absent")
+              .when(F.expr("missing + extra + changed > 0"), "stale").otherwise("current"))
+    return days.select(F.lit(table).alias("table_name"), "*", status.alias("status"))
+
+
+def refresh_bars(fresh: DataFrame, stored_bars: DataFrame, table: str, path: str) -> tuple[DataFrame, DataFrame]:
+    """Bring stored one-minute bars up to date; returns (report, the table after it).
+
+    The report is that of ``compare_bars``. Absent and stale symbol-days get their fresh bars.
+    Only dates that lose or gain rows are written, under ``path``, each with the kept bars of
+    other symbols; the other dates are read from the stored table as they are."""
+    spark = fresh.sparkSession
+    fresh = materialize(fresh)
+    report = materialize(compare_bars(fresh, stored_bars, table))
+    due = broadcast_if_small(report.where("status in ('absent', 'stale')").select("sym", F.col("day").alias("_day")))
+    outdated = lambda df, how: df.join(due, (df["sym"] == due["sym"]) & (utc_day(df["time"]) == due["_day"]), how)
+    new = fresh.select(F.col("bar").alias("time"), "sym", *STORED_MEASURES[table], F.col("day").alias("date"))
+    new = outdated(new, "left_semi").select(*stored_bars.columns)
+    dates = broadcast_if_small(outdated(stored_bars, "left_semi").select("date").union(new.select("date")).distinct())
+    on_date = lambda df, how: df.join(dates, df["date"].eqNullSafe(dates["date"]), how)
+    kept = outdated(on_date(stored_bars, "left_semi"), "left_anti")
+    write_table(kept.unionByName(new), path, ["sym", "time"])
+    written = spark.read.schema(stored_bars.schema).parquet(path)
+    return report, on_date(stored_bars, "left_anti").unionByName(written)

@@ -200,20 +200,24 @@ def ticks_to_quotes(messages: DataFrame) -> DataFrame:
     return out.withColumn("date", utc_day("time"))
 
 
-def bus_trade_records(messages: DataFrame) -> DataFrame:
-    """Trade messages the recorder considers: a JSON object on a ``ticks/`` topic with
-    venue, symbol and an integer trade_id. Keeps the payload and trade_ts."""
+def recorder_messages(messages: DataFrame) -> DataFrame:
+    """Every message on a ``ticks/`` topic, as the recorder reads it: ``usable`` if its payload
+    is a JSON object with venue, symbol and an integer trade_id."""
     b = _bus(messages.where(F.col("topic").startswith("ticks/")))
     v = F.col("_v")
-    return (b.select("seq", "arrival", "payload",
-                     J.text(v, "$.venue").alias("venue"),
-                     J.text(v, "$.symbol").alias("symbol"),
-                     J.integer(v, "$.trade_id").alias("trade_id"),
-                     epoch_ms(J.number(v, "$.trade_ts")).alias("trade_ts"),
-                     J.is_object(v, "$").alias("_obj"))
-            .where(F.col("_obj") & F.col("venue").isNotNull() & F.col("symbol").isNotNull()
-                   & F.col("trade_id").isNotNull())
-            .drop("_obj"))
+    read = b.select("seq", "arrival", "payload",
+                    J.text(v, "$.venue").alias("venue"),
+                    J.text(v, "$.symbol").alias("symbol"),
+                    J.integer(v, "$.trade_id").alias("trade_id"),
+                    epoch_ms(J.number(v, "$.trade_ts")).alias("trade_ts"),
+                    J.is_object(v, "$").alias("_obj"))
+    usable = F.col("_obj") & F.col("venue").isNotNull() & F.col("symbol").isNotNull() & F.col("trade_id").isNotNull()
+    return read.withColumn("usable", usable).drop("_obj")
+
+
+def bus_trade_records(messages: DataFrame) -> DataFrame:
+    """The trade messages that the recorder can use. Keeps the payload and trade_ts."""
+    return recorder_messages(messages).where("usable").drop("usable")
 
 
 def topic_fanout(trades: DataFrame, quotes: DataFrame) -> DataFrame:
