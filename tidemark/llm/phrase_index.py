@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from tidemark.session import broadcast_if_small, fresh_path, stored
 
 # Bytes of text in an index segment (one text at least), and of phrases searched at a time.
-SEGMENT_BYTES = 4_000_000
-BLOCK_BYTES = 16_000_000
+SEGMENT_BYTES = 2_000_000
+BLOCK_BYTES = 1_000_000
 # Words hold digits, letters and all other characters beyond ASCII; A-Z is lower-cased.
 _WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
 
@@ -35,19 +35,31 @@ def split_words(text: str | None) -> list[bytes]:
     return (text or "").encode().translate(_WORD_BYTES).split()
 
 
-def _segment(keys: list, texts: list[list[bytes]]) -> dict:
-    """Postings of some texts. A word's place counts all words before it in the segment,
-    and one unused place after each text, so no phrase runs on into the next text."""
-    numbers: defaultdict[bytes, int] = defaultdict()
-    numbers.default_factory = numbers.__len__
-    lengths = np.array([len(t) for t in texts])
-    total = int(lengths.sum())
-    word = np.fromiter((n for t in texts for n in map(numbers.__getitem__, t)), np.int64, total)
-    place = np.arange(total) + np.repeat(np.arange(len(texts)), lengths)
-    postings = np.sort(word << 32 | place)
-    return {"keys": keys, "lengths": lengths.tolist(), "words": b" ".join(numbers),
-            "counts": np.bincount(word, minlength=len(numbers)).astype(np.int32).tobytes(),
-            "places": postings.astype(np.int32).tobytes()}
+class _Segment:
+    """Postings of some texts, gathered text by text. Of a text only the numbers of its words are kept."""
+
+    def __init__(self):
+        self.keys, self.texts, self.size = [], [], 0
+        self.numbers: defaultdict[bytes, int] = defaultdict()
+        self.numbers.default_factory = self.numbers.__len__
+
+    def add(self, key, text: str | None) -> None:
+        words = split_words(text)
+        self.keys.append(key)
+        self.texts.append(np.fromiter(map(self.numbers.__getitem__, words), np.int32, len(words)))
+        self.size += len(text or "") + 16
+
+    def row(self) -> dict:
+        """The index row. A word's place counts all words before it in the segment, and one
+        unused place after each text, so no phrase runs on into the next text."""
+        lengths = np.array([len(t) for t in self.texts])
+        word = np.concatenate(self.texts).astype(np.int64)
+        place = np.arange(len(word)) + np.repeat(np.arange(len(lengths)), lengths)
+        counts = np.bincount(word, minlength=len(self.numbers)).astype(np.int32)
+        word = word << 32 | place
+        word.sort()
+        return {"keys": self.keys, "lengths": lengths.tolist(), "words": b" ".join(self.numbers),
+                "counts": counts.tobytes(), "places": word.astype(np.int32).tobytes()}
 
 
 def build_index(docs: DataFrame, key: str | Column = "doc_id", text: str | Column = "text") -> DataFrame:
@@ -64,23 +76,20 @@ def build_index(docs: DataFrame, key: str | Column = "doc_id", text: str | Colum
     kind = pa.list_(pa.int64()) if schema.startswith("keys array<bigint>") else None
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, texts, size = [], [], 0
+        segment = _Segment()
 
         def flush() -> pa.RecordBatch:
-            row = _segment(keys, texts)
+            row = segment.row()
             return pa.RecordBatch.from_arrays(
                 [pa.array([row["keys"]], kind), pa.array([row["lengths"]], pa.list_(pa.int32())),
                  *(pa.array([row[c]], pa.binary()) for c in ("words", "counts", "places"))], names=list(row))
         for batch in batches:
             for k, t in zip(batch["key"].to_pylist(), batch["text"]):
-                t = t.as_py()
-                keys.append(k)
-                texts.append(split_words(t))
-                size += len(t or "") + 16
-                if size >= SEGMENT_BYTES:
+                segment.add(k, t.as_py())
+                if segment.size >= SEGMENT_BYTES:
                     yield flush()
-                    keys, texts, size = [], [], 0
-        if keys:
+                    segment = _Segment()
+        if segment.keys:
             yield flush()
     path = fresh_path(docs.sparkSession, "phrase-index")
     rows.mapInArrow(build, schema).withColumn("segment", F.monotonically_increasing_id()).write.parquet(path)
@@ -183,8 +192,8 @@ def search(index: DataFrame, items: DataFrame, width: int = 13, reach: int | Non
     within ``reach`` words of its rarest word, in any order.
 
     The items are the query set: they go to the tasks in blocks of ``BLOCK_BYTES``, however
-    many there are, and each block is searched in the whole index. Items without words match
-    nothing.
+    many there are, and each block is searched in the whole index; its matches are stored before
+    the next one is sent. Items without words match nothing.
     """
     spark = index.sparkSession
     items = items.select(F.col(item_id).cast("string").alias("item_id"), F.col(text).alias("text"))
@@ -193,7 +202,9 @@ def search(index: DataFrame, items: DataFrame, width: int = 13, reach: int | Non
     found = spark.createDataFrame([], _MATCH)
     for block in range(blocks):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        found = found.union(_search_block(index, spark.sparkContext.broadcast(phrases(own, width)), reach))
+        shared = spark.sparkContext.broadcast(phrases(own, width))
+        found = found.union(stored(_search_block(index, shared, reach), "matches"))
+        shared.destroy()
     return found
 
 
@@ -223,27 +234,29 @@ def _search_block(index: DataFrame, shared, reach: int | None) -> DataFrame:
     return index.select("segment", "lengths", "words", "counts", "places").mapInArrow(find, _MATCH)
 
 
-def overlap(docs: DataFrame, items: DataFrame, width: int = 13, key: str | Column = "doc_id") -> DataFrame:
+def overlap(docs: DataFrame, items: DataFrame, width: int = 13, key: str | Column = "doc_id", reach: int | None = None) -> DataFrame:
     """How much of every text of ``docs`` (key, text) is made of phrases of the ``items``.
 
     One row per row of ``docs``: key, ``n_words``, ``n_hit`` (words inside any occurrence),
-    ``items`` (sorted ids of the items with occurrences). Texts without words have zeros and
-    an empty list; repeated rows and keys stay apart.
+    ``items`` (sorted ids of the items with occurrences), and with ``reach`` also ``near``, the
+    items of which all words of a phrase lie within ``reach`` words of its rarest one. Texts
+    without words have zeros and empty lists; repeated rows and keys stay apart.
     """
     index = build_index(docs, key)
-    places = F.sort_array(F.collect_list(F.struct("first", "past")))
+    places = F.sort_array(F.collect_list(F.when(F.col("exact"), F.struct("first", "past"))))
     start = F.struct(F.lit(0).alias("hit"), F.lit(0).alias("past"))
     covered = F.aggregate("places", start, lambda a, x: F.struct(
         (a["hit"] + F.greatest(x["past"] - F.greatest(x["first"], a["past"]), F.lit(0))).alias("hit"),
         F.greatest(a["past"], x["past"]).alias("past")))["hit"]
-    found = (search(index, items, width).groupBy("segment", "text")
-             .agg(places.alias("places"), F.sort_array(F.collect_set("item_id")).alias("items"))
-             .select("segment", "text", covered.cast("long").alias("n_hit"), "items"))
+    named = lambda exact: F.sort_array(F.collect_set(F.when(F.col("exact") == exact, F.col("item_id"))))
+    found = (search(index, items, width, reach).groupBy("segment", "text")
+             .agg(places.alias("places"), named(True).alias("items"), named(False).alias("near"))
+             .select("segment", "text", covered.cast("long").alias("n_hit"), "items", "near"))
     texts = (index.select("segment", F.posexplode(F.arrays_zip("keys", "lengths")).alias("text", "of"))
              .select("segment", "text", F.col("of.keys").alias("key"), F.col("of.lengths").cast("long").alias("n_words")))
     return texts.join(found, ["segment", "text"], "left").select(
         "key", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
-        F.coalesce("items", F.array().cast("array<string>")).alias("items"))
+        *[F.coalesce(c, F.array().cast("array<string>")).alias(c) for c in ("items", *["near"] * (reach is not None))])
 
 
 def contaminated(least_share: int = 20) -> Column:

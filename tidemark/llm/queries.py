@@ -126,9 +126,10 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
 
 def document_benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
     """Words of every document that repeat 13 consecutive words of a benchmark item."""
-    found = phrase_index.overlap(_table(spark, root, "documents"), _table(spark, root, "benchmark"), width=13)
+    found = phrase_index.overlap(_table(spark, root, "documents"), _table(spark, root, "benchmark"), width=13, reach=20)
     return found.select(F.col("key").alias("doc_id"), "n_words", F.col("n_hit").cast("long"), F.size("items").cast("long").alias("n_items"),
-                        _sha256(F.array_join("items", ",")).alias("items_sha256"), phrase_index.contaminated().alias("contaminated"))
+                        _sha256(F.array_join("items", ",")).alias("items_sha256"), phrase_index.contaminated().alias("contaminated"),
+                        F.size("near").cast("long").alias("n_near_items"))
 
 
 def shared_conversation_starts(spark: SparkSession, root: str) -> DataFrame:
