@@ -23,10 +23,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 from tokenizers import Tokenizer
 
+from tidemark.llm.word_tokens import SIMPLE, byte_letters, plain_rules
+
 # Stands for the end of a word inside automaton keys; no vocabulary entry holds it.
 END = "\n"
 # Stands for the token before a word's first one.
 START = -1
+# More than the highest token number.
+SPAN = 1 << 32
 # Pieces of text whose ids a worker remembers, and the longest of them in characters.
 REMEMBERED, REMEMBERED_LENGTH = 300_000, 48
 # Token pairs whose compatibility a worker remembers.
@@ -64,8 +68,12 @@ class PrefixEncoder:
             self.spelled[i] = key
             self.automaton.add_word(key, (len(key), i))
         self.automaton.make_automaton()
+        self.lengths = {i: len(key) for i, key in self.spelled.items()}
+        self.plain_word = plain_rules(spec)
+        self.letters = {b: c for c, b in byte_letters().items()}
         self.origins: dict[int, tuple[int, int, int] | None] = {}
-        self.fits: dict[tuple[int, int], bool] = {}
+        # By the tokens' numbers put together: the first one's, from 0 for START, times SPAN, and the second one's.
+        self.fits: dict[int, bool] = {}
         self.words: dict[str, bytes] = {}
         self.pieces: dict[str, bytes] = {}
 
@@ -98,13 +106,12 @@ class PrefixEncoder:
             until, token = origin[0], origin[side]
         return edge
 
-    def _fit(self, pair: tuple[int, int]) -> bool:
+    def _fit(self, left: int, right: int) -> bool:
         """Whether the second token can follow the first (or START) in an encoding.
 
         It can't if two parts that touch at the border would be merged before either is taken
         up on its own side. Equal merges go from left to right.
         """
-        left, right = pair
         fits = self._origin(right) is not None
         if fits and left != START:
             fits = not any(merge[0] < until_left and merge[0] <= until_right
@@ -112,7 +119,7 @@ class PrefixEncoder:
                            if (merge := self.merges.get((a, b))))
         if len(self.fits) >= REMEMBERED_PAIRS:
             self.fits.clear()
-        self.fits[pair] = fits
+        self.fits[(left + 1) * SPAN + right] = fits
         return fits
 
     def _word(self, word: str) -> bytes:
@@ -125,13 +132,13 @@ class PrefixEncoder:
         for end, (length, token) in self.automaton.iter(text):
             before = last[end + 1 - length]
             if before is not None and last[end + 1] is None:
-                pair = before, token
-                if fits[pair] if pair in fits else self._fit(pair):
+                fit = fits.get((before + 1) * SPAN + token)
+                if self._fit(before, token) if fit is None else fit:
                     last[end + 1] = token
         ids, at = [], len(text)
         while at:
             ids.append(last[at])
-            at -= len(self.spelled[last[at]])
+            at -= self.lengths[last[at]]
         found = array("i", ids[::-1]).tobytes()
         self._remember(self.words, word, found)
         return found
@@ -148,6 +155,10 @@ class PrefixEncoder:
         for part in self.added_pattern.split(piece) if self.added_pattern else [piece]:
             if part in self.added:
                 found += np.int32(self.added[part]).tobytes()
+            elif self.plain_word and SIMPLE(part):
+                # Few rules matter for such characters, so the library's normaliser isn't needed.
+                words = self.plain_word.findall(part.lower())
+                found += b"".join([self._word(w if w.isascii() else "".join([self.letters[b] for b in w.encode()])) for w in words])
             elif part:
                 if self.tokenizer.normalizer:
                     part = self.tokenizer.normalizer.normalize_str(part)

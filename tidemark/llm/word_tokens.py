@@ -47,6 +47,16 @@ def token_bytes(token: str) -> bytes:
     return bytes(letters[c] for c in token)
 
 
+def plain_rules(spec: dict) -> regex.Pattern | None:
+    """The pattern that finds words in lower-cased texts of simple characters, if the rules of a
+    tokenizer definition come down to that."""
+    rules = [x["type"] for x in (spec.get("normalizer") or {}).get("normalizers", ())]
+    split = (spec.get("pre_tokenizer") or {}).get("pretokenizers", ())
+    if rules == NORMAL_FORM and [x["type"] for x in split] == WORDS:
+        return regex.compile(split[0]["pattern"]["Regex"])
+    return None
+
+
 class WordTokens:
     """Encoder of a tokenizer definition (the text of its JSON file) whose words end in a mark.
 
@@ -65,11 +75,8 @@ class WordTokens:
             raise ValueError("the vocabulary marks no word ends, so its words can hold spaces")
         self.special = [t["content"] for t in spec.get("added_tokens", ())]
         self.known: dict[str, bytes] = {}
-        rules = [x["type"] for x in (spec.get("normalizer") or {}).get("normalizers", ())]
-        split = (spec.get("pre_tokenizer") or {}).get("pretokenizers", ())
-        self.merger = None
-        if rules == NORMAL_FORM and [x["type"] for x in split] == WORDS:
-            self.word = regex.compile(split[0]["pattern"]["Regex"])
+        self.word, self.merger = plain_rules(spec), None
+        if self.word:
             letters, ranks = byte_letters(), {}
             for token, i in model["vocab"].items():
                 ends = token.endswith(self.suffix) and token != self.suffix
