@@ -1,6 +1,7 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from tests.llm.texts import documents, words
@@ -64,3 +65,18 @@ def test_no_rows_and_no_texts(spark):
     docs = documents(spark, [None, "", "a"])
     assert removed(remove_repeated_passages(docs)) == [(b"", []), (b"", []), (b"a", [])]
     assert remove_repeated_passages(docs.limit(0)).collect() == []
+
+
+def test_texts_without_shared_passages_are_told_apart():
+    rng = random.Random(8)
+    for _ in range(300):
+        passage = bytes(rng.choices(b"ab", k=rng.randrange(12, 30)))
+        texts = [bytes(rng.choices(b"abcd", k=rng.randrange(9))) + passage[rng.randrange(9):] + bytes(rng.choices(b"abcd", k=rng.randrange(30)))
+                 for _ in range(rng.randrange(1, 5))]
+        whole = repeated_passages.SEPARATOR.join(texts)
+        starts = repeated_passages.shared_starts(whole, 12)
+        windows = [whole[i:i + 12] for i in range(len(whole) - 11)]
+        assert starts.tolist() == [i for i, w in enumerate(windows) if windows.count(w) > 1 and repeated_passages.SEPARATOR not in w]
+        bases = np.cumsum([0] + [len(t) + 1 for t in texts])
+        sharing = set(np.searchsorted(bases, starts, side="right") - 1)
+        assert sharing <= {k for k, may in enumerate(repeated_passages.may_share(texts, 12)) if may}

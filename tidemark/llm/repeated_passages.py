@@ -28,6 +28,8 @@ CUTS = ((1, 256), (6, 16), (6, 1))
 BLOCK_STARTS = 1 << 19
 # Different text of one cell that a single suffix array takes.
 CELL_BYTES = 1 << 18
+# Pieces of a cell up to which each is first looked up in the others.
+FEW = 64
 # No UTF-8 text holds this byte, so it separates pieces.
 SEPARATOR = b"\xff"
 
@@ -107,15 +109,49 @@ def suffix_order(text: bytes) -> list[int]:
 
 def shared_starts(text: bytes, width: int) -> np.ndarray:
     """Starts, ascending, of the ``width`` bytes that occur elsewhere in ``text`` too and hold no separator."""
-    order = suffix_order(text)
-    heads = [text[i:i + width] for i in order]
+    if len(text) <= width:
+        return np.zeros(0, np.int64)
+    order = np.array(suffix_order(text))
+    order = order[order <= len(text) - width]
+    hashes = _window_hashes(text, width)
     found = set()
-    for k in range(1, len(order)):
-        if heads[k] == heads[k - 1] and len(heads[k]) == width and SEPARATOR not in heads[k]:
-            found.update(order[k - 1:k + 1])
+    for k in np.flatnonzero(hashes[order[1:]] == hashes[order[:-1]]).tolist():
+        a, b = order[k:k + 2].tolist()
+        if text[a:a + width] == text[b:b + width] and SEPARATOR not in text[a:a + width]:
+            found |= {a, b}
     return np.array(sorted(found), dtype=np.int64)
 
 
+def _window_hashes(text: bytes, width: int) -> np.ndarray:
+    """A hash of every ``width`` bytes of ``text``, put together from hashes of 1, 2, 4 ... bytes."""
+    power = np.frombuffer(text, np.uint8).astype(np.uint64) + np.uint64(1)
+    size, done, found = 1, 0, np.zeros(len(text) + 1, np.uint64)
+    while size <= width:
+        if width & size:
+            kept = len(text) - done - size + 1
+            found = found[:kept] * np.uint64(pow(0x9E3779B97F4A7C15, size, 1 << 64)) + power[done:done + kept]
+            done += size
+        power = power[:-size] * np.uint64(pow(0x9E3779B97F4A7C15, size, 1 << 64)) + power[size:]
+        size *= 2
+    return found
+
+
+def may_share(texts: list[bytes], width: int) -> list[bool]:
+    """Which of ``texts`` may hold ``width`` bytes that also start elsewhere in them.
+
+    Such a passage holds one of the blocks, three quarters as long, that start at regular
+    distances in its text; so a text none of whose blocks is found elsewhere shares nothing.
+    """
+    size = width - width // 4
+    whole, start, found = SEPARATOR.join(texts), 0, []
+    for text in texts:
+        found.append(any(
+            whole.find(block) != start + k or whole.find(block, start + k + 1) >= 0
+            for k in range(0, len(text) - size + 1, width - size + 1) for block in [text[k:k + size]]))
+        start += len(text) + 1
+    return found
+
+
 def joined_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The union of spans (starts ascending) as separate spans."""
     if not len(starts):
@@ -184,7 +220,7 @@ def _cut(texts: DataFrame, width: int, hashes: int, most: int) -> DataFrame:
                         rows = []
             yield pd.DataFrame(rows, columns=columns)
     columns = ["key", "cell", "digest", "start", "end", "inner"]
-    return texts.mapInPandas(cut, "key long, cell long, digest long, start long, end long, inner boolean")
+    return texts.mapInPandas(cut, "key long, cell long, digest long, start int, end int, inner boolean")
 
 
 def _compare(cells: DataFrame, width: int) -> DataFrame:
@@ -202,8 +238,11 @@ def _compare(cells: DataFrame, width: int) -> DataFrame:
         for batch in batches:
             held, size = [], 0
             for cell, members in zip(batch["cell"], batch["members"]):
-                held += [(cell, m["digest"], bytes(m["text"])) for m in members]
-                size += sum(len(m["text"]) for m in members)
+                own = [(cell, m["digest"], bytes(m["text"])) for m in members]
+                if len(own) <= FEW:
+                    own = [m for m, shares in zip(own, may_share([m[2] for m in own], width)) if shares]
+                held += own
+                size += sum(len(m[2]) for m in own)
                 if size >= CELL_BYTES:
                     yield found(held)
                     held, size = [], 0
