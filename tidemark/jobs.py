@@ -187,8 +187,10 @@ def normalize_quotes_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_messages_job(spark: SparkSession, root: str) -> DataFrame:
-    """Accept/reject verdict with reason for every bus message."""
-    return feed.validate_messages(_store(spark, root).table("bus_messages"))
+    """Accept/reject verdict with reason for every bus message; rejected ones go to a quarantine table."""
+    messages = _store(spark, root).table("bus_messages")
+    feed.quarantine(messages).write.parquet(fresh_path(spark, "quarantine"))
+    return feed.validate_messages(messages)
 
 
 def ticks_to_trades_job(spark: SparkSession, root: str) -> DataFrame:
@@ -202,9 +204,11 @@ def ticks_to_quotes_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def topic_fanout_job(spark: SparkSession, root: str) -> DataFrame:
-    """Normalised trades and quotes routed to outbound topics."""
+    """Normalised trades and quotes written to their outbound topics, and read back from there."""
     env = _store(spark, root).table("feed_envelopes")
-    return feed.topic_fanout(feed.normalize_trades(env), feed.normalize_quotes(env))
+    path = fresh_path(spark, "outbound")
+    feed.write_outbound(feed.topic_fanout(feed.normalize_trades(env), feed.normalize_quotes(env)), path)
+    return feed.read_outbound(spark, path)
 
 
 # --- integrity ------------------------------------------------------------------------
@@ -447,8 +451,11 @@ def candle_direction_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dashboard_snapshot_job(spark: SparkSession, root: str) -> DataFrame:
-    """Chart view of every symbol over all days with markers at their nearest bars."""
-    return views.dashboard_snapshot(_chart_bars(spark, root, 60), _store(spark, root).table("markers"), 14)
+    """Chart view of every symbol over all days with markers at their nearest bars; the summary
+    of each symbol's session is written beside it."""
+    chart, summary = views.dashboard(_chart_bars(spark, root, 60), _store(spark, root).table("markers"), 14)
+    summary.write.parquet(fresh_path(spark, "session-summary"))
+    return chart
 
 
 # --- store maintenance ----------------------------------------------------------------
@@ -482,19 +489,26 @@ def archive_backfill_job(spark: SparkSession, root: str) -> DataFrame:
 
 def retention_prune_job(spark: SparkSession, root: str) -> DataFrame:
     """Remove days older than 30 days before 2026-03-12 from every tick and bar table."""
+    return maintenance.retention_prune(spark, _dated_tables(spark, root), "2026-03-12", 30)
+
+
+def _dated_tables(spark: SparkSession, root: str) -> dict[str, tuple[str, DataFrame]]:
+    """Folder and rows of every table that is kept by date."""
     s = _store(spark, root)
-    tables = {n: s.table(n) for n in ("trades", "quotes", "bars_1m", "quote_bars_1m")}
-    return maintenance.retention_prune(spark, tables, "2026-03-12", 30)
+    return {n: (f"{root}/{n}.parquet", s.table(n)) for n in ("trades", "quotes", "bars_1m", "quote_bars_1m")}
 
 
 def startup_recovery_job(spark: SparkSession, root: str) -> DataFrame:
-    """Prune, backfill, bridge and fill per symbol, as at start-up on 2026-03-12."""
+    """Prune all tables, then backfill, bridge and fill trades per symbol, as at start-up on 2026-03-12."""
+    maintenance.retention_prune(spark, _dated_tables(spark, root), "2026-03-12", 30)
     s, files, audit, status = _backfill_inputs(spark, root)
     hist = history.history_trades(s.table("history_pages"), DEFAULT_VENUE)
     live = feed.ticks_to_trades(s.table("bus_messages"))
     kept, added, report = maintenance.recovery_steps(s.table("instruments"), s.trades(), audit, status,
                                                      files, DEFAULT_VENUE, hist, live, "2026-03-12", 30, 30)
-    maintenance.write_touched_dates(spark, kept, added, fresh_path(spark, "recovered-trades"))
+    added = materialize(added)
+    after = maintenance.write_touched_dates(spark, kept, added, fresh_path(spark, "recovered-trades"))
+    maintenance.write_day_bars(after, added, fresh_path(spark, "recovered-bars"))
     return report
 
 

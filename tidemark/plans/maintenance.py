@@ -23,6 +23,7 @@ from tidemark.functions.timeexpr import utc_day
 from tidemark.operators import bars as bar_ops
 from tidemark.operators import integrity, joins
 from tidemark.operators.dedup import unique_quotes, unique_trades
+from tidemark.plans import versions
 from tidemark.session import broadcast_if_small, fresh_path, materialize
 from tidemark.sources import archive
 
@@ -202,14 +203,25 @@ def retention_split(tables: dict[str, DataFrame], today, days: int = 30):
     return kept, report
 
 
-def retention_prune(spark: SparkSession, tables: dict[str, DataFrame], today, days: int = 30) -> DataFrame:
-    """Write the retained version of every table (dates >= cutoff) and report what was
-    removed per (table_name, date)."""
-    kept, report = retention_split(tables, today, days)
-    root = fresh_path(spark, "retained")
-    for name, df in kept.items():
-        df.write.mode("errorifexists").partitionBy("date").parquet(f"{root}/{name}")
-    return report
+def retention_prune(spark: SparkSession, tables: dict[str, tuple[str, DataFrame]], today, days: int = 30,
+                    path: str | None = None) -> DataFrame:
+    """Drop the dates before ``today`` - ``days`` from every table (name: folder and rows).
+
+    A manifest of the dates that stay is written to ``path``; no retained row is copied, and the
+    expired folders are left to the owner of the storage. Returns one row per (table_name, date)
+    dropped."""
+    manifest = materialize(functools.reduce(DataFrame.unionByName, [
+        versions.list_dates(name, source, rows) for name, (source, rows) in tables.items()]))
+    kept, removed = versions.prune_dates(manifest, _as_date(today), days)
+    kept.write.parquet(path or fresh_path(spark, "manifest"))
+    return removed
+
+
+def write_day_bars(trades: DataFrame, added: DataFrame, path: str) -> None:
+    """One-minute bars, of all symbols, of the UTC days that ``added`` trades lie on, by date."""
+    days = broadcast_if_small(added.select(utc_day("time").alias("_day")).distinct())
+    bars = bar_ops.trade_bars(trades.join(days, utc_day("time") == F.col("_day"), "left_semi"), 60)
+    write_table(bars.select(F.col("bar").alias("time"), "sym", *STORED_MEASURES["bar"], F.col("day").alias("date")), path, ["sym", "time"])
 
 
 def recovery_steps(instruments: DataFrame, trades: DataFrame, audit: DataFrame, status: DataFrame,
@@ -274,11 +286,7 @@ def archive_backfill(spark: SparkSession, instruments: DataFrame, trades: DataFr
     st = backfill_status(plan, audit, status, decoded)
     loaded = decoded.where("time is not null").select(*TRADE_COLUMNS).withColumn("date", utc_day("time"))
     after = write_touched_dates(spark, trades, loaded, f"{root}/trades")
-    days = F.broadcast(loaded.select(F.col("date").alias("_day")).distinct())
-    bars = bar_ops.trade_bars(after.join(days, utc_day("time") == F.col("_day"), "left_semi"), 60).select(
-        F.col("bar").alias("time"), "sym", "open", "high", "low", "close", "vwap", "vol", "trades",
-        "buyVol", "sellVol", "imbalance", F.col("day").alias("date"))
-    write_table(bars, f"{root}/bars_1m", ["sym", "time"])
+    write_day_bars(after, loaded, f"{root}/bars_1m")
     return st, after, root
 
 

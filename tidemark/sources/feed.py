@@ -8,7 +8,7 @@ decoded JVM-side through VARIANT, with rejects kept and labelled instead of rais
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import jsonexpr as J
@@ -235,7 +235,20 @@ def topic_fanout(trades: DataFrame, quotes: DataFrame) -> DataFrame:
     return route(trades, "ticks/", t_fields).unionByName(route(quotes, "quotes/", q_fields))
 
 
+# Messages of one topic, by seq, that a single file of the outbound sink holds at most.
+FILE_SPAN = 1 << 18
+
+
 def write_outbound(messages: DataFrame, path: str) -> None:
-    """Write outbound messages grouped by topic (one folder per topic)."""
-    (messages.repartition("topic").sortWithinPartitions("topic", "seq")
+    """Write outbound messages to the sink at ``path``: a folder per topic, in seq order within a file.
+
+    A busy topic is split by ranges of seq over several writers. A task that runs again replaces
+    its own files, so each message is there once."""
+    part = F.floor(F.col("seq") / FILE_SPAN)
+    (messages.repartition("topic", part).sortWithinPartitions("topic", "seq")
      .write.mode("errorifexists").partitionBy("topic").json(path))
+
+
+def read_outbound(spark: SparkSession, path: str) -> DataFrame:
+    """All messages of the sink at ``path``."""
+    return spark.read.schema("seq long, topic string, value string").json(path).select("seq", "topic", "value")
