@@ -20,8 +20,7 @@ from tidemark.session import fresh_path
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents whose text is in no known language: null, empty and without letters."""
-    found = detect_language(docs, learn_languages(docs))
-    return docs.withColumn("__found", found).where(F.col("__found.lang_pred") != UNKNOWN).drop("__found")
+    return docs.where(detect_language(docs, learn_languages(docs))["lang_pred"] != UNKNOWN)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -40,7 +39,9 @@ def mask_people(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Token ids of each document, and the text that a model trained on them would see."""
+    """Token ids of each document, and the text that a model trained on them would see.
+
+    Of the other columns, doc_id, lang and source stay."""
     codec = Codec(spark, vocabulary_path())
     return (docs.select("doc_id", "lang", "source", codec.encode("text").alias("token_ids"))
             .withColumn("n_tokens", F.size("token_ids")).withColumn("decoded", codec.decode("token_ids")))
