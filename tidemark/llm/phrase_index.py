@@ -11,11 +11,12 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.session import broadcast_if_small, fresh_path, stored
@@ -30,6 +31,22 @@ _SEGMENT = "keys array<{key}>, lengths array<int>, words binary, counts binary,
 _MATCH = "segment long, text int, item_id string, first int, past int, exact boolean"
 
 
+# Texts, and index segments, that pass to Python at a time; a segment takes several MB.
+TEXTS_AT_ONCE, SEGMENTS_AT_ONCE = 500, 2
+
+
+@contextmanager
+def _rows_at_once(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Jobs that run inside hand ``rows`` rows at a time to Python."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def split_words(text: str | None) -> list[bytes]:
     """The words of a text (null: none) in UTF-8."""
     return (text or "").encode().translate(_WORD_BYTES).split()
@@ -92,7 +109,8 @@ def build_index(docs: DataFrame, key: str | Column = "doc_id", text: str | Colum
         if segment.keys:
             yield flush()
     path = fresh_path(docs.sparkSession, "phrase-index")
-    rows.mapInArrow(build, schema).withColumn("segment", F.monotonically_increasing_id()).write.parquet(path)
+    with _rows_at_once(docs.sparkSession, TEXTS_AT_ONCE):
+        rows.mapInArrow(build, schema).withColumn("segment", F.monotonically_increasing_id()).write.parquet(path)
     return docs.sparkSession.read.parquet(path)
 
 
@@ -203,7 +221,8 @@ def search(index: DataFrame, items: DataFrame, width: int = 13, reach: int | Non
     for block in range(blocks):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
         shared = spark.sparkContext.broadcast(phrases(own, width))
-        found = found.union(stored(_search_block(index, shared, reach), "matches"))
+        with _rows_at_once(spark, SEGMENTS_AT_ONCE):
+            found = found.union(stored(_search_block(index, shared, reach), "matches"))
         shared.destroy()
     return found
 
