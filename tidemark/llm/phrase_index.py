@@ -36,7 +36,7 @@ TEXTS_AT_ONCE, SEGMENTS_AT_ONCE = 500, 2
 
 
 @contextmanager
-def _rows_at_once(spark: SparkSession, rows: int) -> Iterator[None]:
+def rows_at_once(spark: SparkSession, rows: int) -> Iterator[None]:
     """Jobs that run inside hand ``rows`` rows at a time to Python."""
     setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
     before = spark.conf.get(setting)
@@ -109,7 +109,7 @@ def build_index(docs: DataFrame, key: str | Column = "doc_id", text: str | Colum
         if segment.keys:
             yield flush()
     path = fresh_path(docs.sparkSession, "phrase-index")
-    with _rows_at_once(docs.sparkSession, TEXTS_AT_ONCE):
+    with rows_at_once(docs.sparkSession, TEXTS_AT_ONCE):
         rows.mapInArrow(build, schema).withColumn("segment", F.monotonically_increasing_id()).write.parquet(path)
     return docs.sparkSession.read.parquet(path)
 
@@ -221,7 +221,7 @@ def search(index: DataFrame, items: DataFrame, width: int = 13, reach: int | Non
     for block in range(blocks):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
         shared = spark.sparkContext.broadcast(phrases(own, width))
-        with _rows_at_once(spark, SEGMENTS_AT_ONCE):
+        with rows_at_once(spark, SEGMENTS_AT_ONCE):
             found = found.union(stored(_search_block(index, shared, reach), "matches"))
         shared.destroy()
     return found
