@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.language_filters import UNKNOWN, detect_language, learn_languages
 from tidemark.llm.personal_data import mask_personal_data
-from tidemark.llm.phrase_index import drop_contaminated
+from tidemark.llm.phrase_index import TEXTS_AT_ONCE, drop_contaminated, rows_at_once
 from tidemark.llm.prefix_bpe import Codec
 from tidemark.llm.queries import vocabulary_path
 from tidemark.llm.simhash import drop_near_duplicates
-from tidemark.session import fresh_path
+from tidemark.session import fresh_path, stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -41,10 +41,13 @@ def mask_people(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 def encode_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Token ids of each document, and the text that a model trained on them would see.
 
-    Of the other columns, doc_id, lang and source stay."""
+    Of the other columns, doc_id, lang and source stay. The result is written here already, since
+    only a job that runs inside can limit how many texts a worker gets at a time."""
     codec = Codec(spark, vocabulary_path())
-    return (docs.select("doc_id", "lang", "source", codec.encode("text").alias("token_ids"))
+    tokens = (docs.select("doc_id", "lang", "source", codec.encode("text").alias("token_ids"))
             .withColumn("n_tokens", F.size("token_ids")).withColumn("decoded", codec.decode("token_ids")))
+    with rows_at_once(spark, TEXTS_AT_ONCE):
+        return stored(tokens, "token-ids")
 
 
 STAGES = [
