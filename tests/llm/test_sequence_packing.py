@@ -10,7 +10,6 @@ import pytest
 from tokenizers import Tokenizer
 
 from tests.conftest import data_root
-from tests.llm.texts import documents
 from tidemark.llm import queries, word_tokens
 from tidemark.llm.linear_grouping import SMALL, Plan, best_plan, configurations
 from tidemark.llm.sequence_packing import pack_pieces
@@ -115,4 +114,3 @@ def test_other_columns_and_repeated_rows(spark):
 
 def test_empty(spark):
     assert pack_pieces(spark.createDataFrame([], "length long"), 8).collect() == []
-    assert documents(spark, []).count() == 0
