@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import bars, features, integrity, joins
-from tidemark.plans import backtest, evaluation, maintenance, ranks, research, views
+from tidemark.plans import backtest, evaluation, forecast, maintenance, ranks, research, sweep, views
 from tidemark.session import fresh_path, materialize
 from tidemark.sources import archive, feed, history
 from tidemark.sources.store import TickStore, store_scan
@@ -585,3 +585,17 @@ def feature_rank_correlation_job(spark: SparkSession, root: str) -> DataFrame:
     rows = [features.feature_table(tb, qb, h=h).withColumn("h", F.lit(h)) for h in (1, 5, 15, 60)]
     return ranks.rank_correlation(functools.reduce(DataFrame.unionByName, rows), research.DEFAULT_FEATURES).select(
         "sym", "feature", "h", "n", "rank_corr")
+
+
+def experiment_sweep_job(spark: SparkSession, root: str) -> DataFrame:
+    """Walk-forward results of the imbalance rule for 16 combinations of bar width, horizon and cost,
+    written as a table."""
+    tb, qb = (materialize(b) for b in feature_bars(spark, root, 60))
+    path = fresh_path(spark, "sweep-results")
+    sweep.parameter_sweep(tb, qb).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
+def forecast_latest_bars_job(spark: SparkSession, root: str) -> DataFrame:
+    """Label forecast of each symbol's newest bar by a model of its whole labelled history, saved as a table."""
+    return forecast.train_and_forecast(*feature_bars(spark, root), fresh_path(spark, "label-models"))

@@ -92,9 +92,10 @@ def join_bars_quotes(trade_bars: DataFrame, quote_bars: DataFrame) -> DataFrame:
 
 
 def feature_table(trade_bars: DataFrame, quote_bars: DataFrame, h: int = 1, w: int = 20,
-                  cost: float = 0.002) -> DataFrame:
+                  cost: float = 0.002, keep_tail: bool = False) -> DataFrame:
     """Bars joined with quote state, then ret, rvol, imbAvg, fwdRet and label, computed
-    over all bars of each symbol-day and trimmed to positions w < p <= n - h."""
+    over all bars of each symbol-day and trimmed to positions w < p <= n - h. With
+    ``keep_tail`` the last h bars, whose forward return isn't known yet, stay."""
     if w < 1 or h < 0:
         raise ValueError(f"need w >= 1 and h >= 0, got w={w}, h={h}")
     df = join_bars_quotes(trade_bars, quote_bars)
@@ -103,5 +104,5 @@ def feature_table(trade_bars: DataFrame, quote_bars: DataFrame, h: int = 1, w: i
     df = with_rolling_imbalance(df, w)
     df = with_forward_return(df, h)
     df = with_label(df, cost)
-    df = trim_warmup_tail(df, w, h)
+    df = trim_warmup_tail(df, w, 0 if keep_tail else h)
     return df.select(*FEATURE_COLUMNS)

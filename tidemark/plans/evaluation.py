@@ -124,8 +124,8 @@ def walk_forward_splits(matrix: DataFrame, n_splits: int = 5, horizon: int = 1,
 
 
 def evaluation_metrics(df: DataFrame, keys: Sequence[str], truth: str = "label",
-                       pred: str = "pred", fwd: str = "fwdRet", cost: float = 0.002) -> DataFrame:
-    """Classification and trading metrics per ``keys``.
+                       pred: str = "pred", fwd: str = "fwdRet", cost: float | Column = 0.002) -> DataFrame:
+    """Classification and trading metrics per ``keys``. ``cost`` is a number or a column.
 
     accuracy = share predicted right; balanced_accuracy = mean recall over the classes
     present in the truth. pos = sign(pred); net = pos*fwd - cost when pos != 0, else 0;
@@ -133,7 +133,7 @@ def evaluation_metrics(df: DataFrame, keys: Sequence[str], truth: str = "label",
     and sharpe_per_bar = mean/population std of net (null when the std is 0)."""
     keys = list(keys)
     pos = F.signum(F.col(pred).cast("double"))
-    net = F.when(pos != 0, pos * F.col(fwd) - F.lit(float(cost))).otherwise(F.lit(0.0))
+    net = F.when(pos != 0, pos * F.col(fwd) - F.lit(cost)).otherwise(F.lit(0.0))
     d = df.select(*keys, F.col(truth).alias("_y"), (F.col(pred) == F.col(truth)).alias("_hit"),
                   pos.alias("_pos"), net.alias("_net"))
     per_class = d.groupBy(*keys, "_y").agg(
@@ -187,7 +187,7 @@ def fold_frame(matrix: DataFrame, n_splits: int, horizon: int, embargo: int, min
 
 
 def summarise_folds(matrix: DataFrame, usable: DataFrame, predictions: DataFrame,
-                    cost: float) -> DataFrame:
+                    cost: float | Column) -> DataFrame:
     """Per-fold and pooled (fold 0) metrics from test-row predictions of usable folds,
     with train and test sizes, skipped-fold counts and a status per symbol. ``usable``
     is the ``fold_summary`` of the matrix."""
@@ -217,7 +217,7 @@ def summarise_folds(matrix: DataFrame, usable: DataFrame, predictions: DataFrame
 
 def walk_forward_evaluate(matrix: DataFrame, signal: Callable[[DataFrame], Column] | None = None,
                           n_splits: int = 5, horizon: int = 1, embargo: int = 0,
-                          min_train: int = 1, cost: float = 0.002,
+                          min_train: int = 1, cost: float | Column = 0.002,
                           threshold: float = 0.1) -> DataFrame:
     """Purged walk-forward evaluation of a rule signal (default: the imbalance rule).
     A rule needs no fitting, but a fold whose training labels hold one class is still
