@@ -11,7 +11,7 @@ import functools
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import bars, features, integrity, joins
+from tidemark.operators import bars, features, integrity, joins, outcomes
 from tidemark.plans import backtest, evaluation, forecast, maintenance, ranks, research, sweep, views
 from tidemark.session import fresh_path, materialize
 from tidemark.sources import archive, feed, history
@@ -599,3 +599,16 @@ def experiment_sweep_job(spark: SparkSession, root: str) -> DataFrame:
 def forecast_latest_bars_job(spark: SparkSession, root: str) -> DataFrame:
     """Label forecast of each symbol's newest bar by a model of its whole labelled history, saved as a table."""
     return forecast.train_and_forecast(*feature_bars(spark, root), fresh_path(spark, "label-models"))
+
+
+# --- what followed a trade or a bar ---------------------------------------------------------------
+
+def trade_cost_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """Spreads paid and price impact per symbol-day, from the quotes at each trade and a minute later."""
+    s = _store(spark, root)
+    return outcomes.trade_cost_report(s.trades(), s.quotes())
+
+
+def barrier_labels_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every one-minute bar with what the trades of the next hour reach first: 0.2 % up, 0.2 % down or neither."""
+    return outcomes.barrier_labels(_store(spark, root).trades())
