@@ -46,6 +46,14 @@ def test_odd_texts(spark, monkeypatch):
     assert by_id[5][0] == "bb" and by_id[6][0] == "cc"
 
 
+def test_copies_of_a_text_change_nothing(spark):
+    docs = labelled(spark)
+    copied = docs.unionByName(docs.where("doc_id < 4").crossJoin(spark.range(500)).drop("id"))
+    for most in (12, 3000):
+        plain, other = (learn_languages(df, per_language=most) for df in (docs, copied))
+        assert plain.languages == other.languages and (plain.slots == other.slots).all() and plain.slots.any()
+
+
 def test_nothing_to_learn_from(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert predict(labelled(spark, 2), learn_languages(empty))[0][2:] == ("und", 0.0)

@@ -90,12 +90,13 @@ def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
     """Fit a filter to ``labelled`` texts; rows with null text or language are left out.
 
     A language holds an n-gram if the n-gram's frequency there is at least ``share`` of its
-    highest frequency in any language. About ``per_language`` texts of each language are
-    used, drawn evenly by a hash of the text (all of them if there are fewer). What reaches
-    the driver is the filter itself, at most one row per slot.
+    highest frequency in any language. About ``per_language`` different texts of each language
+    are used, drawn evenly by their hash (all of them if there are fewer); copies of a text change
+    nothing. What reaches the driver is the filter itself, at most one row per slot.
     """
-    rows = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text")).where("lang is not null and text is not null")
-    known = {r.lang: r["count"] for r in rows.groupBy("lang").count().collect()}
+    rows = (labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text")).where("lang is not null and text is not null")
+            .withColumn("hash", F.xxhash64("text")))
+    known = {r.lang: r["count"] for r in rows.select("lang", "hash").distinct().groupBy("lang").count().collect()}
     languages = sorted(known)
     spark = labelled.sparkSession
     planes = -(-len(languages) // PLANE)
@@ -104,8 +105,8 @@ def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
         return LanguageFilter([], slots, np.zeros(0))
     rates = spark.createDataFrame([(x, k, per_language / known[x]) for k, x in enumerate(languages)],
                                   "lang string, number int, rate double")
-    drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < F.col("rate") * 1_000_003
-    sample = rows.join(F.broadcast(rates), "lang").where(drawn).select("number", "text")
+    drawn = F.pmod("hash", F.lit(1_000_003)) < F.col("rate") * 1_000_003
+    sample = rows.join(F.broadcast(rates), "lang").where(drawn).dropDuplicates(["number", "hash"]).select("number", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         letters = letter_table()
