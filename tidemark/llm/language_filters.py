@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.session import materialize
+
 UNKNOWN = "und"
 # Letters in an n-gram, word ends included.
 ORDER = 4
@@ -118,7 +120,7 @@ def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
                 gram, n = np.unique(grams.view(np.int64), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(gram), number, np.int32)), pa.array(gram), pa.array(n)],
                                                  names=["number", "gram", "n"])
-    counts = sample.mapInArrow(count, "number int, gram long, n long").groupBy("number", "gram").agg(F.sum("n").alias("n"))
+    counts = materialize(sample.mapInArrow(count, "number int, gram long, n long").groupBy("number", "gram").agg(F.sum("n").alias("n")))
     totals = counts.groupBy("number").agg(F.sum("n").alias("total"))
     rated = counts.join(F.broadcast(totals), "number").withColumn("rate", F.col("n") / F.col("total"))
     best = rated.groupBy("gram").agg(F.collect_list(F.struct("number", "rate")).alias("all"), F.max("rate").alias("best"))
