@@ -8,10 +8,11 @@ import tempfile
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import quotes, trades
 from tidemark.session import fresh_path
-from tidemark.streaming import bar_stream, pipelines
+from tidemark.streaming import bar_stream, pipelines, replay
 
 T0 = dt.datetime(2026, 7, 15, 12, 0, tzinfo=dt.timezone.utc)
 
@@ -19,7 +20,8 @@ T0 = dt.datetime(2026, 7, 15, 12, 0, tzinfo=dt.timezone.utc)
 class Landing:
     """A landing folder the test fills one batch file at a time, oldest first."""
 
-    def __init__(self):
+    def __init__(self, numbered=False):
+        self.numbered = numbered
         self.path = tempfile.mkdtemp(prefix="landing-")
         self.n = 0
         self.seq = 0
@@ -35,6 +37,8 @@ class Landing:
         table = pa.table({"seq": pa.array(rows["seq"], pa.int64()),
                           "arrival": pa.array(rows["arrival"], pa.timestamp("us", tz="UTC")),
                           "topic": pa.array(rows["topic"]), "payload": pa.array(rows["payload"])})
+        if self.numbered:
+            table = table.append_column("feed_batch", pa.array([self.n] * len(table), pa.int64()))
         name = os.path.join(self.path, f"batch-{self.n:05d}.parquet")
         pq.write_table(table, name)
         os.utime(name, (1_000_000 + self.n, 1_000_000 + self.n))
@@ -78,6 +82,38 @@ def test_floor_seeded_from_store_sorts_within_batch(spark):
     assert sorted((r.kind, r.id) for r in out.collect()) == [("quote", 9), ("trade", 1), ("trade", 2), ("trade", 3)]
 
 
+def test_batches_read_together_count_one_by_one(spark):
+    land = Landing(numbered=True)
+    for ids in ([5], [3, 5, 6, 6], [9, 8], [10]):
+        land.add([trade(i) for i in ids])
+    kept = pipelines.run_stream_dedup(spark, land.path, floors(spark), fresh_path(spark, "o"), fresh_path(spark, "c"), 9)
+    assert sorted((r.id, r.batch) for r in kept.collect()) == [(5, 0), (6, 1), (8, 2), (9, 2), (10, 3)]
+    history = spark.createDataFrame([("AB", i, T0, "v", 2.0, 1.0, T0, True) for i in range(1, 9)],
+                                    "sym string, tradeID long, time timestamp, venue string, price double, "
+                                    "qty double, eventTime timestamp, buyerMaker boolean")
+    gaps = pipelines.run_gap_repair(spark, land.path, floors(spark, 1), history, fresh_path(spark, "s"),
+                                    fresh_path(spark, "g"), fresh_path(spark, "c"), 9)
+    assert sorted(tuple(g) for g in gaps.collect()) == [(0, "AB", 2, 4, 3), (2, "AB", 7, 7, 1)]
+
+
+def test_late_ticks_are_told_by_their_own_batch(spark):
+    land = Landing(numbered=True)
+    for tid, minute in ((1, 0), (2, 20), (3, 5), (4, 60)):  # the third comes after the watermark has passed 12:10
+        land.add([trade(tid, T0 + dt.timedelta(minutes=minute))])
+    bars = bar_stream.run_bar_stream(spark, land.path, fresh_path(spark, "b"), fresh_path(spark, "c"), max_files_per_trigger=9)
+    assert [r.bar.minute for r in bars.orderBy("bar").collect()] == [0, 20]
+
+
+def test_replay_lands_a_file_per_batch(spark):
+    landing = replay.Landing(spark, spark.range(11).select((F.col("id") * 7).alias("seq")), 2, "t")
+    landing.land_half()
+    assert len(spark.read.parquet(landing.path).inputFiles()) == 3
+    landing.land_rest()
+    files = (spark.read.parquet(landing.path).groupBy(F.input_file_name())
+             .agg(F.min("feed_batch"), F.max("feed_batch"), F.sort_array(F.collect_list("seq"))).collect())
+    assert sorted(tuple(f)[1:] for f in files) == [(k, k, [s * 7 for s in (2 * k, 2 * k + 1) if s < 11]) for k in range(6)]
+
+
 def test_gap_repair_only_on_a_jump_past_the_floor(spark):
     hist = spark.createDataFrame([("AB", i, T0, "v", 2.0, 1.0, T0, True) for i in range(95, 110)],
                                  "sym string, tradeID long, time timestamp, venue string, price double, "

@@ -2,9 +2,10 @@
 
 The watermark of a batch is the latest tick time of earlier batches less a delay. A tick from
 before its own batch's watermark comes too late and is dropped, so a bar whose end the
-watermark has passed is final. What a batch needs of earlier ones lies in small tables with one
-partition per batch: the latest time, and the kept ticks of bars still open. A batch that runs
-again after a failure replaces its own partitions and reads only those of batches before it.
+watermark has passed is final. A micro-batch may hold many batches of the feed. What it needs of
+earlier ones lies in small tables with one partition per micro-batch: the latest time, and the kept
+ticks of bars still open. A micro-batch that runs again after a failure replaces its own partitions
+and reads only those before it.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -62,6 +63,16 @@ def _earlier(spark: SparkSession, path: str, ddl: str, batches: Column) -> DataF
         return spark.createDataFrame([], ddl)
 
 
+def in_time(rows: DataFrame, before: dt.datetime | None, delay: dt.timedelta) -> DataFrame:
+    """Rows not older than the watermark of their batch, ``before`` being the latest time of earlier micro-batches."""
+    batches = rows.groupBy("feed_batch").agg(F.max("time").alias("_latest"))
+    earlier = F.max("_latest").over(Window.orderBy("feed_batch").rowsBetween(Window.unboundedPreceding, -1))
+    marks = batches.select(F.col("feed_batch").alias("_batch"),
+                           (F.greatest(earlier, F.lit(before).cast("timestamp")) - F.lit(delay)).alias("_mark"))
+    return (rows.join(F.broadcast(marks), F.col("feed_batch").eqNullSafe(F.col("_batch")))
+            .where(F.col("_mark").isNull() | (F.col("time") >= F.col("_mark"))).drop("_batch", "_mark"))
+
+
 def run_bar_stream(spark: SparkSession, bus_path: str, out_path: str, checkpoint: str, kind: str = "trade",
                    width_s: int = 60, delay: dt.timedelta = dt.timedelta(minutes=10),
                    max_files_per_trigger: int = 1) -> DataFrame:
@@ -74,7 +85,7 @@ def run_bar_stream(spark: SparkSession, bus_path: str, out_path: str, checkpoint
     ticks_of, columns, build = {"trade": (feed.ticks_to_trades, TRADE_BAR_INPUT, bars.trade_bars),
                                 "quote": (feed.ticks_to_quotes, QUOTE_BAR_INPUT, bars.quote_bars)}[kind]
     id_col = columns[2]
-    flagged = first_copies(ticks_of(bus_stream(spark, bus_path, max_files_per_trigger)).select(*columns, "seq"), id_col)
+    flagged = first_copies(ticks_of(bus_stream(spark, bus_path, max_files_per_trigger)).select(*columns, "seq", "feed_batch"), id_col)
     ticks_ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in flagged.schema if f.name in columns)
     open_path, clock_path = f"{checkpoint}-open", f"{checkpoint}-clock"
 
@@ -82,9 +93,7 @@ def run_bar_stream(spark: SparkSession, bus_path: str, out_path: str, checkpoint
         rows = batch_df.persist()
         before = _earlier(spark, clock_path, "latest timestamp", F.col("batch") < epoch).agg(F.max("latest")).first()[0]
         latest = max(filter(None, [before, rows.agg(F.max("time")).first()[0]]), default=None)
-        kept = rows.where("first").select(*columns)
-        if before is not None:
-            kept = kept.where(F.col("time") >= F.lit(before - delay))
+        kept = in_time(rows, before, delay).where("first").select(*columns)
         waiting = _earlier(spark, open_path, ticks_ddl, F.col("batch") == epoch - 1).select(*columns).unionByName(kept)
         if latest is not None:
             closed = bucket_start("time", width_s) <= F.lit(latest - delay - width)
