@@ -275,3 +275,9 @@ def test_quote_coverage_report_on_odd_hand_rows(spark):
     assert (x13.locked, x13.crossed, x13.empty_size, x13.null_price) == (1, 1, 2, 1)
     x14 = [r for r in got if r.sym == "X" and r.day.day == 14][0]
     assert (x14.rows, x14.clock_steps_back, x14.max_step_back_ms) == (2, 1, 3000.0)
+
+
+def test_reports_take_more_tasks_for_more_ticks(spark, monkeypatch):
+    assert integrity._partitions(spark.range(10)) == 1
+    monkeypatch.setattr(integrity, "TASK_ROWS", 3)
+    assert integrity._partitions(spark.range(10)) == 4
