@@ -51,3 +51,12 @@ def test_costs_of_one_trade(spark):
     assert (a.trades, a.matched) == (2, 2)
     assert [a.quoted_spread, a.effective_spread, a.realized_spread, a.price_impact] == pytest.approx([0.02, 0.02, -0.02, 0.04])
     assert (b.trades, b.matched, b.quoted_spread) == (1, 0, None)
+
+
+def test_minutes_look_ahead_across_slices(spark):
+    # Minutes made up for the test: around midnight, one without a real price, and one out of reach.
+    start = dt.datetime(2026, 7, 15, 23, 58)
+    rows = [("AB", start + dt.timedelta(minutes=m), None if m == 2 else float(m), 0.0, start, 1.0) for m in (0, 1, 2, 3, 9)]
+    found = outcomes.minutes_ahead(spark.createDataFrame(rows, "sym string, bar timestamp, high double, low double, last_time timestamp, last_price double"), 3)
+    got = {(r.bar - start).seconds // 60: [m.high for m in r.ahead] for r in found.collect()}
+    assert got == {0: [1.0, 3.0], 1: [3.0], 2: [3.0], 3: [], 9: []}

@@ -63,6 +63,24 @@ def price_minutes(trades: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list(F.when(F.col("record"), F.struct("time", "tradeID", "real")))).alias("records"))
 
 
+def minutes_ahead(minutes: DataFrame, limit: int) -> DataFrame:
+    """``minutes`` with ``ahead``: those of the symbol's next ``limit`` minutes that have a real price, in order.
+
+    A symbol's minutes are cut into slices of a day or ``limit``, if that is longer. The first ``limit``
+    minutes of a slice are copied to the one before, so that each row crosses the network once or twice,
+    not once for every minute that looks ahead to it.
+    """
+    width = max(1440, limit)
+    at = F.floor(F.unix_micros("bar") / F.lit(MINUTE_US)).cast("long")
+    slice_of = lambda minute: F.floor(minute / F.lit(width)).cast("long")
+    rows = minutes.where("sym is not null and bar is not null").withColumn("_at", at)
+    own, before = slice_of(F.col("_at")), slice_of(F.col("_at") - F.lit(limit))
+    rows = rows.withColumn("_slice", F.explode(F.array_distinct(F.array(own, before)))).withColumn("_own", F.col("_slice") == own)
+    frame = Window.partitionBy("sym", "_slice").orderBy("_at").rangeBetween(1, limit)
+    minute = F.struct(F.col("bar").alias("minute"), "high", "low", "last_time", "last_price")
+    return rows.withColumn("ahead", F.collect_list(F.when(F.col("high").isNotNull(), minute)).over(frame)).where("_own").drop("_at", "_slice", "_own")
+
+
 def barrier_labels(trades: DataFrame, barrier: float = 0.002, limit_minutes: int = 60) -> DataFrame:
     """Label every one-minute bar by the barrier that later trades reach first: 1 the upper, -1 the lower, 0 none in time.
 
@@ -81,13 +99,11 @@ def barrier_labels(trades: DataFrame, barrier: float = 0.002, limit_minutes: int
     def later(count: Column) -> Column:
         return F.timestamp_micros(F.unix_micros("bar") + F.lit(MINUTE_US) * count.cast("long"))
 
-    starts = minutes.where(_real(F.col("close"))).select("sym", "day", "bar", "close")
-    ahead = starts.withColumn("minute", F.explode(F.transform(F.sequence(F.lit(1), F.lit(int(limit_minutes))), later)))
-    ranges = minutes.where("high is not null").select("sym", F.col("bar").alias("minute"), "high", "low", "last_time", "last_price")
-    beyond = (move(F.col("high")) > barrier) | (move(F.col("low")) < -barrier)
-    found = ahead.join(ranges, ["sym", "minute"]).groupBy("sym", "bar").agg(
-        F.min(F.when(beyond, F.col("minute"))).alias("minute"),
-        F.max_by("last_time", "minute").alias("last_time"), F.max_by("last_price", "minute").alias("last_price"))
+    ahead = minutes_ahead(minutes.drop("records", "latest"), limit_minutes).where(_real(F.col("close")))
+    beyond = F.filter("ahead", lambda m: (move(m["high"]) > barrier) | (move(m["low"]) < -barrier))
+    last = F.try_element_at("ahead", F.lit(-1))
+    found = ahead.select("sym", "bar", F.get(beyond, F.lit(0))["minute"].alias("minute"),
+                         last["last_time"].alias("last_time"), last["last_price"].alias("last_price"))
     records = minutes.select("sym", F.col("bar").alias("minute"), "records")
     ends = broadcast_if_small(minutes.groupBy("sym").agg(F.max("latest").alias("latest")))
     rows = (minutes.select("sym", "day", "bar", "close").join(found, ["sym", "bar"], "left").join(records, ["sym", "minute"], "left")
