@@ -44,8 +44,8 @@ def encode_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     Of the other columns, doc_id, lang and source stay. The result is written here already, since
     only a job that runs inside can limit how many texts a worker gets at a time."""
     codec = Codec(spark, vocabulary_path())
-    tokens = (docs.select("doc_id", "lang", "source", codec.encode("text").alias("token_ids"))
-            .withColumn("n_tokens", F.size("token_ids")).withColumn("decoded", codec.decode("token_ids")))
+    tokens = (docs.select("doc_id", "lang", "source", codec.encode_and_decode("text").alias("of"))
+              .select("doc_id", "lang", "source", F.col("of.ids").alias("token_ids"), F.size("of.ids").alias("n_tokens"), "of.decoded"))
     with rows_at_once(spark, TEXTS_AT_ONCE):
         return stored(tokens, "token-ids")
 

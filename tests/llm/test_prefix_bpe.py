@@ -42,11 +42,13 @@ def test_columns_on_odd_and_long_texts(spark, library):
     texts += [" ".join("".join(rng.choices(syllables, k=rng.randrange(1, 9))) for _ in range(300)) for _ in range(20)]
     codec = Codec(spark, PATH)
     docs = documents(spark, texts).withColumnRenamed("source", "ids")
-    rows = docs.withColumn("ids", codec.encode("text")).withColumn("decoded", codec.decode("ids")).collect()
+    rows = (docs.withColumn("ids", codec.encode("text")).withColumn("decoded", codec.decode("ids"))
+            .withColumn("both", codec.encode_and_decode("text")).collect())
     assert len(rows) == len(texts)
     for row in rows:
         expected = library.encode(row.text or "", add_special_tokens=False).ids
         assert row.ids == expected
         assert row.decoded == library.decode(expected, skip_special_tokens=False)
+        assert (row.both.ids, row.both.decoded) == (row.ids, row.decoded)
     empty = spark.createDataFrame([], SCHEMA)
     assert empty.select(codec.decode(codec.encode("text"))).collect() == []

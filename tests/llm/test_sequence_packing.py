@@ -12,7 +12,8 @@ from tokenizers import Tokenizer
 from tests.conftest import data_root
 from tidemark.llm import queries, word_tokens
 from tidemark.llm.linear_grouping import SMALL, Plan, best_plan, configurations
-from tidemark.llm.sequence_packing import pack_pieces
+from tidemark.llm.queries import vocabulary_path
+from tidemark.llm.sequence_packing import Vocabulary, pack_pieces, pack_texts, token_pieces
 
 needs_files = pytest.mark.skipif(not os.environ.get("TOKENIZER_DIR"), reason="no tokenizer files")
 
@@ -114,3 +115,12 @@ def test_other_columns_and_repeated_rows(spark):
 
 def test_empty(spark):
     assert pack_pieces(spark.createDataFrame([], "length long"), 8).collect() == []
+
+
+def test_packed_texts_are_the_packed_pieces(spark):
+    docs = spark.createDataFrame([(k, "one two three " * k if k else None) for k in range(12)], "doc_id long, text string")
+    vocabulary = Vocabulary.read(spark, vocabulary_path())
+    found = pack_texts(docs, vocabulary, room=8, end=0)
+    pieces = token_pieces(docs, vocabulary, room=8, end=0)
+    assert sorted(tuple(r)[:5] for r in found.collect()) == sorted(tuple(r) for r in pieces.collect())
+    assert found.select("sequence_id").distinct().count() == pack_pieces(pieces, 8).select("sequence_id").distinct().count()

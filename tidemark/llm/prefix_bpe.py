@@ -20,7 +20,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 from tokenizers import Tokenizer
 
 from tidemark.llm.word_tokens import SIMPLE, byte_letters, plain_rules
@@ -176,6 +175,13 @@ class PrefixEncoder:
                          for p in (text or "").replace("\n", " ").split(" ")])
 
 
+    def encode_all(self, texts: pa.Array) -> pa.ListArray:
+        """Lists of the ids of many texts."""
+        found = [self.encode(x.as_py()) for x in texts]
+        ends = np.cumsum([0, *map(len, found)]) // 4
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))
+
+
 class Decoder:
     """Turns ids back into texts by the tokenizer definition's own rules."""
 
@@ -213,13 +219,6 @@ def _offsets(lists: pa.ListArray) -> pa.Array:
     return pc.subtract(lists.offsets, lists.offsets[0])
 
 
-@F.arrow_udf(StringType())
-def joined_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """Decimal ids of each list, joined by spaces."""
-    for ids in _parts(batches):
-        yield pc.binary_join(pa.ListArray.from_arrays(_offsets(ids), pc.cast(ids.flatten(), pa.string())), " ")
-
-
 class Codec:
     """Encodes and decodes columns with the tokenizer whose JSON file is at ``path``.
 
@@ -243,11 +242,24 @@ class Codec:
         def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             encoder = _kept(kept.value, PrefixEncoder)
             for batch in _parts(batches):
-                found = [encoder.encode(x.as_py()) for x in batch]
-                ends = np.cumsum([0, *map(len, found)]) // 4
-                yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))
+                yield encoder.encode_all(batch)
         return ids.asNondeterministic()(text)  # computed once, though several columns read it
 
+    def encode_and_decode(self, text: str | Column) -> Column:
+        """struct<ids: array<int>, decoded: string>: token ids of a string column and the text they decode to.
+
+        One worker does both. As columns of their own they need a second worker for each task, and
+        its memory, with every id sent to it and back."""
+        kept = self.kept
+
+        @F.arrow_udf("struct<ids: array<int>, decoded: string>")
+        def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            encoder, decoder = _kept(kept.value, PrefixEncoder), _kept(kept.value, Decoder)
+            for batch in _parts(batches):
+                ids = encoder.encode_all(batch)
+                yield pa.StructArray.from_arrays([ids, decoder.decode(ids)], ["ids", "decoded"])
+        return both.asNondeterministic()(text)  # computed once, though several columns read it
+
     def decode(self, ids: str | Column) -> Column:
         """The text of an array<int> column of token ids; null ids are an empty text."""
         kept = self.kept

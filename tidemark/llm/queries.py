@@ -22,11 +22,11 @@ from tidemark.llm.language_filters import detect_language, learn_languages
 from tidemark.llm.line_field import learn_quality, text_quality
 from tidemark.llm.metric_join import embedding_near_duplicates
 from tidemark.llm.personal_data import BASE, fit_spans, listed, personal_spans
-from tidemark.llm.prefix_bpe import Codec, joined_ids
+from tidemark.llm.prefix_bpe import Codec
 from tidemark.llm.repeated_passages import remove_repeated_passages
-from tidemark.llm.sequence_packing import Vocabulary, pack_pieces, token_pieces
+from tidemark.llm.sequence_packing import Vocabulary, pack_texts
 from tidemark.llm.token_alignment import Tokenizers, align_tokens, count_links
-from tidemark.session import materialize
+from tidemark.session import materialize, stored
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -89,10 +89,12 @@ def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
 def document_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Token ids of every document and the text they decode to, as digests."""
     codec = Codec(spark, vocabulary_path())
-    docs = _table(spark, root, "documents").select("doc_id", codec.encode("text").alias("ids"))
-    return docs.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                       _sha256(joined_ids("ids")).alias("ids_sha256"),
-                       _sha256(codec.decode("ids")).alias("decoded_sha256"))
+    docs = _table(spark, root, "documents").select("doc_id", codec.encode_and_decode("text").alias("of"))
+    found = docs.select("doc_id", F.size("of.ids").cast("long").alias("n_tokens"),
+                        _sha256(F.array_join(F.col("of.ids").cast("array<string>"), " ")).alias("ids_sha256"),
+                        _sha256(F.col("of.decoded")).alias("decoded_sha256"))
+    with phrase_index.rows_at_once(spark, phrase_index.TEXTS_AT_ONCE):
+        return stored(found, "token-digests")
 
 
 def document_repeats(spark: SparkSession, root: str) -> DataFrame:
@@ -146,8 +148,10 @@ def _ids_crc32(ids: pa.Array) -> pa.Array:
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """Token pieces of all documents in training sequences of 2048 tokens."""
-    pieces = token_pieces(_table(spark, root, "documents"), Vocabulary.read(spark, vocabulary_path()), room=2048, end=0)
-    return pack_pieces(pieces, room=2048).select(
+    vocabulary = Vocabulary.read(spark, vocabulary_path())
+    with phrase_index.rows_at_once(spark, phrase_index.TEXTS_AT_ONCE):
+        packed = pack_texts(_table(spark, root, "documents"), vocabulary, room=2048, end=0)
+    return packed.select(
         "doc_id", "piece", "start", "length", _ids_crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -39,13 +39,11 @@ class Vocabulary:
         return kept["encoder"]
 
 
-def token_pieces(docs: DataFrame, vocabulary: Vocabulary, room: int, end: int) -> DataFrame:
-    """(doc_id, piece, start, length, ids): the token ids of each text, followed by ``end``.
+Batches = Iterator[pa.RecordBatch]
+PIECES = "doc_id long, piece int, start long, length long, ids array<int>"
 
-    Documents of more than ``room`` ids are cut into pieces of ``room``, the last of which may be
-    shorter; all others are one piece. A null text is empty and has the end id alone.
-    """
 
+def _cutter(vocabulary: Vocabulary, room: int, end: int) -> Callable[[Batches], Batches]:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = vocabulary.encoder()
         for batch in batches:
@@ -63,12 +61,24 @@ def token_pieces(docs: DataFrame, vocabulary: Vocabulary, room: int, end: int) -
                     pa.array(lengths, pa.int64()), pa.ListArray.from_arrays(pa.array(np.cumsum([0, *lengths]), pa.int32()), pa.array(ids))],
                     ["doc_id", "piece", "start", "length", "ids"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        cut, "doc_id long, piece int, start long, length long, ids array<int>")
+    return cut
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+
+
+def token_pieces(docs: DataFrame, vocabulary: Vocabulary, room: int, end: int) -> DataFrame:
+    """(doc_id, piece, start, length, ids): the token ids of each text, followed by ``end``.
+
+    Documents of more than ``room`` ids are cut into pieces of ``room``, the last of which may be
+    shorter; all others are one piece. A null text is empty and has the end id alone.
+    """
+    return _texts(docs).mapInArrow(_cutter(vocabulary, room, end), PIECES)
 
 
-def _numbered(pieces: DataFrame, room: int) -> DataFrame:
-    """``pieces`` with the task that wrote each and its number among that task's pieces of equal length."""
+def _numbering(room: int) -> Callable[[Batches], Batches]:
+    """Adds the task that writes each piece and the piece's number among that task's pieces of equal length."""
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, seen = TaskContext.get().partitionId(), np.zeros(room + 1, np.int64)
@@ -82,8 +92,7 @@ def _numbered(pieces: DataFrame, room: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.full(len(nth), task), pa.int32()), pa.array(nth)],
                                              [*batch.schema.names, "__task", "__nth"])
 
-    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    return pieces.mapInArrow(number, f"{columns}, __task int, __nth long")
+    return number
 
 
 def _place(places: list[tuple[int, ...]], length: str, number: str) -> Column:
@@ -110,7 +119,22 @@ def pack_pieces(pieces: DataFrame, room: int) -> DataFrame:
     the whole table is joined to them. Columns named sequence_id or offset are replaced; an
     empty table stays empty.
     """
-    rows = stored(_numbered(pieces.drop("sequence_id", "offset"), room), "pieces")
+    pieces = pieces.drop("sequence_id", "offset")
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
+    return _packed(stored(pieces.mapInArrow(_numbering(room), f"{columns}, __task int, __nth long"), "pieces"), room)
+
+
+def pack_texts(docs: DataFrame, vocabulary: Vocabulary, room: int, end: int) -> DataFrame:
+    """The ``token_pieces`` of ``docs``, packed as by ``pack_pieces``.
+
+    One worker cuts and numbers the pieces of a task; a second one would need its own memory."""
+    cut, number = _cutter(vocabulary, room, end), _numbering(room)
+    return _packed(stored(_texts(docs).mapInArrow(lambda batches: number(cut(batches)), f"{PIECES}, __task int, __nth long"), "pieces"), room)
+
+
+def _packed(rows: DataFrame, room: int) -> DataFrame:
+    """Stored pieces with their places instead of their numbers."""
+    columns = [c for c in rows.columns if c not in ("__task", "__nth")]
     counts = materialize(rows.groupBy("__task", "length").count())
     histogram = np.zeros(room + 1, np.int64)
     for length, n in counts.groupBy("length").agg(F.sum("count")).collect():  # at most ``room`` rows
@@ -120,6 +144,6 @@ def pack_pieces(pieces: DataFrame, room: int) -> DataFrame:
     starts = counts.select("__task", "length", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("__first"))
     found = rows.join(broadcast_if_small(starts), ["__task", "length"]).withColumn("__number", F.col("__first") + F.col("__nth"))
     if not plan.places:
-        return found.select(*pieces.drop("sequence_id", "offset").columns, F.lit(0).cast("long").alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
+        return found.select(*columns, F.lit(0).cast("long").alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
     found = found.withColumn("__place", _place(plan.places, "length", "__number"))
-    return found.select(*pieces.drop("sequence_id", "offset").columns, "__place.sequence_id", "__place.offset")
+    return found.select(*columns, "__place.sequence_id", "__place.offset")
