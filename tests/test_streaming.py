@@ -96,11 +96,12 @@ def test_batches_read_together_count_one_by_one(spark):
     assert sorted(tuple(g) for g in gaps.collect()) == [(0, "AB", 2, 4, 3), (2, "AB", 7, 7, 1)]
 
 
-def test_late_ticks_are_told_by_their_own_batch(spark):
+@pytest.mark.parametrize("kind, tick", [("trade", trade), ("quote", quote)])
+def test_late_ticks_are_told_by_their_own_batch(spark, kind, tick):
     land = Landing(numbered=True)
     for tid, minute in ((1, 0), (2, 20), (3, 5), (4, 60)):  # the third comes after the watermark has passed 12:10
-        land.add([trade(tid, T0 + dt.timedelta(minutes=minute))])
-    bars = bar_stream.run_bar_stream(spark, land.path, fresh_path(spark, "b"), fresh_path(spark, "c"), max_files_per_trigger=9)
+        land.add([tick(tid, T0 + dt.timedelta(minutes=minute))])
+    bars = bar_stream.run_bar_stream(spark, land.path, fresh_path(spark, "b"), fresh_path(spark, "c"), kind, max_files_per_trigger=9)
     assert [r.bar.minute for r in bars.orderBy("bar").collect()] == [0, 20]
 
 
