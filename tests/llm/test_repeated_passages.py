@@ -1,3 +1,4 @@
+import os
 import random
 from collections import Counter
 
@@ -7,6 +8,7 @@ import pytest
 from tests.llm.texts import documents, words
 from tidemark.llm import repeated_passages
 from tidemark.llm.repeated_passages import remove_repeated_passages, suffix_order
+from tidemark.session import fresh_path
 
 
 def plain(texts, width):
@@ -80,3 +82,10 @@ def test_texts_without_shared_passages_are_told_apart():
         bases = np.cumsum([0] + [len(t) + 1 for t in texts])
         sharing = set(np.searchsorted(bases, starts, side="right") - 1)
         assert sharing <= {k for k, may in enumerate(repeated_passages.may_share(texts, 12)) if may}
+
+
+def test_texts_in_between_are_stored_in_little_room(spark):
+    docs = documents(spark, [words(2000, k) for k in range(4)])
+    docs.write.parquet(path := fresh_path(spark, "t"))
+    size = lambda df: sum(os.path.getsize(f.removeprefix("file://")) for f in df.inputFiles())
+    assert size(repeated_passages._stored(docs)) < 0.9 * size(spark.read.parquet(path))

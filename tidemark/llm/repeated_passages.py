@@ -200,9 +200,10 @@ def pieces(text: bytes, width: int, hashes: int, most: int) -> Iterator[tuple[in
 
 
 def _stored(df: DataFrame) -> DataFrame:
-    """``df`` written to the shared folder and read again; Parquet takes less room than a checkpoint."""
+    """``df`` written to the shared folder and read again; Parquet takes less room than a checkpoint,
+    and Zstandard less than Parquet's usual compression, since most of it is text."""
     path = fresh_path(df.sparkSession, "passages")
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
