@@ -204,3 +204,10 @@ def test_any_damage_to_an_archive_is_reported():
     for header, flags in ((b"PK\x03\x04", 6), (b"PK\x01\x02", 8)):
         locked[whole.index(header) + flags] |= 1  # marked as encrypted
     assert archive._inspect(bytes(locked)) == (None, "corrupt")
+
+
+@pytest.mark.parametrize("schema, read", [(BUS_MESSAGE, feed.ticks_to_trades), (BUS_MESSAGE, feed.ticks_to_quotes),
+                                          (FEED_ENVELOPE, feed.normalize_trades), (FEED_ENVELOPE, feed.normalize_quotes)])
+def test_each_message_is_parsed_once(spark, schema, read):
+    plan = read(spark.createDataFrame([], schema))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.lower().count("parsejson") == 1

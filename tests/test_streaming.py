@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tests.helpers import quotes, trades
 from tidemark.session import fresh_path
 from tidemark.streaming import bar_stream, pipelines, replay
+from tidemark.streaming.sources import LEAST_PARTITIONS
 
 T0 = dt.datetime(2026, 7, 15, 12, 0, tzinfo=dt.timezone.utc)
 
@@ -183,6 +184,21 @@ def test_late_ticks_make_no_bar(spark, kind, tick):
     assert [r.bar.minute for r in run().orderBy("bar").collect()] == [0, 20]
 
 
+def test_state_has_no_more_partitions_than_cores_need(spark):
+    land, ck, setting = Landing(), fresh_path(spark, "c"), "spark.sql.shuffle.partitions"
+    land.add([quote(1), quote(2, T0 + dt.timedelta(minutes=20))])
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "40")
+    try:
+        bars = bar_stream.run_bar_stream(spark, land.path, fresh_path(spark, "b"), ck, "quote")
+        assert spark.conf.get(setting) == "40"
+    finally:
+        spark.conf.set(setting, before)
+    assert [r.bar.minute for r in bars.collect()] == [0]
+    parts = [name for name in os.listdir(f"{ck.removeprefix('file:')}/state/0") if name.isdigit()]
+    assert len(parts) == LEAST_PARTITIONS
+
+
 def test_live_ingest_keeps_all_fields_and_rebuilds_bars_of_stored_days(spark):
     # Exchange messages made up for the test: a sale, a purchase and a quote with sizes.
     ms = int(T0.timestamp() * 1000)

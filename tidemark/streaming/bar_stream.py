@@ -24,7 +24,7 @@ from tidemark.functions.timeexpr import bucket_start, check_width, floor_div
 from tidemark.operators import bars
 from tidemark.operators.dedup import QUOTE_BAR_INPUT, TRADE_BAR_INPUT
 from tidemark.sources import feed
-from tidemark.streaming.sources import bus_stream, run_until_caught_up
+from tidemark.streaming.sources import bus_stream, run_until_caught_up, start_stream
 
 # Ids whose arrival one state entry remembers, a bit each.
 ID_BLOCK = 4096
@@ -90,7 +90,7 @@ def run_bar_stream(spark: SparkSession, bus_path: str, out_path: str, checkpoint
     open_path, clock_path = f"{checkpoint}-open", f"{checkpoint}-clock"
 
     def sink(batch_df: DataFrame, epoch: int) -> None:
-        rows = batch_df.persist()
+        spark, rows = batch_df.sparkSession, batch_df.persist()
         before = _earlier(spark, clock_path, "latest timestamp", F.col("batch") < epoch).agg(F.max("latest")).first()[0]
         latest = max(filter(None, [before, rows.agg(F.max("time")).first()[0]]), default=None)
         kept = in_time(rows, before, delay).where("first").select(*columns)
@@ -103,8 +103,7 @@ def run_bar_stream(spark: SparkSession, bus_path: str, out_path: str, checkpoint
         _write(spark.createDataFrame([(latest,)], "latest timestamp"), clock_path, epoch)
         rows.unpersist()
 
-    run_until_caught_up(flagged.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
-                        .trigger(availableNow=True).start())
+    run_until_caught_up(start_stream(spark, flagged.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)))
     names = bars.BAR_COLUMNS if kind == "trade" else bars.QUOTE_BAR_COLUMNS
     whole = build(spark.createDataFrame([], ticks_ddl), width_s).schema
     found = _earlier(spark, out_path, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in whole), F.lit(True))
