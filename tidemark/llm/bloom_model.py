@@ -9,10 +9,9 @@ hold to the blocks and get the levels back, so no task needs more than one block
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +29,8 @@ PROBES, BITS_PER_ENTRY = 3, 8
 CHUNK_BYTES = 8_000_000
 # Added to each token's count, and weight of single-word chances against pair counts.
 ADDED, PRIOR = 0.1, 20.0
-# The token after the last word; no word holds a space.
-END = b" "
+# The token after the last word; no word holds a space. In lines of text, a line feed stands for it.
+END, LINE_END = b" ", b"\n"
 # Distinct words that a task counts before it passes them on.
 HELD = 300_000
 
@@ -102,20 +101,18 @@ class BloomModel:
 
 
 class _Words:
-    """Numbered words of some texts, each given as a list of tokens, and the pairs they form."""
+    """Hashes of the words of some texts, given as their joined lines, and of the pairs they form.
 
-    def __init__(self, texts: list[list[bytes]]):
-        numbers: defaultdict[bytes, int] = defaultdict()
-        numbers.default_factory = numbers.__len__
-        end = numbers[END]
-        self.sizes = np.array([len(t) for t in texts])
+    A text starts after the end of another, as far as the model can tell, so the word before is that
+    of the row before, and for the first row that of the last."""
+
+    def __init__(self, lines: bytes):
+        self.word = word_hashes(lines.split(b" "))
+        ends = self.word == word_hashes([LINE_END])
+        self.word[ends] = word_hashes([END])
+        self.sizes = np.diff(np.flatnonzero(ends), prepend=-1)
         self.starts = np.cumsum(self.sizes) - self.sizes
-        self.word = np.fromiter(map(numbers.__getitem__, chain.from_iterable(texts)), np.int64, int(self.sizes.sum()))
-        # A text starts after the end of another, as far as the model can tell.
-        self.before = np.append(end, self.word[:-1])
-        self.before[self.starts] = end
-        self.hashes = word_hashes(list(numbers))
-        self.pair = pair_hashes(self.hashes[self.before], self.hashes[self.word])
+        self.pair = pair_hashes(np.roll(self.word, 1), self.word)
 
 
 def _cut(values: np.ndarray, ends: np.ndarray) -> pa.Array:
@@ -137,18 +134,20 @@ def _dealt(block_bits: int, pairs: np.ndarray, n: np.ndarray, words: np.ndarray,
             "words": _cut(words, word_ends), "counts": _cut(counts, word_ends)}
 
 
-def _chunks(batch: pa.RecordBatch, text: str) -> Iterator[tuple[int, list[list[bytes]]]]:
-    """(first row, tokens of the texts) for runs of rows with about ``CHUNK_BYTES`` of text."""
-    first, texts, size = 0, [], 0
+def _chunks(batch: pa.RecordBatch, text: str) -> Iterator[tuple[int, int, bytes]]:
+    """(first row, rows, joined lines of the texts) for runs of rows with about ``CHUNK_BYTES`` of text.
+
+    A line holds the tokens of a text, with a space between any two."""
+    first, lines, size = 0, [], 0
     for value in batch[text]:
         value = value.as_py()
-        texts.append(tokens(value))
+        lines.append(b" ".join([*tokens(value)[:-1], LINE_END]))
         size += len(value or "")
         if size >= CHUNK_BYTES:
-            yield first, texts
-            first, texts, size = first + len(texts), [], 0
-    if texts:
-        yield first, texts
+            yield first, len(lines), b" ".join(lines)
+            first, lines, size = first + len(lines), [], 0
+    if lines:
+        yield first, len(lines), b" ".join(lines)
 
 
 def word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -192,8 +191,8 @@ def fit_bloom_model(docs: DataFrame, counts: DataFrame, text: str = "text") -> B
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, texts in _chunks(batch, text):
-                pair, n = np.unique(_Words(texts).pair, return_counts=True)
+            for _, _, lines in _chunks(batch, text):
+                pair, n = np.unique(_Words(lines).pair, return_counts=True)
                 yield pa.RecordBatch.from_pydict(_dealt(block_bits, pair, n.astype(np.int32), none, none))
 
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -244,31 +243,29 @@ def score_texts(docs: DataFrame, model: BloomModel, text: str = "text", key: str
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, texts in _chunks(batch, "text"):
-                keys = pa.concat_arrays([batch["key"].slice(first, len(texts))])
-                lines = b"\n".join(b" ".join(t[:-1]) for t in texts)
+            for first, n, lines in _chunks(batch, "text"):
+                keys = pa.concat_arrays([batch["key"].slice(first, n)])
                 yield pa.RecordBatch.from_pydict({
-                    "keys": pa.ListArray.from_arrays(pa.array([0, len(texts)], pa.int32()), keys), "length": pa.array([len(lines)], pa.int64()),
+                    "keys": pa.ListArray.from_arrays(pa.array([0, n], pa.int32()), keys), "length": pa.array([len(lines)], pa.int64()),
                     "texts": pa.array([pa.compress(lines, "zstd", asbytes=True)], pa.binary())})
 
     def unpack(texts: bytes, length: int) -> _Words:
-        return _Words([[*line.split(), END] for line in pa.decompress(texts, length, "zstd", asbytes=True).split(b"\n")])
+        return _Words(pa.decompress(texts, length, "zstd", asbytes=True))
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk, texts, length in zip(*(batch[c].to_pylist() for c in ("chunk", "texts", "length"))):
                 own = unpack(texts, length)
-                pair, words = np.unique(own.pair), np.sort(own.hashes)
+                pair, words = np.unique(own.pair), np.unique(own.word)
                 asked = _dealt(block_bits, pair, pair, words, words)
                 yield pa.RecordBatch.from_pydict({"chunk": pa.array(np.full(len(asked["block"]), chunk)), **{c: asked[c] for c in ("block", "pairs", "words")}})
 
     def score(table: pa.Table) -> pa.Table:
         table = table.sort_by("block")
         own = unpack(table["pairs"][0].as_py(), table["length"][0].as_py())
-        count = np.empty(len(own.hashes))
-        count[np.argsort(own.hashes)] = _joined(table["words"][1:], np.int64)
+        n = _joined(table["words"][1:], np.int64)[np.unique(own.word, return_inverse=True)[1]].astype(float)
         level = _joined(table["pairs"][1:], np.uint8)[np.unique(own.pair, return_inverse=True)[1]]
-        n, before = count[own.word], count[own.before]
+        before = np.roll(n, 1)
         both = np.minimum(level_counts(level), np.minimum(n, before))  # no pair is more frequent than its words
         total = lambda x: pa.array(np.add.reduceat(x, own.starts))
         return pa.table({
