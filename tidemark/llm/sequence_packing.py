@@ -45,7 +45,7 @@ PIECES = "doc_id long, piece int, start long, length long, ids array<int>"
 
 def _cutter(vocabulary: Vocabulary, room: int, end: int) -> Callable[[Batches], Batches]:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = vocabulary.encoder()
+        encoder, stop = vocabulary.encoder(), np.array([end], np.int32)
         for batch in batches:
             for k in range(0, batch.num_rows, ROWS):
                 part = batch.slice(k, ROWS)
@@ -55,7 +55,7 @@ def _cutter(vocabulary: Vocabulary, room: int, end: int) -> Callable[[Batches],
                 of = np.repeat(np.arange(len(found)), pieces)
                 piece = np.arange(len(of)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
                 lengths = np.minimum(room, sizes[of] - piece * room)
-                ids = np.concatenate([x for text in found for x in (text, [end])]).astype(np.int32)
+                ids = np.concatenate([x for text in found for x in (text, stop)])
                 yield pa.RecordBatch.from_arrays([
                     part["doc_id"].take(pa.array(of)), pa.array(piece, pa.int32()), pa.array(piece * room, pa.int64()),
                     pa.array(lengths, pa.int64()), pa.ListArray.from_arrays(pa.array(np.cumsum([0, *lengths]), pa.int32()), pa.array(ids))],

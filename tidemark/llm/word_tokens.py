@@ -11,6 +11,7 @@ import json
 import re
 from collections.abc import Iterable
 from functools import cache
+from itertools import filterfalse
 
 import numpy as np
 import regex
@@ -86,7 +87,9 @@ class WordTokens:
 
     def _learn(self, pieces: list[str]) -> dict[str, bytes]:
         """Ids of stretches of text without spaces and line feeds, as 32-bit integers."""
-        simple = [p for p in pieces if self.merger and SIMPLE(p) and not any(s in p for s in self.special)]
+        simple = list(filter(SIMPLE, pieces)) if self.merger else []
+        if any(s in "\n".join(simple) for s in self.special):
+            simple = [p for p in simple if not any(s in p for s in self.special)]
         found = {}
         if simple:
             marked = self.word.sub(rf"\g<0>{END}", "\n".join(simple).lower())
@@ -95,7 +98,7 @@ class WordTokens:
             for piece, end in zip(simple, [*(4 * np.flatnonzero(ids == self.stop)).tolist(), len(data)]):
                 found[piece] = data[start:end]
                 start = end + 4
-        others = [p for p in pieces if p not in found]
+        others = [p for p in pieces if p not in found] if len(found) < len(pieces) else []
         for piece, encoded in zip(others, self.library.encode_batch_fast(others, add_special_tokens=False)):
             found[piece] = np.array(encoded.ids, np.int32).tobytes()
         return found
@@ -103,15 +106,13 @@ class WordTokens:
     def encode(self, texts: Iterable[str | None]) -> list[np.ndarray]:
         """Ids of whole texts (null: empty)."""
         split = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        wanted = {p for pieces in split for p in pieces}
-        new = wanted - self.known.keys()
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known.clear()
-            new = wanted
-        self.known.update(self._learn(list(new)))
         known = self.known
-        ids = [np.frombuffer(b"".join([known[p] for p in pieces]), np.int32) for pieces in split]
-        for piece in new:
-            if len(piece) > REMEMBERED_LENGTH:
-                del known[piece]
+        new = set().union(*(filterfalse(known.__contains__, pieces) for pieces in split))
+        if len(known) + len(new) > REMEMBERED:
+            known.clear()
+            new = set().union(*split)
+        known.update(self._learn(list(new)))
+        ids = [np.frombuffer(b"".join(map(known.__getitem__, pieces)), np.int32) for pieces in split]
+        for piece in [p for p in new if len(p) > REMEMBERED_LENGTH]:
+            del known[piece]
         return ids
