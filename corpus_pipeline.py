@@ -19,8 +19,12 @@ from tidemark.session import fresh_path, stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents whose text is in no known language: null, empty and without letters."""
-    return docs.where(detect_language(docs, learn_languages(docs))["lang_pred"] != UNKNOWN)
+    """Drop documents whose text is in no known language: null, empty and without letters.
+
+    The result is written here already, as in ``encode_texts``."""
+    known = docs.where(detect_language(docs, learn_languages(docs))["lang_pred"] != UNKNOWN)
+    with rows_at_once(spark, TEXTS_AT_ONCE):
+        return stored(known, "known-languages")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

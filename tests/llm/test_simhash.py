@@ -1,12 +1,16 @@
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 import xxhash
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from tests.llm.texts import SCHEMA, cut_otherwise, documents, in_files, words
 from tidemark.llm import simhash
 from tidemark.llm.components import components
+from tidemark.llm.phrase_index import TEXTS_AT_ONCE
 
 
 def plain_fingerprint(text, width=4):
@@ -96,3 +100,17 @@ def test_same_rows_go_when_files_are_cut_otherwise(spark, tmp_dir):
     kept = simhash.drop_near_duplicates(in_files(spark, [words(40, i % 25) for i in range(100)], tmp_dir))
     with cut_otherwise(spark):
         assert sorted(r.doc_id for r in kept.collect()) == list(range(25))
+
+
+@F.arrow_udf(LongType())
+def rows_together(texts: pa.Array) -> pa.Array:
+    return pa.array([len(texts)] * len(texts), pa.int64())
+
+
+def test_few_texts_pass_to_python_at_a_time(spark, monkeypatch):
+    docs = spark.range(0, TEXTS_AT_ONCE + 1, 1, 1).select(F.col("id").alias("doc_id"), F.lit("a").alias("text"))
+    kept, materialize = [], simhash.materialize
+    monkeypatch.setattr(simhash, "fingerprints", lambda text, width: rows_together(text))
+    monkeypatch.setattr(simhash, "materialize", lambda df: kept.append(materialize(df)) or kept[-1])
+    simhash.drop_near_duplicates(docs)
+    assert kept[0].agg(F.max("print")).first()[0] == TEXTS_AT_ONCE

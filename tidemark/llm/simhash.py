@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import components, roots, unite
+from tidemark.llm.phrase_index import TEXTS_AT_ONCE, rows_at_once
 from tidemark.session import materialize, stored
 
 SEED = 42
@@ -213,7 +214,8 @@ def drop_near_duplicates(docs: DataFrame, width: int = 4, radius: int = 4,
     ``docs`` may cut it into other partitions and number the rows differently.
     """
     placed = stored(docs.withColumn("__spot", F.monotonically_increasing_id()), "numbered-texts")
-    rows = materialize(placed.select("__spot", F.col(key).alias("key"), fingerprints(text, width).alias("print")))
+    with rows_at_once(docs.sparkSession, TEXTS_AT_ONCE):
+        rows = materialize(placed.select("__spot", F.col(key).alias("key"), fingerprints(text, width).alias("print")))
     found = near_components(rows, radius)
     rows = rows.join(found, "print", "left").withColumn("component", F.coalesce("component", "print"))
     first = F.struct(F.col("key").isNull(), "key", "__spot")
