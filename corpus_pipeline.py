@@ -21,7 +21,8 @@ from tidemark.session import fresh_path, stored
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents whose text is in no known language: null, empty and without letters.
 
-    The result is written here already, as in ``encode_texts``."""
+    The result is written here already, since only a job that runs inside can limit how many
+    texts a worker gets at a time."""
     known = docs.where(detect_language(docs, learn_languages(docs))["lang_pred"] != UNKNOWN)
     with rows_at_once(spark, TEXTS_AT_ONCE):
         return stored(known, "known-languages")
@@ -45,13 +46,10 @@ def mask_people(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 def encode_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Token ids of each document, and the text that a model trained on them would see.
 
-    Of the other columns, doc_id, lang and source stay. The result is written here already, since
-    only a job that runs inside can limit how many texts a worker gets at a time."""
+    Of the other columns, doc_id, lang and source stay."""
     codec = Codec(spark, vocabulary_path())
-    tokens = (docs.select("doc_id", "lang", "source", codec.encode_and_decode("text").alias("of"))
-              .select("doc_id", "lang", "source", F.col("of.ids").alias("token_ids"), F.size("of.ids").alias("n_tokens"), "of.decoded"))
-    with rows_at_once(spark, TEXTS_AT_ONCE):
-        return stored(tokens, "token-ids")
+    return (docs.select("doc_id", "lang", "source", codec.encode_and_decode("text").alias("of"))
+            .select("doc_id", "lang", "source", F.col("of.ids").alias("token_ids"), F.size("of.ids").alias("n_tokens"), "of.decoded"))
 
 
 STAGES = [
@@ -68,6 +66,8 @@ def run(spark: SparkSession, root: str) -> DataFrame:
     docs = spark.read.parquet(f"{root}/documents.parquet")
     for name, stage in STAGES:
         path = fresh_path(spark, name)
-        stage(spark, docs, root).write.parquet(path)
+        result = stage(spark, docs, root)
+        with rows_at_once(spark, TEXTS_AT_ONCE):
+            result.write.parquet(path)
         docs = spark.read.parquet(path)
     return docs

@@ -37,3 +37,9 @@ def test_stages_keep_other_columns(spark):
 
 def test_empty_tables(spark, tmp_dir):
     assert run(spark, tmp_dir, [], []) == []
+
+
+def test_token_ids_are_written_once(spark, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "stored", lambda df, name: pytest.fail(f"{name} is a second copy"))
+    docs = spark.createDataFrame([(1, "some words", "en", "s", "kept", 10)], COLUMNS)
+    assert corpus_pipeline.encode_texts(spark, docs, "").first().n_tokens > 0
