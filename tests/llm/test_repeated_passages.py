@@ -89,3 +89,10 @@ def test_texts_in_between_are_stored_in_little_room(spark):
     docs.write.parquet(path := fresh_path(spark, "t"))
     size = lambda df: sum(os.path.getsize(f.removeprefix("file://")) for f in df.inputFiles())
     assert size(repeated_passages._stored(docs)) < 0.9 * size(spark.read.parquet(path))
+
+
+def test_pieces_with_nothing_to_compare_are_not_stored(spark, monkeypatch):
+    kept, store = [], repeated_passages._stored
+    monkeypatch.setattr(repeated_passages, "_stored", lambda df: kept.append(store(df)) or kept[-1])
+    remove_repeated_passages(documents(spark, [words(500, k, 10**6) for k in range(4)]), 100)
+    assert [df.count() > 0 for df in kept] == [True, True, False, False]

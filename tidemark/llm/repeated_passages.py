@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.session import fresh_path
@@ -34,106 +34,59 @@ FEW = 64
 SEPARATOR = b"\xff"
 
 
-def suffix_order(text: bytes) -> list[int]:
-    """Starts of all suffixes of ``text`` in lexicographic order, in linear time.
+def _sorted_suffixes(text: bytes, width: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """Starts of all suffixes of ``text`` in lexicographic order, a number for the first
+    ``size`` bytes from every start, equal for equal bytes, and that size. It is over half of
+    ``width``, or less if already no two are equal.
 
-    First, suffixes are grouped by their longest Lyndon prefix. Groups are taken in
-    descending order; each extends the prefixes of the nearest smaller suffixes before its
-    members, and those move to groups of their own. Then the smallest suffixes come first:
-    each one emitted gives the next place in their groups to the suffixes whose Lyndon
-    prefix ends where it starts.
+    Suffixes are sorted by their first bytes. Those that tie are sorted by what the order so far
+    says of the suffixes after these bytes, which doubles the bytes compared each time.
     """
-    n = len(text)
-    group, members = list(text), [[] for _ in range(257)]
-    for i, byte in enumerate(text):
-        members[byte].append(i)
-    size = [len(m) for m in members]
-    lower, upper = list(range(-1, 256)), list(range(1, 258))
-    smaller, done, finished = [-1] * n, bytearray(n + 1), []
-    g = 255
-    while g >= 0:
-        own = [i for i in members[g] if group[i] == g]
-        members[g] = None
-        if own:
-            finished.append(g)
-            moved: dict[tuple[int, int], list[int]] = {}
-            last, times = -1, 0
-            for i in own:
-                j = i - 1
-                while done[j]:
-                    j = smaller[j]
-                smaller[i] = j
-                done[i] = 1
-                if j == last:
-                    times += 1
-                else:
-                    if last >= 0:
-                        moved.setdefault((group[last], times), []).append(last)
-                    last, times = j, 1
-            if last >= 0:
-                moved.setdefault((group[last], times), []).append(last)
-            # More repeats of the prefix make a suffix larger, so those groups end up higher.
-            for old, times in sorted(moved, reverse=True) if len(moved) > 1 else moved:
-                rising = moved[old, times]
-                if len(rising) == size[old]:
-                    continue  # the whole group rises, so it stays one
-                size[old] -= len(rising)
-                size.append(len(rising))
-                new, above = len(members), upper[old]
-                members.append(rising)
-                lower.append(old)
-                upper.append(above)
-                upper[old] = new
-                lower[above] = new
-                for i in rising:
-                    group[i] = new
-        g = lower[g]
-    place, at = [0] * len(members), 0
-    for g in reversed(finished):
-        place[g] = at
-        at += size[g]
-    order, emitted = [0] * n, bytearray(n + 1)
-    emitted[-1] = 1
-    j = n - 1
-    for r in range(-1, n):
-        if r >= 0:
-            j = order[r] - 1
-        while not emitted[j]:
-            g = group[j]
-            order[place[g]] = j
-            place[g] += 1
-            emitted[j] = 1
-            j = smaller[j]
-    return order
+    n, size = len(text), min(7, width)
+    letters = np.zeros(n + size, np.int64)
+    letters[:n] = np.frombuffer(text, np.uint8)
+    letters[:n] += 1  # 0 is the end of the text
+    key = np.zeros(n, np.int64)
+    for k in range(size):
+        key = key << 9 | letters[k:n + k]
+    order = np.argsort(key)
+    rank, tied, key = np.zeros(n, np.int64), np.arange(n), key[order]
+    classes, depth = rank, size
+    while len(tied):
+        # A suffix ranks by the first place of those it ties with, from 1.
+        first = np.append(True, key[1:] != key[:-1])
+        rank[order[tied]] = tied[np.maximum.accumulate(np.where(first, np.arange(len(tied)), 0))] + 1
+        if size <= width:
+            classes, depth = rank.copy(), size
+        tied = tied[~(first & np.append(first[1:], True))]
+        starts = order[tied]
+        after = starts + size
+        key = rank[starts] * (n + 1) + np.where(after < n, rank[np.minimum(after, n - 1)], 0)
+        within = np.argsort(key)
+        order[tied], key = starts[within], key[within]
+        size *= 2
+    return order, classes, depth
+
+
+def suffix_order(text: bytes) -> list[int]:
+    """Starts of all suffixes of ``text`` in lexicographic order."""
+    return _sorted_suffixes(text, 7)[0].tolist()
 
 
 def shared_starts(text: bytes, width: int) -> np.ndarray:
     """Starts, ascending, of the ``width`` bytes that occur elsewhere in ``text`` too and hold no separator."""
     if len(text) <= width:
         return np.zeros(0, np.int64)
-    order = np.array(suffix_order(text))
+    order, classes, size = _sorted_suffixes(text, width)
     order = order[order <= len(text) - width]
-    hashes = _window_hashes(text, width)
-    found = set()
-    for k in np.flatnonzero(hashes[order[1:]] == hashes[order[:-1]]).tolist():
-        a, b = order[k:k + 2].tolist()
-        if text[a:a + width] == text[b:b + width] and SEPARATOR not in text[a:a + width]:
-            found |= {a, b}
-    return np.array(sorted(found), dtype=np.int64)
-
-
-def _window_hashes(text: bytes, width: int) -> np.ndarray:
-    """A hash of every ``width`` bytes of ``text``, put together from hashes of 1, 2, 4 ... bytes."""
-    power = np.frombuffer(text, np.uint8).astype(np.uint64) + np.uint64(1)
-    size, done, found = 1, 0, np.zeros(len(text) + 1, np.uint64)
-    while size <= width:
-        if width & size:
-            kept = len(text) - done - size + 1
-            found = found[:kept] * np.uint64(pow(0x9E3779B97F4A7C15, size, 1 << 64)) + power[done:done + kept]
-            done += size
-        power = power[:-size] * np.uint64(pow(0x9E3779B97F4A7C15, size, 1 << 64)) + power[size:]
-        size *= 2
-    return found
+    a, b, rest = order[:-1], order[1:], width - size
+    # Two runs of ``size`` bytes cover a passage.
+    same = (classes[a] == classes[b]) & (classes[a + rest] == classes[b + rest])
+    separators = np.append(0, np.cumsum(np.frombuffer(text, np.uint8) == SEPARATOR[0]))
+    shared = np.zeros(len(text), bool)
+    shared[a[same]] = shared[b[same]] = True
+    starts = np.flatnonzero(shared)
+    return starts[separators[starts + width] == separators[starts]]
 
 
 def may_share(texts: list[bytes], width: int) -> list[bool]:
@@ -261,16 +214,19 @@ def _placed(cut: DataFrame, found: DataFrame) -> DataFrame:
 def _repeated(texts: DataFrame, width: int, level: int = 0) -> DataFrame:
     """Spans of ``texts`` (key, cell, text) that repeat within their cell: key and spans, which may overlap."""
     cut = _stored(_cut(texts, width, *CUTS[level]))
-    distinct = _stored(cut.groupBy("cell", "digest").agg(
-        F.count("*").alias("n"), F.max("inner").alias("inner"), F.min(F.struct("key", "start", "end")).alias("at")))
+    distinct = cut.groupBy("cell", "digest").agg(
+        F.count("*").alias("n"), F.max("inner").alias("inner"), F.min(F.struct("key", "start", "end")).alias("at"))
     length = F.col("at.end") - F.col("at.start")
+    if CUTS[level][1] > 1:
+        # Most pieces are alone in their cell and hold nothing to compare, unless they may repeat a passage in themselves.
+        cell = Window.partitionBy("cell")
+        compared = (F.min("n").over(cell) == 1) & ((F.count("*").over(cell) > 1) | F.max("inner").over(cell))
+        distinct = _stored(distinct.select("cell", "digest", "n", "at", compared.alias("compared"), (F.sum(length).over(cell) > CELL_BYTES).alias("large"))
+                                   .where("compared or n > 1"))
     whole = distinct.where("n > 1").select("cell", "digest", F.lit(0).cast("long").alias("low"), length.alias("high"))
     if CUTS[level][1] == 1:
         return _placed(cut, whole)
-    # Cells with one piece hold nothing to compare, unless it may repeat a passage in itself.
-    cells = distinct.groupBy("cell").agg(F.count("*").alias("of"), F.sum(length).alias("size"), F.min("n").alias("n"), F.max("inner").alias("inner"))
-    cells = cells.where("n = 1 and (of > 1 or inner)").select("cell", (F.col("size") > CELL_BYTES).alias("large"))
-    asked = (distinct.join(cells, "cell").groupBy("at.key")
+    asked = (distinct.where("compared").groupBy("at.key")
              .agg(F.collect_list(F.struct("cell", "digest", "large", "at.start", "at.end")).alias("asked")))
     piece = F.expr("substring(text, int(one.start) + 1, int(one.end - one.start))")
     read = _stored(texts.select("key", "text").join(asked, "key").select("text", F.explode("asked").alias("one"))
