@@ -6,6 +6,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -13,7 +14,7 @@ from tests.conftest import data_root
 from tidemark.llm import queries, word_tokens
 from tidemark.llm.linear_grouping import SMALL, Plan, best_plan, configurations
 from tidemark.llm.queries import vocabulary_path
-from tidemark.llm.sequence_packing import Vocabulary, pack_pieces, pack_texts, token_pieces
+from tidemark.llm.sequence_packing import Vocabulary, _cutter, pack_pieces, pack_texts, token_pieces
 
 needs_files = pytest.mark.skipif(not os.environ.get("TOKENIZER_DIR"), reason="no tokenizer files")
 
@@ -76,6 +77,39 @@ def test_ids_are_those_of_the_library():
             assert ids.tolist() == right.ids, text
 
 
+@needs_files
+def test_white_space_of_all_kinds_ends_words():
+    with open(queries.vocabulary_path(), encoding="utf-8") as file:
+        definition = file.read()
+    library, encoder = Tokenizer.from_str(definition), word_tokens.WordTokens(definition)
+    rng = random.Random(2)
+    texts = ["".join(rng.choices("ab's1.é\u0301漢 \t\n\v\f\r\x1c\x1f\x85\xa0\u2003\u2028", k=30)) for _ in range(3_000)]
+    for text, ids in zip(texts, encoder.encode(texts)):
+        assert ids.tolist() == library.encode(text, add_special_tokens=False).ids, text
+
+
+def test_texts_of_many_batches_are_encoded_together():
+    calls = []
+
+    class Letters:
+        """One id for each letter."""
+
+        def encode(self, texts):
+            calls.append(len(texts))
+            return [np.frombuffer((t or "").encode(), np.uint8).astype(np.int32) for t in texts.to_pylist()]
+
+        def encoder(self):
+            return self
+
+    texts = ["a" * (k % 7) if k % 5 else None for k in range(600)]
+    rows = pa.RecordBatch.from_arrays([pa.array(range(600)), pa.array(texts)], ["doc_id", "text"])
+    found = pa.Table.from_batches(_cutter(Letters(), 4, 0)(rows.slice(k, 20) for k in range(0, 600, 20))).to_pylist()
+    assert calls == [600]
+    ids = [[*(t or "").encode(), 0] for t in texts]
+    assert [tuple(r.values()) for r in found] == [
+        (k, n // 4, n, len(x[n:n + 4]), x[n:n + 4]) for k, x in enumerate(ids) for n in range(0, len(x), 4)]
+
+
 def packed(rows, room):
     """Rows by sequence, after a check that each is filled gaplessly up to ``room`` at most."""
     sequences = defaultdict(list)

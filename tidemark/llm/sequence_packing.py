@@ -15,7 +15,9 @@ from tidemark.llm.linear_grouping import best_plan
 from tidemark.llm.word_tokens import WordTokens
 from tidemark.session import broadcast_if_small, materialize, stored
 
-# Texts whose tokens a task holds at a time.
+# Bytes of text that a task encodes together: the more, the fewer words are encoded again.
+TOGETHER = 8 << 20
+# Texts that are added to these, and whose pieces are handed on, at a time.
 ROWS = 256
 # Pieces of one length are numbered below this.
 MOST = 1 << 48
@@ -43,13 +45,29 @@ Batches = Iterator[pa.RecordBatch]
 PIECES = "doc_id long, piece int, start long, length long, ids array<int>"
 
 
+def _together(batches: Batches) -> Batches:
+    """The rows of ``batches`` in batches of about ``TOGETHER`` bytes; only a few rows with long texts exceed it."""
+    held, size = [], 0
+    for batch in batches:
+        for k in range(0, batch.num_rows, ROWS):
+            part = batch.slice(k, ROWS)
+            if held and size + part.nbytes > TOGETHER:
+                whole, size = pa.concat_batches(held), 0
+                held.clear()  # not kept beside the whole while that is encoded
+                yield whole
+            held.append(part)
+            size += part.nbytes
+    if held:
+        yield pa.concat_batches(held)
+
+
 def _cutter(vocabulary: Vocabulary, room: int, end: int) -> Callable[[Batches], Batches]:
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Batches) -> Batches:
         encoder, stop = vocabulary.encoder(), np.array([end], np.int32)
-        for batch in batches:
+        for batch in _together(batches):
+            encoded = encoder.encode(batch["text"])
             for k in range(0, batch.num_rows, ROWS):
-                part = batch.slice(k, ROWS)
-                found = encoder.encode(part["text"].to_pylist())
+                found = encoded[k:k + ROWS]
                 sizes = np.array([len(ids) + 1 for ids in found])
                 pieces = -(-sizes // room)
                 of = np.repeat(np.arange(len(found)), pieces)
@@ -57,7 +75,7 @@ def _cutter(vocabulary: Vocabulary, room: int, end: int) -> Callable[[Batches],
                 lengths = np.minimum(room, sizes[of] - piece * room)
                 ids = np.concatenate([x for text in found for x in (text, stop)])
                 yield pa.RecordBatch.from_arrays([
-                    part["doc_id"].take(pa.array(of)), pa.array(piece, pa.int32()), pa.array(piece * room, pa.int64()),
+                    batch["doc_id"].take(pa.array(k + of)), pa.array(piece, pa.int32()), pa.array(piece * room, pa.int64()),
                     pa.array(lengths, pa.int64()), pa.ListArray.from_arrays(pa.array(np.cumsum([0, *lengths]), pa.int32()), pa.array(ids))],
                     ["doc_id", "piece", "start", "length", "ids"])
 

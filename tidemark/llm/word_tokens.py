@@ -1,29 +1,29 @@
 """Fast exact token ids for vocabularies with word ends and for byte-level ones.
 
-Texts repeat most of their words, so the stretches between spaces are encoded once and
-remembered. New stretches are split and merged all together by the byte-pair merger of
-tiktoken: a byte that ends each word stands for the vocabulary's word-end mark.
+Texts repeat most of their words, so each stretch between white space is encoded once for all
+the texts given together, and its ids are then copied to wherever it stands. The stretches are
+split and merged all at once by the byte-pair merger of tiktoken: a byte that ends each word
+stands for the vocabulary's word-end mark.
 """
 
 from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterable
 from functools import cache
-from itertools import filterfalse
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
 from tokenizers import Tokenizer
 
-# Stretches of text that are remembered, and the longest of them in characters.
-REMEMBERED, REMEMBERED_LENGTH = 400_000, 40
 # Ends a word in texts handed to the merger; texts that hold it take the library's own way.
 END = "\x01"
 # Characters whose lower case and composed form need no further tables.
-SIMPLE = re.compile("[ -~¡-¬®-į]*").fullmatch
+SIMPLE_TEXT = "[ -~¡-¬®-į]*"
+SIMPLE = re.compile(SIMPLE_TEXT).fullmatch
 # Rules that the fast way follows: compose, turn white space into spaces, lower-case; then split
 # into words by a pattern and spell them as bytes. Other vocabularies take the library's way.
 NORMAL_FORM = ["NFC", "Replace", "Lowercase"]
@@ -58,6 +58,11 @@ def plain_rules(spec: dict) -> regex.Pattern | None:
     return None
 
 
+def _lists(ends: np.ndarray, ids: np.ndarray) -> pa.ListArray:
+    """Lists of ids that lie one after another and end at ``ends``."""
+    return pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(ids))
+
+
 class WordTokens:
     """Encoder of a tokenizer definition (the text of its JSON file) whose words end in a mark.
 
@@ -75,7 +80,6 @@ class WordTokens:
         if not self.suffix:
             raise ValueError("the vocabulary marks no word ends, so its words can hold spaces")
         self.special = [t["content"] for t in spec.get("added_tokens", ())]
-        self.known: dict[str, bytes] = {}
         self.word, self.merger = plain_rules(spec), None
         if self.word:
             letters, ranks = byte_letters(), {}
@@ -85,34 +89,30 @@ class WordTokens:
             self.stop = ranks[b"\n"]
             self.merger = tiktoken.Encoding("words", pat_str=f"[^ {END}\n]+{END}|\n", mergeable_ranks=ranks, special_tokens={})
 
-    def _learn(self, pieces: list[str]) -> dict[str, bytes]:
-        """Ids of stretches of text without spaces and line feeds, as 32-bit integers."""
-        simple = list(filter(SIMPLE, pieces)) if self.merger else []
-        if any(s in "\n".join(simple) for s in self.special):
-            simple = [p for p in simple if not any(s in p for s in self.special)]
-        found = {}
-        if simple:
-            marked = self.word.sub(rf"\g<0>{END}", "\n".join(simple).lower())
+    def _spell(self, pieces: pa.StringArray) -> pa.ListArray:
+        """Ids of stretches of text without white space."""
+        simple = np.full(len(pieces), self.merger is not None)
+        for rule in [pc.match_substring_regex(pieces, f"^{SIMPLE_TEXT}$"), *(pc.invert(pc.match_substring(pieces, s)) for s in self.special)]:
+            simple &= rule.to_numpy(zero_copy_only=False)
+        texts = pieces.to_numpy(zero_copy_only=False)
+        found = []
+        if simple.any():
+            marked = self.word.sub(rf"\g<0>{END}", "\n".join([*texts[simple], ""]).lower())
             ids = np.array(self.merger.encode_ordinary(marked), np.int32)
-            data, start = ids.tobytes(), 0
-            for piece, end in zip(simple, [*(4 * np.flatnonzero(ids == self.stop)).tolist(), len(data)]):
-                found[piece] = data[start:end]
-                start = end + 4
-        others = [p for p in pieces if p not in found] if len(found) < len(pieces) else []
-        for piece, encoded in zip(others, self.library.encode_batch_fast(others, add_special_tokens=False)):
-            found[piece] = np.array(encoded.ids, np.int32).tobytes()
-        return found
-
-    def encode(self, texts: Iterable[str | None]) -> list[np.ndarray]:
+            ends = np.flatnonzero(ids == self.stop)
+            found.append(_lists(ends - np.arange(len(ends)), ids[ids != self.stop]))
+        if not simple.all():
+            others = [x.ids for x in self.library.encode_batch_fast(texts[~simple].tolist(), add_special_tokens=False)]
+            found.append(_lists(np.cumsum([len(x) for x in others]), np.concatenate(others).astype(np.int32)))
+        row = np.empty(len(pieces), np.int64)
+        row[np.argsort(~simple, kind="stable")] = np.arange(len(pieces))
+        return pa.concat_arrays(found).take(pa.array(row)) if found else _lists([], np.empty(0, np.int32))
+
+    def encode(self, texts: pa.StringArray | list[str | None]) -> list[np.ndarray]:
         """Ids of whole texts (null: empty)."""
-        split = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        known = self.known
-        new = set().union(*(filterfalse(known.__contains__, pieces) for pieces in split))
-        if len(known) + len(new) > REMEMBERED:
-            known.clear()
-            new = set().union(*split)
-        known.update(self._learn(list(new)))
-        ids = [np.frombuffer(b"".join(map(known.__getitem__, pieces)), np.int32) for pieces in split]
-        for piece in [p for p in new if len(p) > REMEMBERED_LENGTH]:
-            del known[piece]
-        return ids
+        texts = texts if isinstance(texts, pa.Array) else pa.array(texts, pa.string())
+        split = pc.ascii_split_whitespace(texts.fill_null(""))
+        pieces = split.flatten().dictionary_encode()
+        ids = self._spell(pieces.dictionary).take(pieces.indices)
+        ends = ids.offsets.to_numpy()[split.offsets.to_numpy()[1:]]
+        return np.split(ids.values.to_numpy(), ends)[:-1]
