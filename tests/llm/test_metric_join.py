@@ -47,3 +47,17 @@ def test_repeated_keys_nulls_and_empty_tables(spark):
     assert got == [(0, 2, 4), (4, 2, 4), (4, 2, 4), (5, 0, 5)]
     assert embedding_near_duplicates(frame.limit(0)).collect() == []
     assert [r.kept for r in embedding_near_duplicates(frame.where("vec_id = 5")).collect()] == [True]
+
+
+def test_close_calls_and_rows_without_links_in_one_task(spark):
+    """Cosines within 1e-6 of the limit are decided exactly, between many rows that link with nothing."""
+    def turned(k, angle):
+        return [math.cos(angle) if i == k else math.sin(angle) if i == k + 1 else 0.0 for i in range(12)]
+    vectors = [turned(k, 0.0) for k in range(0, 12, 2)]
+    vectors += [turned(k, math.acos(0.9) + d) for k, d in zip(range(0, 12, 2), [-1e-6, 1e-6, -2e-7, 2e-7, -0.1, 0.1])]
+    vectors += [[-x for x in v] for v in vectors[:6]] * 50
+    rows = list(enumerate(vectors))
+    count, group = plain(rows)
+    assert [count[i] for i in range(6)] == [1, 0, 1, 0, 1, 0]
+    got = embedding_near_duplicates(spark.createDataFrame([(i, v, 0) for i, v in rows], SCHEMA)).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in got} == {i: (count[i], group[i]) for i in count}

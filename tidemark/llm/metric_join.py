Vector near-duplicates: count links only for rows that have some (op1_metric_join)

Symptom: Python workers spent most of their time after the vector products, on pairs that don't link.
Evidence: A profile of the joining task showed integer matrix products and a two-dimensional search over every compared pair, though few rows link with anything.
Fix: Rows without a link are dropped from each block before links are counted and groups united; pairs near the limit are found in one flat pass. Groups in which all rows link take as much memory as before.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 339 -> 221 s, shuffle 0.54 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 12 -> 3 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 6328 -> 2790 s, shuffle 32.31 -> 32.13 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 44 -> 39 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 0.6 GB of input CPU 246 -> 265 s, shuffle 0.37 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 70 -> 72 MB.

@@ -62,7 +62,7 @@ def _links(left: np.ndarray, right: np.ndarray, least: float) -> np.ndarray:
     margin = 1e-6 * (8 + left.shape[1] / 4)
     linked = rough >= least - margin
     if linked.any():
-        a, b = np.nonzero(linked & (rough <= least + margin))
+        a, b = np.divmod(np.flatnonzero(linked & (rough <= least + margin)), len(right))
         linked[a, b] = np.einsum("ij,ij->i", left[a], right[b]) >= least
     return linked
 
@@ -74,14 +74,19 @@ def _join_units(least: float):
         vectors = _unit(_matrix(unit["vector"]))
         # Side 0 asks; sides 1 (rows of the cell) and 2 (copies from later cells) answer.
         asks, answers = np.flatnonzero(side == 0), np.flatnonzero(side > 0)
+        asking, answering = vectors[asks], vectors[answers]
+        del vectors
         guests = side[answers] == 2
         number = np.unique(row, return_inverse=True)[1]
         parent, found = np.arange(len(row)), np.zeros(len(row), np.int64)
         for k in range(0, len(asks), 256):
             own = asks[k:k + 256]
-            linked = _links(vectors[own], vectors[answers], least)
-            if linked.any():
-                linked &= row[own][:, None] != row[answers]
+            linked = _links(asking[k:k + 256], answering, least)
+            # Most rows link with nothing but themselves, so only the others are counted and united.
+            linked &= row[own][:, None] != row[answers]
+            some = linked.any(axis=1)
+            own, linked = own[some], linked[some]
+            if len(own):
                 found[own] += linked @ copies[answers]
                 found[answers[guests]] += copies[own] @ linked[:, guests]
                 a, b = np.nonzero(linked)
