@@ -61,3 +61,19 @@ def test_close_calls_and_rows_without_links_in_one_task(spark):
     assert [count[i] for i in range(6)] == [1, 0, 1, 0, 1, 0]
     got = embedding_near_duplicates(spark.createDataFrame([(i, v, 0) for i, v in rows], SCHEMA)).collect()
     assert {r.vec_id: (r.n_links, r.component_id) for r in got} == {i: (count[i], group[i]) for i in count}
+
+
+def test_signed_zeros_and_groups_without_keys(spark):
+    """Vectors that differ in the sign of a zero are copies; a group whose keys are all null stays without one."""
+    vectors = [(7, [0.0, 1.0]), (3, [-0.0, 1.0]), (None, [1.0, 0.0]), (None, [1.0, 0.1]), (9, [-1.0, 0.0]), (9, [-1.0, -0.1])]
+    found = embedding_near_duplicates(spark.createDataFrame([(i, v, 0) for i, v in vectors], SCHEMA))
+    got = sorted(found.collect(), key=lambda r: r.vec_id or 0)
+    assert [(r.vec_id, r.n_links, r.component_id, r.kept) for r in got] == [
+        (None, 1, None, True), (None, 1, None, True), (3, 1, 3, True), (7, 1, 3, False), (9, 1, 9, True), (9, 1, 9, True)]
+
+
+def test_last_join_sorts_by_a_hash_before_whole_vectors(spark):
+    frame = spark.createDataFrame([(i, [1.0, i / 9], 0) for i in range(9)], SCHEMA)
+    plan = embedding_near_duplicates(frame)._jdf.queryExecution().optimizedPlan().toString()
+    join = next(line for line in plan.splitlines() if "Join LeftOuter" in line)
+    assert join.index("hash#") < join.index("vector#")

Vector near-duplicates: sort the last join by a hash, group without vectors (op1_metric_join)

Symptom: The last join, which gives every row its group, was the costliest stage in the JVM.
Evidence: Its sort compared whole vectors element by element, and every vector was also shuffled to find the smallest key of its group.
Fix: A hash of the vector is the first join key, and groups are settled by row numbers before the vectors are joined. A task's peak execution memory is the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 339 -> 221 s, shuffle 0.54 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 12 -> 3 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 6328 -> 2790 s, shuffle 32.31 -> 32.13 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 44 -> 39 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 0.6 GB of input CPU 246 -> 265 s, shuffle 0.37 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 70 -> 72 MB.

@@ -139,12 +139,16 @@ def embedding_near_duplicates(vectors: DataFrame, least: float = 0.9, key: str =
     found = materialize(found)
     groups = components(found.select(F.col("row").alias("a"), F.col("root").alias("b"))).withColumnRenamed("node", "row")
     counts = found.groupBy("row").agg(F.sum("n_links").alias("n_links"))
-    known = (distinct.join(groups, "row", "left").join(counts, "row", "left")
-             .withColumn("component", F.coalesce("component", "row")))
-    smallest = known.groupBy("component").agg(F.min("least").alias("component_id"))
-    known = known.join(smallest, "component").select(
-        "vector", (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "component_id")
-    return (rows.join(known, "vector", "left").withColumn("component_id", F.coalesce("component_id", "key"))
+    # Groups are settled by row numbers; vectors only take part in the two joins that need them.
+    linked = groups.join(distinct.select("row", "least"), "row")
+    smallest = linked.groupBy("component").agg(F.min("least").alias("component_id"))
+    linked = linked.join(smallest, "component").select("row", "component_id")
+    known = distinct.join(linked, "row", "left").join(counts, "row", "left").select(
+        "vector", (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+        F.coalesce("component_id", "least").alias("component_id"))
+    # The hash comes first, so that sorting for the join rarely has to compare whole vectors.
+    rows, known = (df.withColumn("hash", F.xxhash64("vector")) for df in (rows, known))
+    return (rows.join(known, ["hash", "vector"], "left").withColumn("component_id", F.coalesce("component_id", "key"))
             .select(F.col("key").alias(key), F.coalesce("n_links", F.lit(0)).alias("n_links"), "component_id",
                     F.col("key").eqNullSafe(F.col("component_id")).alias("kept")))
 
