@@ -95,3 +95,12 @@ def test_forecast_job(spark, scale):
         assert (r.pred is None) == (r.status == "no_model")
         if r.pred is not None:
             assert r.p_down + r.p_flat + r.p_up == pytest.approx(1)
+
+
+def test_all_runs_of_a_sweep_are_evaluated_in_one_plan(spark, monkeypatch):
+    evaluate, calls = sweep.evaluation.walk_forward_evaluate, []
+    monkeypatch.setattr(sweep.evaluation, "walk_forward_evaluate", lambda *a: calls.append(a) or evaluate(*a))
+    tb, qb = (materialize(b) for b in jobs.feature_bars(spark, data_root("sf0.001")))
+    runs = sweep.parameter_sweep(tb, qb, widths=[60], horizons=[1, 2, 5], costs=[0.0]).select("h", "sym").collect()
+    assert len(calls) == 1
+    assert {r.h for r in runs} == {1, 2, 5}

@@ -43,17 +43,18 @@ def with_imbalance_signal(df: DataFrame, threshold: float = 0.1, out: str = "sig
     return df.withColumn(out, imbalance_signal(F.col("imbAvg"), F.col("qimb"), threshold))
 
 
-def _fold_sizes(matrix: DataFrame, n_splits: int, horizon: int, embargo: int,
-                min_train: int) -> tuple[DataFrame, int, int]:
+def _fold_sizes(matrix: DataFrame, n_splits: int, horizon: int | Column, embargo: int,
+                min_train: int) -> tuple[DataFrame, int, int | Column]:
     """Per symbol with f = n div (K+1) > 0: sym, the fold size ``_f`` and ``_k0``, the
     first fold with at least max(min_train, 1) training rows (k*f - gap rows), counted
-    and broadcast (one row per symbol). Returns (sizes, K, gap)."""
+    and broadcast (one row per symbol). ``horizon`` is a number or an expression of ``sym``.
+    Returns (sizes, K, gap)."""
     if n_splits < 1:
         raise ValueError(f"n_splits must be at least 1, got {n_splits}")
-    if horizon < 0 or embargo < 0:
+    if embargo < 0 or not isinstance(horizon, Column) and horizon < 0:
         raise ValueError(f"horizon and embargo must not be negative ({horizon}, {embargo})")
     k_max = int(n_splits)
-    gap = int(horizon) + int(embargo)
+    gap = (horizon if isinstance(horizon, Column) else int(horizon)) + int(embargo)
     need = max(int(min_train), 1) + gap
     counts = matrix.groupBy("sym").agg(F.count(F.lit(1)).alias("_n"))
     f = F.floor(F.col("_n") / F.lit(k_max + 1)).cast("long")
@@ -216,7 +217,7 @@ def summarise_folds(matrix: DataFrame, usable: DataFrame, predictions: DataFrame
 
 
 def walk_forward_evaluate(matrix: DataFrame, signal: Callable[[DataFrame], Column] | None = None,
-                          n_splits: int = 5, horizon: int = 1, embargo: int = 0,
+                          n_splits: int = 5, horizon: int | Column = 1, embargo: int = 0,
                           min_train: int = 1, cost: float | Column = 0.002,
                           threshold: float = 0.1) -> DataFrame:
     """Purged walk-forward evaluation of a rule signal (default: the imbalance rule).

@@ -1,7 +1,8 @@
 """Parameter sweeps: many walk-forward evaluations in one plan.
 
 Runs that differ only in cost share their feature rows, and all runs share one set of
-one-minute bars, so ticks are read once however many runs there are.
+one-minute bars, so ticks are read once however many runs there are. Feature rows of all
+horizons come from one plan, in which Spark shuffles the bars of each width once.
 """
 
 from __future__ import annotations
@@ -28,8 +29,8 @@ def _coarser(minute_bars: DataFrame, minute_quotes: DataFrame, width_s: int) ->
 
 
 def _with_costs(rows: DataFrame, costs: Sequence[float]) -> DataFrame:
-    """Every row once per cost, its run being named in ``sym``: (width_s, cost, sym)."""
-    run = F.struct("sym.width_s", "cost", "sym.sym")
+    """Every row once per cost, its run being named in ``sym``: (width_s, h, cost, sym)."""
+    run = F.struct("sym.width_s", "sym.h", "cost", "sym.sym")
     return rows.withColumn("cost", F.explode(F.array(*[F.lit(float(c)) for c in costs]))).withColumn("sym", run)
 
 
@@ -40,27 +41,21 @@ def parameter_sweep(minute_bars: DataFrame, minute_quotes: DataFrame, widths: Se
     width, horizon and cost.
 
     A run's rows are those it would have alone. The evaluation works per ``sym``; here that column
-    holds the run beside the symbol, so one plan per horizon evaluates all its runs. A symbol
+    holds the run beside the symbol, so one plan evaluates all runs. A symbol
     whose feature rows give no usable fold has status ``no_usable_fold`` and null metrics.
     """
     if not (widths and horizons and costs):
         raise ValueError("a sweep needs at least one width, horizon and cost")
+    costs = list(dict.fromkeys(costs))
     coarse = {width: _coarser(minute_bars, minute_quotes, width) for width in dict.fromkeys(widths)}
-    return functools.reduce(DataFrame.unionByName, [
-        _runs_of_horizon(coarse, h, list(dict.fromkeys(costs)), w, n_splits, embargo, min_train, threshold)
-        for h in dict.fromkeys(horizons)])
-
-
-def _runs_of_horizon(coarse: dict[int, tuple[DataFrame, DataFrame]], h: int, costs: Sequence[float], w: int,
-                     n_splits: int, embargo: int, min_train: int, threshold: float) -> DataFrame:
     rows = functools.reduce(DataFrame.unionByName, [
-        features.feature_table(tb, qb, h=h, w=w).withColumn("sym", F.struct(F.lit(width).alias("width_s"), "sym"))
-        for width, (tb, qb) in coarse.items()])
+        features.feature_table(tb, qb, h=h, w=w).withColumn("sym", F.struct(F.lit(width).alias("width_s"), F.lit(int(h)).alias("h"), "sym"))
+        for width, (tb, qb) in coarse.items() for h in dict.fromkeys(horizons)])
     rows = materialize(rows.select("sym", "day", "bar", *research.DEFAULT_FEATURES, "label", "fwdRet"))
     matrix = research.feature_matrix(rows)
     # Whether a row is complete doesn't depend on the cost, so all costs share the numbered rows.
     runs = _with_costs(matrix, costs).withColumn("label", features.cost_label(F.col("fwdRet"), F.col("sym.cost")))
-    folds = evaluation.walk_forward_evaluate(runs, None, n_splits, h, embargo, min_train, F.col("sym.cost"), threshold)
+    folds = evaluation.walk_forward_evaluate(runs, None, n_splits, F.col("sym.h"), embargo, min_train, F.col("sym.cost"), threshold)
     results = folds.groupBy("sym").agg(
         F.count_if(F.col("fold") > 0).alias("n_folds"),
         *[F.max(F.when(F.col("fold") == 0, F.col(c))).alias(c) for c in ("n_skipped", *evaluation.METRIC_COLUMNS, "status")])
@@ -68,4 +63,4 @@ def _runs_of_horizon(coarse: dict[int, tuple[DataFrame, DataFrame]], h: int, cos
     return (_with_costs(counts, costs).join(results, "sym", "left")
             .withColumns({"rows": F.coalesce("rows", F.lit(0)), "n_folds": F.coalesce("n_folds", F.lit(0)).cast("int"),
                           "n_skipped": F.coalesce("n_skipped", F.lit(0)), "status": F.coalesce("status", F.lit("no_usable_fold"))})
-            .select("sym.width_s", F.lit(int(h)).alias("h"), "sym.cost", F.col("sym.sym").alias("sym"), *SWEEP_COLUMNS[4:]))
+            .select("sym.width_s", "sym.h", "sym.cost", F.col("sym.sym").alias("sym"), *SWEEP_COLUMNS[4:]))
