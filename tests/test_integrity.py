@@ -136,6 +136,29 @@ def test_materialize_day_hand_case(spark):
     assert report == {(day, "trade"): 2, (day, "quote"): 2, (day, "bar"): 1, (day, "quoteBar"): 1}
 
 
+def test_materialize_day_reruns_only_its_days(spark, tmp_dir, monkeypatch):
+    """Bars come from the saved ticks, without those that an earlier run saved for other days."""
+    from tests.helpers import quotes
+    d1, d2 = dt.date(2026, 8, 13), dt.date(2026, 8, 14)
+    no_quotes = quotes(spark, [])
+    first = trades(spark, [(at(0, 0, 1, day=d1), "X", 1, 1.0, 1.0, False), (at(0, 5, 1, day=d1), "X", 2, 3.0, 1.0, False)])
+    second = trades(spark, [(at(0, 0, 9, day=d2), "X", 5, 7.0, 2.0, True), (at(0, 0, 8, day=d2), "X", 5, 6.0, 2.0, True),
+                            (at(0, 0, 8, day=d2), "X", 6, 8.0, 1.0, False)])
+    read, build = [], maintenance.bar_ops.trade_bars
+
+    def seen(ticks, *args, **options):
+        plan = ticks._jdf.queryExecution().optimizedPlan().toString()
+        read.append(({r.date for r in ticks.select("date").distinct().collect()}, "min(struct" in plan))
+        return build(ticks, *args, **options)
+    monkeypatch.setattr(maintenance.bar_ops, "trade_bars", seen)
+    for ticks, days in [(first, None), (second, None), (second, [d2])]:
+        report = maintenance.materialize_day(spark, ticks, no_quotes, days, tmp_dir).collect()
+    assert {(r.day, r.table_name, r.rows) for r in report} == {(d1, "trade", 2), (d1, "bar", 2), (d2, "trade", 2), (d2, "bar", 1)}
+    assert read == [({d1}, False), ({d2}, False), ({d2}, False)]
+    bars = spark.read.parquet(f"{tmp_dir}/bar").where(F.col("date") == d2).collect()
+    assert [(r.open, r.close, r.vol, r.trades) for r in bars] == [(6.0, 8.0, 3.0, 2)]
+
+
 def test_retention_keeps_cutoff_day(spark):
     df = spark.createDataFrame([(dt.date(2026, 6, 1),), (dt.date(2026, 6, 16),), (dt.date(2026, 7, 15),)], "date date")
     kept, report = maintenance.retention_split({"trades": df}, "2026-07-16", 30)

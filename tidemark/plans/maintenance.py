Materialised days: build bars from the ticks just saved (materialize_day)

Symptom: Writing a day shuffled six times as much as it read.
Evidence: Ticks were deduplicated twice, once for their own table and once for the bars, and the bars' partial sums hardly shrank, since ticks of one minute were spread over all tasks by id.
Fix: Bars are built from the saved ticks, which are deduplicated and sorted by time; a run with an existing folder reads only its own days there. A table without rows no longer makes the job fail.
Effect: at 1 GB of input CPU 656 -> 564 s, shuffle 4.82 -> 2.83 GB, spill 0.00 -> 0.00 GB, read 1.36 -> 1.36 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 403 -> 235 MB; at 6 GB of input CPU 2802 -> 1894 s, shuffle 30.60 -> 17.11 GB, spill 0.00 -> 0.00 GB, read 8.13 -> 8.08 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 604 -> 470 MB; with hot keys, at 1 GB of input CPU 674 -> 484 s, shuffle 4.82 -> 2.83 GB, spill 0.00 -> 0.00 GB, read 1.36 -> 1.36 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 403 -> 235 MB.

@@ -115,29 +115,40 @@ def materialize_day(spark: SparkSession, trades: DataFrame, quotes: DataFrame, d
     a day replaces exactly that day (dynamic partition overwrite). Empty tables of a day
     write nothing."""
     root = out_root or fresh_path(spark, "materialized")
+    wanted = None if days is None else [_as_date(d) for d in days]
+
+    def written(name: str, df: DataFrame, order: list[str]) -> DataFrame:
+        write_table(df, f"{root}/{name}", order, mode="overwrite")
+        return spark.read.schema(df.schema).parquet(f"{root}/{name}")
+
+    def of_run(saved: DataFrame, ticks: DataFrame) -> DataFrame:
+        """Of the saved ticks, those of this run's days: ``out_root`` may hold others."""
+        if wanted is not None:
+            return saved.where(F.col("date").isin(wanted))
+        if out_root is None:
+            return saved
+        here = broadcast_if_small(ticks.select(utc_day("time").alias("_day")).distinct())
+        return saved.join(here, F.col("date").eqNullSafe(F.col("_day")), "left_semi")
+
     t = unique_trades(trades).withColumn("date", utc_day("time"))
     q = unique_quotes(quotes).withColumn("date", utc_day("time"))
-    if days is not None:
-        wanted = [_as_date(d) for d in days]
+    if wanted is not None:
         t = t.where(F.col("date").isin(wanted))
         q = q.where(F.col("date").isin(wanted))
-    b = bar_ops.trade_bars(t, 60, deduplicate=False).select(
+    t = written("trade", t.select(*TRADE_COLUMNS), ["sym", "time", "tradeID"])
+    q = written("quote", q.select(*QUOTE_COLUMNS), ["sym", "time", "updateID"])
+    # Bars are built from the saved ticks: these are deduplicated, and sorted by time, so that
+    # each task sums up whole minutes before anything is shuffled.
+    b = bar_ops.trade_bars(of_run(t, trades), 60, deduplicate=False).select(
         F.col("bar").alias("time"), "sym", "open", "high", "low", "close", "vwap", "vol", "trades",
         "buyVol", "sellVol", "imbalance", F.col("day").alias("date"))
-    qb = bar_ops.quote_bars(q, 60, deduplicate=False).select(
+    qb = bar_ops.quote_bars(of_run(q, quotes), 60, deduplicate=False).select(
         F.col("bar").alias("time"), "sym", "bid", "ask", "bidSize", "askSize", F.col("day").alias("date"))
-    tables = {"trade": (t.select(*TRADE_COLUMNS), ["sym", "time", "tradeID"]),
-              "quote": (q.select(*QUOTE_COLUMNS), ["sym", "time", "updateID"]),
-              "bar": (b, ["sym", "time"]),
-              "quoteBar": (qb, ["sym", "time"])}
-    report = None
-    for name, (df, order) in tables.items():
-        path = f"{root}/{name}"
-        write_table(df, path, order, mode="overwrite")
-        counts = (spark.read.parquet(path).groupBy(F.col("date").alias("day")).count()
-                  .select("day", F.lit(name).alias("table_name"), F.col("count").alias("rows")))
-        report = counts if report is None else report.unionByName(counts)
-    return report
+    tables = {"trade": t, "quote": q, "bar": written("bar", b, ["sym", "time"]),
+              "quoteBar": written("quoteBar", qb, ["sym", "time"])}
+    return functools.reduce(DataFrame.unionByName, [
+        df.groupBy(F.col("date").alias("day")).count()
+        .select("day", F.lit(name).alias("table_name"), F.col("count").alias("rows")) for name, df in tables.items()])
 
 
 def backfill_loads(plan: DataFrame, audit: DataFrame, status: DataFrame, files: DataFrame,
