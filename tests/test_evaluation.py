@@ -111,3 +111,11 @@ def test_fold_summary_equals_counts_over_expanded_folds(spark, k, h, e, min_trai
     assert got == brute
     tests = {(r.sym, r.fold, r.idx) for r in evaluation.test_rows(m, k, h, e, min_train).collect()}
     assert tests == {(r.sym, r.fold, r.idx) for r in folds.where(F.col("role") == "test").collect()}
+
+
+def test_predictions_are_not_shuffled_to_pick_usable_folds(spark):
+    m = matrix(spark, [0, 1, -1, 1] * 12).unionByName(matrix(spark, [1] * 40, sym="Z"))
+    found = evaluation.walk_forward_evaluate(m)
+    joins = [line for line in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join LeftSemi" in line]
+    assert joins and all("rightHint=(strategy=broadcast)" in line for line in joins)
+    assert {(r.sym, r.status) for r in found.collect()} == {("X", "ok"), ("Z", "no_usable_fold")}

@@ -191,7 +191,9 @@ def summarise_folds(matrix: DataFrame, usable: DataFrame, predictions: DataFrame
                     cost: float | Column) -> DataFrame:
     """Per-fold and pooled (fold 0) metrics from test-row predictions of usable folds,
     with train and test sizes, skipped-fold counts and a status per symbol. ``usable``
-    is the ``fold_summary`` of the matrix."""
+    is the ``fold_summary`` of the matrix: a few rows per symbol, which are counted and then
+    broadcast, so that no prediction is shuffled to learn whether its fold counts."""
+    usable = broadcast_if_small(usable)
     skipped = usable.groupBy("sym").agg(F.count_if(~F.col("usable")).alias("n_skipped"))
     good = usable.where("usable").select("sym", "fold", "n_train")
     pred = predictions.join(good.select("sym", "fold"), ["sym", "fold"], "left_semi")
